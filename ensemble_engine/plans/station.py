@@ -91,11 +91,16 @@ def run_spreads(payloads: DataFrame, lo: int = LEAD_MIN, hi: int = LEAD_MAX) ->
     evening cells.
     """
     payloads = typed_payloads(payloads)
-    daily = member_daily(unpack_member_hours(payloads)).where(
-        F.col("lead_time_days").between(lo, hi)
-    )
+    return spreads_from_hours(unpack_member_hours(payloads), chosen_payloads(payloads), lo, hi)
+
+
+def spreads_from_hours(
+    hours: DataFrame, chosen: DataFrame, lo: int = LEAD_MIN, hi: int = LEAD_MAX
+) -> DataFrame:
+    """`run_spreads` from landed member-hour rows and the payload chosen for each run."""
+    daily = member_daily(hours).where(F.col("lead_time_days").between(lo, hi))
     spreads = ensemble_spreads(daily).where(F.col("has_morning"))
-    return _keep_chosen(spreads, chosen_payloads(payloads)).drop("payload_id", "has_morning")
+    return _keep_chosen(spreads, chosen).drop("payload_id", "has_morning")
 
 
 def product_rows(spreads: DataFrame, product: str) -> DataFrame:
