@@ -283,3 +283,110 @@ def archives_out_of_step_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 def index_archive_run_gaps_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index_archive_run_gaps(_index_archive(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, over the archives as views) stating what the reports return;
+# the tests compare the DataFrame plans above with it.
+
+INDEX_ARCHIVE_AUDIT_SQL = """
+WITH counted AS (
+  SELECT *, count(*) AS n FROM index_archive
+  GROUP BY series_code, model, init_date, forecast_date, lead_time_days,
+           interval_low, interval_high, ensemble_mean, ensemble_variance
+), row_problems AS (
+  SELECT series_code, model, init_date, lead_time_days, 'repeated_row' AS problem FROM counted WHERE n > 1
+  UNION ALL SELECT series_code, model, init_date, lead_time_days, 'lead_mismatch' FROM counted
+    WHERE forecast_date - init_date <> lead_time_days
+  UNION ALL SELECT series_code, model, init_date, lead_time_days, 'lead_range' FROM counted
+    WHERE lead_time_days NOT BETWEEN 1 AND 7
+  UNION ALL SELECT series_code, model, init_date, lead_time_days, 'null_value' FROM counted
+    WHERE interval_low IS NULL OR interval_high IS NULL OR ensemble_mean IS NULL OR ensemble_variance IS NULL
+  UNION ALL SELECT series_code, model, init_date, lead_time_days, 'bad_order' FROM counted
+    WHERE interval_low > ensemble_mean OR ensemble_mean > interval_high
+  UNION ALL SELECT series_code, model, init_date, lead_time_days, 'negative_variance' FROM counted
+    WHERE ensemble_variance < 0
+), run_problems AS (
+  SELECT series_code, model, init_date, CAST(NULL AS INTEGER) AS lead_time_days, 'partial_run' AS problem
+  FROM index_archive GROUP BY series_code, model, init_date
+  HAVING count(DISTINCT CASE WHEN lead_time_days BETWEEN 1 AND 7 THEN lead_time_days END) < 7
+)
+SELECT DISTINCT * FROM (SELECT * FROM row_problems UNION ALL SELECT * FROM run_problems)
+"""
+
+INDEX_FORECAST_REVISIONS_SQL = """
+WITH per_run AS (
+  SELECT series_code, model, forecast_date, init_date, min(lead_time_days) AS lead_time_days,
+         avg(ensemble_mean) AS m, avg(ensemble_variance) AS v
+  FROM (SELECT DISTINCT * FROM index_archive)
+  GROUP BY series_code, model, forecast_date, init_date
+), lagged AS (
+  SELECT *, lag(init_date) OVER w AS previous_init_date, lag(m) OVER w AS pm, lag(v) OVER w AS pv
+  FROM per_run
+  WINDOW w AS (PARTITION BY series_code, model, forecast_date ORDER BY init_date)
+)
+SELECT series_code, model, forecast_date, init_date, lead_time_days, previous_init_date,
+       m - pm AS revision, v - pv AS variance_change
+FROM lagged WHERE previous_init_date IS NOT NULL
+"""
+
+INDEX_SPREAD_BY_LEAD_SQL = """
+SELECT model, lead_time_days, count(DISTINCT (series_code, init_date)) AS runs,
+       avg(ensemble_variance) AS mean_variance, avg(interval_high - interval_low) AS mean_range
+FROM (SELECT DISTINCT * FROM index_archive)
+GROUP BY model, lead_time_days
+"""
+
+INDEX_ARCHIVE_RUN_GAPS_SQL = """
+WITH spans AS (
+  SELECT series_code, model, min(init_date) AS lo, max(init_date) AS hi
+  FROM index_archive GROUP BY series_code, model
+), days AS (
+  SELECT series_code, model, lo, hi, CAST(d AS DATE) AS missing_run
+  FROM spans, LATERAL generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) t(d)
+)
+SELECT series_code, model, missing_run FROM days d
+WHERE missing_run > lo AND missing_run < hi
+  AND NOT EXISTS (SELECT 1 FROM index_archive a WHERE a.series_code = d.series_code
+                  AND a.model = d.model AND a.init_date = d.missing_run)
+"""
+
+LATEST_STATION_OUTLOOK_SQL = """
+SELECT DISTINCT t.* FROM temperature_archive t
+JOIN (SELECT site_id, model, max(init_date) AS latest FROM temperature_archive
+      GROUP BY site_id, model) l
+  ON t.site_id = l.site_id AND t.model = l.model AND t.init_date = l.latest
+"""
+
+STATION_SPREAD_BY_LEAD_SQL = """
+SELECT model, lead_time_days, count(DISTINCT (site_id, init_date)) AS runs,
+       avg(morning_mean_var) AS morning_mean_var_avg, avg(afternoon_mean_var) AS afternoon_mean_var_avg,
+       avg(evening_mean_var) AS evening_mean_var_avg, avg(daily_max_var) AS daily_max_var_avg
+FROM (SELECT DISTINCT * FROM temperature_archive)
+GROUP BY model, lead_time_days
+"""
+
+STATION_ARCHIVE_SCAN_SQL = """
+SELECT 'temperature' AS archive, count(*) AS "rows", count(DISTINCT (site_id, model, init_date)) AS runs,
+       min(init_date) AS first_run, max(init_date) AS last_run FROM temperature_archive
+UNION ALL
+SELECT 'wind_speed', count(*), count(DISTINCT (site_id, model, init_date)), min(init_date), max(init_date)
+FROM wind_speed_archive
+UNION ALL
+SELECT 'wind_direction', count(*), count(DISTINCT (site_id, model, init_date)), min(init_date), max(init_date)
+FROM wind_direction_archive
+"""
+
+ARCHIVES_OUT_OF_STEP_SQL = """
+WITH keys AS (
+  SELECT DISTINCT site_id, model, init_date FROM temperature_archive
+  UNION SELECT DISTINCT site_id, model, init_date FROM wind_speed_archive
+  UNION SELECT DISTINCT site_id, model, init_date FROM wind_direction_archive
+), flagged AS (
+  SELECT k.*,
+    EXISTS (SELECT 1 FROM temperature_archive a WHERE a.site_id = k.site_id AND a.model = k.model AND a.init_date = k.init_date) AS in_temperature,
+    EXISTS (SELECT 1 FROM wind_speed_archive a WHERE a.site_id = k.site_id AND a.model = k.model AND a.init_date = k.init_date) AS in_wind_speed,
+    EXISTS (SELECT 1 FROM wind_direction_archive a WHERE a.site_id = k.site_id AND a.model = k.model AND a.init_date = k.init_date) AS in_wind_direction
+  FROM keys k
+)
+SELECT * FROM flagged WHERE NOT (in_temperature AND in_wind_speed AND in_wind_direction)
+"""

@@ -192,3 +192,109 @@ def index_pending_runs_from_tables(spark: SparkSession, tables_dir: str) -> Data
     return index_pending_runs(
         read_table(spark, tables_dir, "index_feed"), read_table(spark, tables_dir, "index_archive")
     )
+
+
+# Reference SQL (DuckDB, over the landed tables as views) stating what the index
+# products return; the tests compare the DataFrame plans above with it.
+
+_FIRST_DELIVERY_ROWS_SQL = """
+  SELECT f.series_code, f.model, f."time", f.valid_time, f.lead,
+         CASE WHEN isnan(f.index_value) THEN NULL ELSE f.index_value END AS v
+  FROM index_feed f
+  JOIN (SELECT series_code, model, "time", min(loaded_at) AS first_loaded
+        FROM index_feed GROUP BY series_code, model, "time") r
+    ON f.series_code = r.series_code AND f.model = r.model AND f."time" = r."time"
+   AND f.loaded_at = r.first_loaded
+  WHERE f.valid_time IS NOT NULL AND f.lead BETWEEN 1 AND 7
+"""
+
+INDEX_HISTORY_SQL = f"""
+SELECT series_code, model, "time" AS init_date, valid_time AS forecast_date,
+       lead AS lead_time_days, min(v) AS interval_low, max(v) AS interval_high,
+       avg(v) AS ensemble_mean, var_samp(v) AS ensemble_variance
+FROM ({_FIRST_DELIVERY_ROWS_SQL}) d
+GROUP BY series_code, model, "time", valid_time, lead
+"""
+
+INDEX_OUTLOOK_SQL = f"""
+SELECT h.* FROM ({INDEX_HISTORY_SQL}) h
+JOIN (SELECT series_code, model, max("time") AS latest FROM index_feed
+      GROUP BY series_code, model) l
+  ON h.series_code = l.series_code AND h.model = l.model AND h.init_date = l.latest
+"""
+
+INDEX_FEED_CLEAN_SQL = """
+SELECT series_code, model, "time" AS init_date, valid_time AS forecast_date,
+       lead AS lead_time_days, member,
+       CASE WHEN isnan(index_value) THEN NULL ELSE index_value END AS index_value, loaded_at
+FROM index_feed
+WHERE series_code IS NOT NULL AND model IS NOT NULL AND "time" IS NOT NULL
+  AND valid_time IS NOT NULL AND lead IS NOT NULL
+"""
+
+INDEX_LATEST_RUNS_SQL = """
+SELECT f.series_code, f.model, f."time" AS latest_run,
+       CAST(count(DISTINCT CASE WHEN f.lead BETWEEN 1 AND 7 THEN f.lead END) AS INTEGER) AS leads_1_7,
+       CAST(count(DISTINCT f.member) AS INTEGER) AS members,
+       CAST(count(DISTINCT f.loaded_at) AS INTEGER) AS deliveries,
+       count(*) AS "rows"
+FROM index_feed f
+JOIN (SELECT series_code, model, max("time") AS latest FROM index_feed
+      GROUP BY series_code, model) l
+  ON f.series_code = l.series_code AND f.model = l.model AND f."time" = l.latest
+GROUP BY f.series_code, f.model, f."time"
+"""
+
+INDEX_DELIVERY_AUDIT_SQL = """
+WITH runs AS (
+  SELECT series_code, model, "time",
+         CAST(count(DISTINCT loaded_at) AS INTEGER) AS deliveries,
+         min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+         count(*) AS "rows"
+  FROM index_feed GROUP BY series_code, model, "time"
+), uniq AS (
+  SELECT series_code, model, "time", count(*) AS n
+  FROM (SELECT DISTINCT * FROM index_feed) GROUP BY series_code, model, "time"
+), cells AS (
+  SELECT series_code, model, "time",
+         count(DISTINCT loaded_at) > 1
+         AND count(DISTINCT CASE WHEN index_value IS NULL THEN 'null'
+                                 WHEN isnan(index_value) THEN 'nan'
+                                 ELSE CAST(index_value AS VARCHAR) END) > 1 AS changed
+  FROM index_feed GROUP BY series_code, model, "time", lead, member, valid_time
+), corrected AS (
+  SELECT series_code, model, "time", bool_or(changed) AS corrected
+  FROM cells GROUP BY series_code, model, "time"
+)
+SELECT r.series_code, r.model, r."time" AS init_date, r.deliveries, r.first_loaded_at,
+       r.last_loaded_at, CAST(CAST(r.first_loaded_at AS DATE) - r."time" AS INTEGER) AS days_late,
+       r."rows", r."rows" - u.n AS repeated_rows, c.corrected
+FROM runs r
+JOIN uniq u ON r.series_code = u.series_code AND r.model = u.model AND r."time" = u."time"
+JOIN corrected c ON r.series_code = c.series_code AND r.model = c.model AND r."time" = c."time"
+"""
+
+INDEX_RUN_GAPS_SQL = """
+WITH spans AS (
+  SELECT series_code, model, min("time") AS lo, max("time") AS hi
+  FROM index_feed GROUP BY series_code, model
+), days AS (
+  SELECT series_code, model, CAST(d AS DATE) AS missing_run
+  FROM spans, LATERAL generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) t(d)
+)
+SELECT d.series_code, d.model, d.missing_run FROM days d
+JOIN spans s ON d.series_code = s.series_code AND d.model = s.model
+WHERE d.missing_run > s.lo AND d.missing_run < s.hi
+  AND NOT EXISTS (SELECT 1 FROM index_feed f WHERE f.series_code = d.series_code
+                  AND f.model = d.model AND f."time" = d.missing_run)
+"""
+
+INDEX_PENDING_RUNS_SQL = """
+SELECT f.series_code, f.model, f."time" AS init_date,
+       CAST(count(DISTINCT f.lead) AS INTEGER) AS leads
+FROM index_feed f
+WHERE f.lead BETWEEN 1 AND 7 AND f.valid_time IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM index_archive a WHERE a.series_code = f.series_code
+                  AND a.model = f.model AND a.init_date = f."time")
+GROUP BY f.series_code, f.model, f."time"
+"""

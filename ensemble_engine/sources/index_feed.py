@@ -102,3 +102,20 @@ def index_feed_quarantine(feed: DataFrame) -> DataFrame:
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
     )
+
+
+# Reference SQL (DuckDB) of the quarantine, compared with `index_feed_quarantine` in tests.
+INDEX_FEED_QUARANTINE_SQL = """
+SELECT series_code, model, "time", valid_time, lead, member,
+       CASE WHEN isnan(index_value) THEN NULL ELSE index_value END AS index_value,
+       loaded_at, reason
+FROM (
+  SELECT *, CASE
+      WHEN "time" IS NULL OR valid_time IS NULL OR lead IS NULL THEN 'null_key'
+      WHEN valid_time - "time" <> lead THEN 'lead_mismatch'
+      WHEN lead < 0 THEN 'lead_range'
+      WHEN index_value IS NULL OR isnan(index_value) THEN 'missing_value'
+    END AS reason
+  FROM index_feed) q
+WHERE reason IS NOT NULL
+"""
