@@ -277,3 +277,201 @@ def station_pending_runs_from_tables(spark: SparkSession, tables_dir: str) -> Da
         name: read_table(spark, tables_dir, f"{name}_archive") for name in STATION_ARCHIVES
     }
     return station_pending_runs(_payloads(spark, tables_dir), archives)
+
+
+# Reference SQL (DuckDB, over the landed tables as views) stating what the station
+# products return; the tests compare the DataFrame plans above with it.
+
+_PAYLOAD_CHECKS_SQL = r"""
+  SELECT *, CASE
+      WHEN NOT map_contains(hourly, 'time') THEN 'no_time'
+      WHEN list_bool_or(list_transform(times, lambda t: t IS NULL
+           OR NOT regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}')
+           OR try_strptime(t, '%Y-%m-%dT%H:%M') IS NULL)) THEN 'bad_time'
+      WHEN list_bool_or(list_transform(map_values(hourly),
+           lambda a: coalesce(len(a), -1) <> len(times))) THEN 'length_mismatch'
+      WHEN len(members) = 0 THEN 'no_members'
+    END AS reason
+  FROM (
+    SELECT payload_id, site_id, model, init_date, received_at, hourly,
+           map_extract_value(hourly, 'time') AS times,
+           list_filter(
+             list_transform(list_filter(map_keys(hourly), lambda k: starts_with(k, 'temperature_2m')),
+                            lambda k: substr(k, 15)),
+             lambda s: map_contains(hourly, 'wind_speed_10m' || s)
+                       AND map_contains(hourly, 'wind_direction_10m' || s)) AS members
+    FROM station_payloads) p
+"""
+
+STATION_PAYLOAD_QUARANTINE_SQL = f"""
+SELECT payload_id, site_id, model, init_date, reason FROM ({_PAYLOAD_CHECKS_SQL}) c
+WHERE reason IS NOT NULL
+"""
+
+
+def _num(expr: str) -> str:
+    return f"(CASE WHEN isnan(TRY_CAST({expr} AS DOUBLE)) THEN NULL ELSE TRY_CAST({expr} AS DOUBLE) END)"
+
+
+STATION_MEMBER_HOURS_SQL = f"""
+SELECT payload_id, site_id, model, init_date, member, ts AS "time",
+       CAST(ts AS DATE) AS forecast_date, CAST(hour(ts) AS INTEGER) AS hour,
+       CAST(CAST(ts AS DATE) - init_date AS INTEGER) AS lead_time_days,
+       {_num("map_extract_value(hourly, 'temperature_2m' || member)[i]")} AS temperature,
+       {_num("map_extract_value(hourly, 'wind_speed_10m' || member)[i]")} AS wind_speed,
+       {_num("map_extract_value(hourly, 'wind_direction_10m' || member)[i]")} AS wind_direction,
+       {_num("map_extract_value(hourly, 'wind_gusts_10m' || member)[i]")} AS wind_gust
+FROM (
+  SELECT c.*, u.member, g.i, strptime(c.times[g.i], '%Y-%m-%dT%H:%M') AS ts
+  FROM ({_PAYLOAD_CHECKS_SQL}) c, unnest(c.members) AS u(member),
+       generate_series(1, len(c.times)) AS g(i)
+  WHERE c.reason IS NULL) h
+"""
+
+
+def _fold(expr: str) -> str:
+    return f"(((({expr}) % 360) + 360) % 360)"
+
+
+def _in_part(part: str) -> str:
+    bounds = {name: (lo, hi) for name, lo, hi in DAYPARTS}[part]
+    return f"hour >= {bounds[0]} AND hour < {bounds[1]}"
+
+
+_CHOSEN_SQL = f"""
+  SELECT site_id, model, init_date, first(payload_id ORDER BY received_at, payload_id) AS payload_id
+  FROM ({_PAYLOAD_CHECKS_SQL}) c WHERE reason IS NULL
+  GROUP BY site_id, model, init_date
+"""
+
+RUN_MEMBER_DAILY_SQL = f"""
+SELECT h.site_id, h.model, h.init_date, h.payload_id, h.member, h.forecast_date,
+       min(h.lead_time_days) AS lead_time_days,
+       {", ".join(f"avg(CASE WHEN {_in_part(p)} THEN temperature END) AS {p}_mean" for p in _PARTS)},
+       max(temperature) AS daily_max,
+       {", ".join(f"max(CASE WHEN {_in_part(p)} THEN wind_speed END) AS {p}_max" for p in _PARTS)},
+       {", ".join(f"max(CASE WHEN {_in_part(p)} THEN wind_gust END) AS {p}_gust_max" for p in _PARTS)},
+       {", ".join(
+           _fold(f"degrees(atan2(avg(CASE WHEN {_in_part(p)} THEN sin(radians(wind_direction)) END), "
+                 f"avg(CASE WHEN {_in_part(p)} THEN cos(radians(wind_direction)) END)))") + f" AS {p}_dir"
+           for p in _PARTS)},
+       bool_or({_in_part("morning")}) AS has_morning
+FROM ({STATION_MEMBER_HOURS_SQL}) h
+JOIN ({_CHOSEN_SQL}) c
+  ON h.site_id = c.site_id AND h.model = c.model AND h.init_date = c.init_date
+ AND h.payload_id = c.payload_id
+GROUP BY h.site_id, h.model, h.init_date, h.payload_id, h.member, h.forecast_date
+"""
+
+MEMBER_DAILY_TEMPERATURE_SQL = f"""
+SELECT site_id, model, init_date, member, forecast_date, lead_time_days,
+       morning_mean, afternoon_mean, evening_mean, daily_max FROM ({RUN_MEMBER_DAILY_SQL}) d
+"""
+
+MEMBER_DAILY_WIND_SQL = f"""
+SELECT site_id, model, init_date, member, forecast_date, lead_time_days,
+       morning_max, afternoon_max, evening_max,
+       morning_gust_max, afternoon_gust_max, evening_gust_max FROM ({RUN_MEMBER_DAILY_SQL}) d
+"""
+
+MEMBER_DAILY_DIRECTION_SQL = f"""
+SELECT site_id, model, init_date, member, forecast_date, lead_time_days,
+       morning_dir, afternoon_dir, evening_dir FROM ({RUN_MEMBER_DAILY_SQL}) d
+"""
+
+
+def _linear(seg: str) -> str:
+    return (f"min({seg}) AS {seg}_low, max({seg}) AS {seg}_high, "
+            f"avg({seg}) AS {seg}_mean, var_samp({seg}) AS {seg}_var")
+
+
+def _circular(seg: str) -> str:
+    x = f"avg(cos(radians({seg})))"
+    y = f"avg(sin(radians({seg})))"
+    r = f"sqrt({x} * {x} + {y} * {y})"
+    mean = _fold(f"degrees(atan2({y}, {x}))")
+    sd = f"least(degrees(sqrt(-2 * ln(greatest(least({r}, 1.0), 1e-6)))), 180.0)"
+    return (f"{_fold(f'{mean} - {sd}')} AS {seg}_low, {_fold(f'{mean} + {sd}')} AS {seg}_high, "
+            f"{mean} AS {seg}_mean, 1 - {r} AS {seg}_var")
+
+
+_SPREADS_FROM = f"""
+FROM ({RUN_MEMBER_DAILY_SQL}) d
+WHERE lead_time_days BETWEEN {LEAD_MIN} AND {LEAD_MAX}
+GROUP BY site_id, model, init_date, forecast_date, lead_time_days
+HAVING bool_or(has_morning)
+"""
+
+TEMPERATURE_OUTLOOK_SQL = f"""
+SELECT site_id, model, init_date, forecast_date, lead_time_days,
+       {", ".join(_linear(s) for s in ("morning_mean", "afternoon_mean", "evening_mean", "daily_max"))}
+{_SPREADS_FROM}
+"""
+
+WIND_SPEED_OUTLOOK_SQL = f"""
+SELECT site_id, model, init_date, forecast_date, lead_time_days,
+       {", ".join(_linear(f"{p}_max") for p in _PARTS)},
+       {", ".join(f"avg({p}_gust_max) AS {p}_gust_mean" for p in _PARTS)}
+{_SPREADS_FROM}
+"""
+
+WIND_DIRECTION_OUTLOOK_SQL = f"""
+SELECT site_id, model, init_date, forecast_date, lead_time_days,
+       {", ".join(_circular(f"{p}_dir") for p in _PARTS)}
+{_SPREADS_FROM}
+"""
+
+PAYLOAD_MEMBERS_SQL = """
+SELECT payload_id, s AS member,
+       map_contains(hourly, 'wind_speed_10m' || s) AND map_contains(hourly, 'wind_direction_10m' || s) AS complete,
+       map_contains(hourly, 'wind_gusts_10m' || s) AS has_gust,
+       CAST(len(map_extract_value(hourly, 'temperature_2m' || s)) AS INTEGER) AS hours,
+       CAST(coalesce(len(list_filter(map_extract_value(hourly, 'temperature_2m' || s), lambda v: v IS NULL)), 0)
+          + coalesce(len(list_filter(map_extract_value(hourly, 'wind_speed_10m' || s), lambda v: v IS NULL)), 0)
+          + coalesce(len(list_filter(map_extract_value(hourly, 'wind_direction_10m' || s), lambda v: v IS NULL)), 0)
+         AS INTEGER) AS null_values
+FROM station_payloads,
+     unnest(list_transform(list_filter(map_keys(hourly), lambda k: starts_with(k, 'temperature_2m')),
+                           lambda k: substr(k, 15))) AS u(s)
+"""
+
+STATION_DELIVERY_AUDIT_SQL = f"""
+SELECT site_id, model, init_date,
+       CAST(count(*) AS INTEGER) AS deliveries,
+       CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS INTEGER) AS invalid,
+       first(payload_id ORDER BY received_at, payload_id) FILTER (WHERE reason IS NULL) AS chosen_payload_id,
+       min(received_at) AS first_received_at,
+       CAST(CAST(min(received_at) AS DATE) - init_date AS INTEGER) AS days_late,
+       first(list_min(list_transform(times, lambda t: try_strptime(t, '%Y-%m-%dT%H:%M')))
+             ORDER BY received_at, payload_id) FILTER (WHERE reason IS NULL) AS first_hour
+FROM ({_PAYLOAD_CHECKS_SQL}) c
+GROUP BY site_id, model, init_date
+"""
+
+STATION_RUN_GAPS_SQL = """
+WITH spans AS (
+  SELECT site_id, model, min(init_date) AS lo, max(init_date) AS hi
+  FROM station_payloads GROUP BY site_id, model
+), days AS (
+  SELECT site_id, model, lo, hi, CAST(d AS DATE) AS missing_run
+  FROM spans, LATERAL generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) t(d)
+)
+SELECT site_id, model, missing_run FROM days d
+WHERE missing_run > lo AND missing_run < hi
+  AND NOT EXISTS (SELECT 1 FROM station_payloads p WHERE p.site_id = d.site_id
+                  AND p.model = d.model AND p.init_date = d.missing_run)
+"""
+
+STATION_PENDING_RUNS_SQL = f"""
+WITH usable AS (
+  SELECT DISTINCT site_id, model, init_date FROM ({_PAYLOAD_CHECKS_SQL}) c WHERE reason IS NULL
+)
+SELECT u.*, 'temperature' AS archive FROM usable u WHERE NOT EXISTS (SELECT 1 FROM temperature_archive a
+  WHERE a.site_id = u.site_id AND a.model = u.model AND a.init_date = u.init_date)
+UNION ALL
+SELECT u.*, 'wind_speed' FROM usable u WHERE NOT EXISTS (SELECT 1 FROM wind_speed_archive a
+  WHERE a.site_id = u.site_id AND a.model = u.model AND a.init_date = u.init_date)
+UNION ALL
+SELECT u.*, 'wind_direction' FROM usable u WHERE NOT EXISTS (SELECT 1 FROM wind_direction_archive a
+  WHERE a.site_id = u.site_id AND a.model = u.model AND a.init_date = u.init_date)
+"""
