@@ -11,23 +11,32 @@ from pyspark.sql import functions as F
 
 from ..schemas import DAYPARTS
 
-# Hourly time texts are exactly `YYYY-MM-DDTHH:MM`.
-HOURLY_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$"
-HOURLY_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm"
+# Hourly time texts are exactly `YYYY-MM-DDTHH:MM`; `\z` also rejects a trailing newline.
+HOURLY_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}\z"
 
 
 def parse_hourly_time(text: Column) -> Column:
-    """Timestamp without zone of a `YYYY-MM-DDTHH:MM` text; null if it does not parse."""
-    return F.try_to_timestamp(text, F.lit(HOURLY_TIME_FORMAT)).cast("timestamp_ntz")
+    """Timestamp without zone of a `YYYY-MM-DDTHH:MM` text; null if it is not one.
+
+    The fields are read by position and assembled with `try_make_timestamp_ntz`, so the
+    session time zone plays no part: a wall-clock hour that a daylight-saving change skips
+    in some zone is still that hour, and an impossible date or hour gives null.
+    """
+
+    def part(pos: int, n: int) -> Column:
+        return text.substr(pos, n).cast("int")
+
+    return F.when(
+        text.rlike(HOURLY_TIME_PATTERN),
+        F.try_make_timestamp_ntz(
+            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), F.lit(0)
+        ),
+    )
 
 
 def is_hourly_time(text: Column) -> Column:
     """True when the text has the hourly format and is a real date and time."""
-    return (
-        text.isNotNull()
-        & text.rlike(HOURLY_TIME_PATTERN)
-        & parse_hourly_time(text).isNotNull()
-    )
+    return parse_hourly_time(text).isNotNull()
 
 
 def lead_days(forecast_date: Column, init_date: Column) -> Column:

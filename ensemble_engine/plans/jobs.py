@@ -22,7 +22,7 @@ from ..schemas import (
 )
 from ..sources.archives import PARQUET, path_exists, append_once, export_csv, read_archive, write_archive
 from ..sources.index_feed import index_feed_quarantine, typed_index_feed
-from ..sources.payloads import payload_quarantine, typed_payloads, unpack_member_hours
+from ..sources.payloads import payload_quarantine, spread_payloads, typed_payloads, unpack_member_hours
 from .index import index_history, index_outlook
 from .station import product_rows, run_spreads
 
@@ -103,7 +103,7 @@ def land_member_hours(spark: SparkSession, payloads: DataFrame, table_path: str)
     if path_exists(spark, table_path):
         landed = spark.read.parquet(table_path).select("payload_id").distinct()
         payloads = payloads.join(landed, "payload_id", "left_anti")
-    rows = unpack_member_hours(payloads).select(*column_names(MEMBER_HOURS_SCHEMA))
+    rows = unpack_member_hours(spread_payloads(payloads)).select(*column_names(MEMBER_HOURS_SCHEMA))
     # Cut lineage so that the write and the count see the same rows.
     rows = rows.checkpoint(eager=True)
     n = rows.select("payload_id").distinct().count()

@@ -27,7 +27,9 @@ from ..schemas import DAYPARTS, LEAD_MAX, LEAD_MIN, STATION_ARCHIVES, STATION_RU
 from ..sources.payloads import (
     TIME_KEY,
     member_inventory,
+    PAYLOAD_META,
     payload_quarantine,
+    spread_payloads,
     typed_payloads,
     unpack_member_hours,
     valid_payloads,
@@ -54,12 +56,21 @@ def _keep_chosen(df: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def station_member_hours(payloads: DataFrame) -> DataFrame:
     """Every valid payload unpacked to one typed row per complete member and hour."""
-    return unpack_member_hours(typed_payloads(payloads))
+    return unpack_member_hours(prepared_payloads(payloads))
+
+
+def prepared_payloads(payloads: DataFrame) -> DataFrame:
+    """Typed payload columns the products read, spread over the cluster for unpacking.
+
+    Both the unpacking and the choice of each run's payload read this one relation, so
+    a spreading shuffle, when one is needed, is made once and reused by both.
+    """
+    return spread_payloads(typed_payloads(payloads).select(*PAYLOAD_META, "hourly"))
 
 
 def run_member_daily(payloads: DataFrame) -> DataFrame:
     """Per run, member and day of the run's chosen payload: all member-day statistics."""
-    payloads = typed_payloads(payloads)
+    payloads = prepared_payloads(payloads)
     daily = member_daily(unpack_member_hours(payloads))
     return _keep_chosen(daily, chosen_payloads(payloads))
 
@@ -90,7 +101,7 @@ def run_spreads(payloads: DataFrame, lo: int = LEAD_MIN, hi: int = LEAD_MAX) ->
     Days without morning hours are dropped; a day without evening hours keeps null
     evening cells.
     """
-    payloads = typed_payloads(payloads)
+    payloads = prepared_payloads(payloads)
     return spreads_from_hours(unpack_member_hours(payloads), chosen_payloads(payloads), lo, hi)
 
 

@@ -96,12 +96,31 @@ def _value(text: Column) -> Column:
     return nan_to_null(text.try_cast("double"))
 
 
+def spread_payloads(payloads: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Payloads spread over at least `min_partitions` tasks before they are unpacked.
+
+    A payload unpacks into thousands of member-hour rows, so the unpacking, not the scan,
+    is the costly step. Landed files split by row group; a feed landed as few large
+    files yields fewer scan tasks than the cluster has cores, and everything up to the
+    first aggregate would run in those few tasks. Only then are the payloads
+    hash-distributed by `payload_id` (one shuffle of the packed rows); a scan that is
+    already wide enough is left as it is. `min_partitions` defaults to the session's
+    default parallelism.
+    """
+    spark = payloads.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if payloads.isStreaming or payloads.rdd.getNumPartitions() >= target:
+        return payloads
+    return payloads.repartition(target, "payload_id")
+
+
 def unpack_member_hours(payloads: DataFrame, extra=()) -> DataFrame:
     """One typed row per valid payload, complete member and hour.
 
-    The payload's members are first turned into an array of per-member series (one map
-    lookup per member and variable), then zipped with the time axis by position. A member
-    without a gust series gets null gusts. `extra` payload columns are carried along.
+    The time axis is parsed once per payload. The payload's members are then turned into
+    an array of per-member series (one map lookup per member and variable) and zipped
+    with the parsed axis by position. A member without a gust series gets null gusts.
+    `extra` payload columns are carried along.
     """
     hourly = F.col("hourly")
     members = F.transform(
@@ -115,19 +134,20 @@ def unpack_member_hours(payloads: DataFrame, extra=()) -> DataFrame:
         ),
     )
     meta = ["payload_id", "site_id", "model", "init_date", *extra]
-    per_member = valid_payloads(payloads).select(
+    per_payload = valid_payloads(payloads).select(
         *meta,
-        F.element_at(hourly, F.lit(TIME_KEY)).alias("_times"),
-        F.explode(members).alias("_m"),
+        F.transform(F.element_at(hourly, F.lit(TIME_KEY)), parse_hourly_time).alias("_times"),
+        members.alias("_members"),
     )
+    per_member = per_payload.select(*meta, "_times", F.explode("_members").alias("_m"))
     hours = per_member.select(
         *meta,
         F.col("_m.member").alias("member"),
         F.inline(
             F.transform(
                 F.col("_times"),
-                lambda t, i: F.struct(
-                    t.alias("_time_text"),
+                lambda ts, i: F.struct(
+                    ts.alias("time"),
                     F.get(F.col("_m.t"), i).alias("_t"),
                     F.get(F.col("_m.ws"), i).alias("_ws"),
                     F.get(F.col("_m.wd"), i).alias("_wd"),
@@ -136,14 +156,14 @@ def unpack_member_hours(payloads: DataFrame, extra=()) -> DataFrame:
             )
         ),
     )
-    ts = parse_hourly_time(F.col("_time_text"))
+    day = F.to_date(F.col("time"))
     return hours.select(
         *meta,
         "member",
-        ts.alias("time"),
-        F.to_date(ts).alias("forecast_date"),
-        F.hour(ts).alias("hour"),
-        lead_days(F.to_date(ts), F.col("init_date")).alias("lead_time_days"),
+        "time",
+        day.alias("forecast_date"),
+        F.hour(F.col("time")).alias("hour"),
+        lead_days(day, F.col("init_date")).alias("lead_time_days"),
         _value(F.col("_t")).alias("temperature"),
         _value(F.col("_ws")).alias("wind_speed"),
         _value(F.col("_wd")).alias("wind_direction"),

@@ -1,8 +1,9 @@
 """Incremental index archiving: runs are archived as feed rows land, each run once.
 
 Feed files are read as a file stream in `loaded_at` order. Every micro-batch is landed
-idempotently; then each run whose first delivery is complete is summarised from the
-landed rows and appended once to the archive. A delivery is complete once the stream has
+idempotently, together with a small run index (one row per run and batch); the index
+decides which runs' first deliveries are complete, and only those runs' rows are read
+back from the landed history, summarised and appended once to the archive. A delivery is complete once the stream has
 seen a later `loaded_at` (the stream is in `loaded_at` order), or when the available input
 is exhausted. A run whose first delivery spans several batches is therefore summarised
 whole, and later deliveries of an archived run add nothing.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..plans.index import summarise_runs
 from ..schemas import INDEX_ARCHIVE_SCHEMA, INDEX_FEED_SCHEMA, INDEX_RUN
@@ -26,13 +28,49 @@ from .batches import read_batches, write_batch_once
 FEED_RUN = ["series_code", "model", "time"]
 
 
+# Per batch and run: its earliest and latest `loaded_at` in that batch. This small index
+# (one row per run and batch) decides which runs are complete without rescanning the
+# landed rows.
+RUN_INDEX_SCHEMA = T.StructType(
+    [
+        T.StructField("series_code", T.StringType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("time", T.DateType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("last_loaded_at", T.TimestampNTZType()),
+    ]
+)
+# Most (run, loaded_at) keys broadcast to select landed rows; beyond it a shuffled
+# semi-join is used.
+BROADCAST_KEYS_MAX = 500_000
+# Most distinct run dates turned into a pushed-down scan filter.
+PUSHED_DATES_MAX = 1_000
+
+
+def land_feed_batch(spark: SparkSession, batch: DataFrame, state_path: str, batch_id: int) -> None:
+    """Land one batch of feed rows and its run index, each once.
+
+    Rows are sorted by run date within each file so that Parquet statistics let a read of
+    a few runs skip the row groups of other dates.
+    """
+    batch = typed_index_feed(batch)
+    write_batch_once(
+        spark, batch.sortWithinPartitions("time", "series_code", "model"),
+        f"{state_path}/landed", batch_id,
+    )
+    run_index = batch.where(F.col("time").isNotNull()).groupBy(*FEED_RUN).agg(
+        F.min("loaded_at").alias("loaded_at"), F.max("loaded_at").alias("last_loaded_at")
+    )
+    write_batch_once(spark, run_index, f"{state_path}/runs", batch_id)
+
+
 def _complete_first_deliveries(
-    spark: SparkSession, landed: DataFrame, archive_path: str, drain: bool
+    spark: SparkSession, run_index: DataFrame, archive_path: str, drain: bool
 ) -> DataFrame:
     """First deliveries (run keys + loaded_at) that are complete and not archived yet."""
-    first = earliest_per_run(landed, FEED_RUN, "loaded_at")
+    first = earliest_per_run(run_index, FEED_RUN, "loaded_at")
     if not drain:
-        seen = landed.agg(F.max("loaded_at")).first()[0]
+        seen = run_index.agg(F.max("last_loaded_at")).first()[0]
         if seen is None:
             return first.limit(0)
         first = first.where(F.col("loaded_at") < F.lit(str(seen)).cast("timestamp_ntz"))
@@ -44,13 +82,31 @@ def _complete_first_deliveries(
     return first
 
 
+def rows_of_deliveries(landed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Landed rows of the given first deliveries (series_code, model, time, loaded_at) only.
+
+    The run dates (at most one per calendar day) are pushed to the Parquet scan; the keys
+    are broadcast when their count is within `BROADCAST_KEYS_MAX`.
+    """
+    keys = runs.select(*FEED_RUN, "loaded_at")
+    dates = [r[0] for r in keys.select("time").distinct().limit(PUSHED_DATES_MAX + 1).collect()]
+    if len(dates) <= PUSHED_DATES_MAX:
+        landed = landed.where(F.col("time").isin(dates))
+    if keys.count() <= BROADCAST_KEYS_MAX:
+        keys = F.broadcast(keys)
+    return landed.join(keys, [*FEED_RUN, "loaded_at"], "left_semi")
+
+
 def archive_complete_runs(
-    spark: SparkSession, landed_path: str, archive_path: str, drain: bool = False
-) -> DataFrame:
+    spark: SparkSession, state_path: str, archive_path: str, drain: bool = False
+) -> DataFrame | None:
     """Append every complete, unarchived run of the landed rows; returns the appended runs."""
-    landed = read_batches(spark, landed_path, INDEX_FEED_SCHEMA)
-    runs = _complete_first_deliveries(spark, landed, archive_path, drain)
-    rows = summarise_runs(landed, runs)
+    run_index = read_batches(spark, f"{state_path}/runs", RUN_INDEX_SCHEMA)
+    runs = _complete_first_deliveries(spark, run_index, archive_path, drain).checkpoint(eager=True)
+    if runs.isEmpty():
+        return None
+    landed = read_batches(spark, f"{state_path}/landed", INDEX_FEED_SCHEMA)
+    rows = summarise_runs(rows_of_deliveries(landed, runs), runs)
     return append_once(spark, rows, archive_path, INDEX_RUN, INDEX_ARCHIVE_SCHEMA, PARQUET)
 
 
@@ -68,15 +124,14 @@ def archive_index_stream(
     `state_path` holds the landed rows; `checkpoint_path` the stream's progress. Returns
     when the available files are processed and every complete run is archived.
     """
-    landed_path = f"{state_path}/landed"
     reader = spark.readStream.schema(INDEX_FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_path)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(spark, typed_index_feed(batch), landed_path, batch_id)
-        archive_complete_runs(spark, landed_path, archive_path)
+        land_feed_batch(spark, batch, state_path, batch_id)
+        archive_complete_runs(spark, state_path, archive_path)
 
     query = (
         stream.writeStream.foreachBatch(on_batch)
@@ -87,4 +142,4 @@ def archive_index_stream(
     query.awaitTermination()
     if input_complete:
         # Every delivery has fully landed: the last ones are complete as well.
-        archive_complete_runs(spark, landed_path, archive_path, drain=True)
+        archive_complete_runs(spark, state_path, archive_path, drain=True)
