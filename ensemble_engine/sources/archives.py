@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 
 PARQUET, CSV = "parquet", "csv"
 
+# Within a run, archive rows are written in this order.
+LEAD_ORDER = ("lead_time_days", "forecast_date")
+
 
 class LayoutError(ValueError):
     """Raised when rows or an archive do not have an archive's fixed layout."""
@@ -101,7 +104,9 @@ def append_once(
     if new.isEmpty():
         return written
     mode = "append" if path_exists(spark, path) else "errorifexists"
-    write_archive(new.select(*[f.name for f in schema.fields]), path, schema, fmt, mode)
+    # Each run sits in one task; its rows are written in ascending lead order.
+    ordered = new.sortWithinPartitions(*keys, *[c for c in LEAD_ORDER if c in new.columns])
+    write_archive(ordered.select(*[f.name for f in schema.fields]), path, schema, fmt, mode)
     return written
 
 

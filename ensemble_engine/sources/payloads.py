@@ -12,8 +12,9 @@ payload into member-hour rows inside the task that read it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.stats import nan_to_null
 from ..functions.timeparts import is_hourly_time, lead_days, parse_hourly_time
@@ -29,6 +30,52 @@ TIME_KEY = "time"
 PAYLOAD_META = ("payload_id", "site_id", "model", "init_date", "received_at")
 
 
+# Fields read from a raw JSON payload; numbers in the series are kept as their text.
+JSON_PAYLOAD_SCHEMA = T.StructType(
+    [
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("elevation", T.DoubleType()),
+        T.StructField("hourly", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
+    ]
+)
+# Folder levels a landed JSON payload sits under, as `name=value` directories.
+JSON_PARTITION_COLUMNS = ("site_id", "model", "init_date")
+
+
+def read_payload_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Raw JSON payloads landed as `.../site_id=S/model=M/init_date=D/<file>.json`.
+
+    Each file holds one forecast response (or, with `multi_line=False`, one per line) with
+    `latitude`, `longitude`, `elevation` and the `hourly` object. The `hourly` object is
+    read as a map of arrays of texts, so each payload keeps its own member set and the
+    schema never grows with the members seen. Site, model and run date come from the
+    folder names; `received_at` is the file's modification time and `payload_id` a
+    64-bit hash of the file path and the `hourly` content, the same on every read, so a
+    redelivered file is a new payload.
+    """
+    raw = (
+        spark.read.schema(JSON_PAYLOAD_SCHEMA)
+        .option("multiLine", multi_line)
+        .option("mode", "PERMISSIVE")
+        .json(path)
+    )
+    missing = [c for c in JSON_PARTITION_COLUMNS if c not in raw.columns]
+    if missing:
+        raise ValueError(f"payload folders lack the levels {missing} under {path}")
+    landed = raw.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_modification_time").alias("_modified"),
+    )
+    with_ids = landed.withColumn(
+        "payload_id", F.xxhash64(F.col("_file"), F.to_json(F.col("hourly")))
+    )
+    return typed_payloads(
+        with_ids.withColumn("received_at", F.col("_modified").cast("timestamp_ntz"))
+    )
+
+
 def typed_payloads(df: DataFrame) -> DataFrame:
     """Payload columns selected by name under the payload schema."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PAYLOAD_SCHEMA.fields])

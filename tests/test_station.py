@@ -3,6 +3,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ensemble_engine.plans import station
 from ensemble_engine.sources.payloads import payload_quarantine, unpack_member_hours
@@ -149,3 +150,30 @@ def test_member_matrix_puts_members_side_by_side(spark, grid):
     assert matrix.columns[-3:] == ["control", "member01", "member02"]
     r = matrix.where("lead_time_days = 1").first()
     assert (r.control, r.member01, r.member02) == (40, 41, 42)
+
+
+def test_raw_json_payloads_are_read_with_their_own_member_sets(spark, scratch):
+    import json
+    import os
+
+    from ensemble_engine.sources.payloads import read_payload_json
+
+    # Made-up forecast responses, landed one per file under site/model/run folders.
+    full = grid_hourly(date(2024, 1, 1), days=2)
+    numeric = {k: (v if k == "time" else [None if x is None else float(x) for x in v]) for k, v in full.items()}
+    two_members = {k: v for k, v in numeric.items() if not k.endswith("_member02")}
+    for site, hourly in ((1, numeric), (2, two_members)):
+        folder = f"{scratch}/json/site_id={site}/model=ens_test/init_date=2024-01-01"
+        os.makedirs(folder)
+        with open(f"{folder}/payload.json", "w") as fh:
+            json.dump({"latitude": 52.3, "longitude": 4.8, "elevation": None, "hourly": hourly}, fh)
+    payloads = read_payload_json(spark, f"{scratch}/json")
+    assert payloads.count() == 2
+    hours = station.station_member_hours(payloads)
+    members = {
+        (r.site_id, r.n) for r in hours.groupBy("site_id").agg(F.countDistinct("member").alias("n")).collect()
+    }
+    assert members == {(1, 3), (2, 2)}
+    first = hours.where((F.col("site_id") == 1) & (F.col("member") == "") & (F.col("hour") == 7)).collect()
+    assert [r.temperature for r in first] == [10 + 0 + 0 + 7 / 2, 10 + 1 + 0 + 7 / 2]
+    assert payloads.select("payload_id").distinct().count() == 2
