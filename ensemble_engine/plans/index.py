@@ -107,12 +107,23 @@ def index_delivery_audit(feed: DataFrame) -> DataFrame:
     two delivery times; null and NaN count as equal to themselves.
     """
     feed = typed_index_feed(feed)
-    cols = [f for f in feed.columns]
-    distinct_rows = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    # Wrapping the value in a struct makes null an ordinary, comparable value.
-    value_key = F.struct(F.col("index_value"))
-    cells = distinct_rows.groupBy(*FEED_RUN, "lead", "member", "valid_time").agg(
-        ((F.min("loaded_at") != F.max("loaded_at")) & (F.min(value_key) != F.max(value_key)))
+    cell = [*FEED_RUN, "lead", "member", "valid_time"]
+    # One shuffle of the raw rows, by cell. A cell holds a few deliveries of one member's
+    # value, so no task gets a hot key, and both the distinct rows (grouped by all
+    # columns, a superset of the cell) and the per-cell check reuse this partitioning
+    # instead of shuffling the feed twice.
+    by_cell = feed.repartition(*cell)
+    distinct_rows = by_cell.groupBy(*cell, "loaded_at", "index_value").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    # A cell carries two values when its non-null values differ (Spark orders NaN as
+    # one value, equal to itself) or when it mixes null with non-null values.
+    v = F.col("index_value")
+    two_values = (F.min(v) != F.max(v)) | (
+        (F.count(v) > 0) & (F.count(v) < F.count(F.lit(1)))
+    )
+    cells = distinct_rows.groupBy(*cell).agg(
+        ((F.min("loaded_at") != F.max("loaded_at")) & F.coalesce(two_values, F.lit(False)))
         .alias("_changed")
     )
     corrected = cells.groupBy(*FEED_RUN).agg(F.bool_or("_changed").alias("corrected"))
