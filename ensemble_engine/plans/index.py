@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.stats import nan_to_null, spread_aggs
-from ..operators.runs import earliest_per_run, keep_latest, missing_days
+from ..operators.joins import rows_of_keys
+from ..operators.runs import earliest_per_run, latest_run_per_stream, missing_days
 from ..schemas import INDEX_STREAM, INDEX_VALUE_COLUMNS, LEAD_MAX, LEAD_MIN
 from ..sources.index_feed import clean_index_feed, index_feed_quarantine, typed_index_feed
 from ..tables import read_table
@@ -73,8 +74,11 @@ def index_outlook(feed: DataFrame, lo: int = LEAD_MIN, hi: int = LEAD_MAX) -> Da
     filter: if it has no lead in lo..hi the stream yields nothing, with no fallback.
     """
     feed = typed_index_feed(feed)
-    latest = keep_latest(_first_deliveries(feed), INDEX_STREAM, "time")
-    return summarise_runs(feed, latest, lo, hi)
+    latest = latest_run_per_stream(feed.where(F.col("time").isNotNull()), INDEX_STREAM, "time")
+    # Only the newest runs' rows reach the aggregates: the run dates are pushed to the
+    # scan and the (stream, run) keys select the rows with a size-checked semi-join.
+    rows = rows_of_keys(feed, latest, [*INDEX_STREAM, "time"], pushed="time")
+    return summarise_runs(rows, _first_deliveries(rows), lo, hi)
 
 
 def index_outlook_as_of(feed: DataFrame, instant: datetime | str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.joins import rows_of_keys
 from ..schemas import (
     INDEX_ARCHIVE_SCHEMA,
     INDEX_RUN,
@@ -23,7 +24,7 @@ from ..schemas import (
 from ..sources.archives import PARQUET, path_exists, append_once, export_csv, read_archive, write_archive
 from ..sources.index_feed import index_feed_quarantine, typed_index_feed
 from ..sources.payloads import payload_quarantine, spread_payloads, typed_payloads, unpack_member_hours
-from .index import index_history, index_outlook
+from .index import FEED_RUN, index_history, index_outlook
 from .station import product_rows, run_spreads
 
 PAYLOAD_QUARANTINE_SCHEMA = T.StructType(
@@ -49,10 +50,43 @@ def archive_index_runs(
     every run in the feed. Returns one row per appended run with `rows_written`.
     """
     feed = typed_index_feed(feed)
-    rows = index_history(feed) if every_run else index_outlook(feed)
+    if every_run:
+        # Only the runs the archive lacks are read back and summarised.
+        runs = feed.select("series_code", "model", F.col("time").alias("init_date"))
+        missing = unarchived_runs(spark, runs, [(archive_path, INDEX_ARCHIVE_SCHEMA)], INDEX_RUN, fmt)
+        feed = rows_of_keys(
+            feed, missing.withColumnRenamed("init_date", "time"), FEED_RUN, pushed="time"
+        )
+        rows = index_history(feed)
+    else:
+        rows = index_outlook(feed)
     return append_once(spark, rows, archive_path, INDEX_RUN, INDEX_ARCHIVE_SCHEMA, fmt)
 
 
+def unarchived_runs(
+    spark: SparkSession,
+    runs: DataFrame,
+    archives: list[tuple[str, T.StructType]],
+    run_keys,
+    fmt: str = PARQUET,
+) -> DataFrame:
+    """Distinct runs (columns `run_keys`) missing from at least one of the archives.
+
+    `archives` lists (path, layout) pairs; an archive that does not exist yet lacks every
+    run. Only the archives' key columns are read.
+    """
+    keys = list(run_keys)
+    runs = runs.select(*keys).where(F.col("init_date").isNotNull()).distinct()
+    out = None
+    for path, schema in archives:
+        if not path_exists(spark, path):
+            return runs
+        stored = read_archive(spark, path, schema, fmt).select(*keys).distinct()
+        part = runs.join(stored, keys, "left_anti")
+        out = part if out is None else out.unionByName(part)
+    return runs.limit(0) if out is None else out.distinct()
+
+
 def set_aside_payloads(spark: SparkSession, payloads: DataFrame, quarantine_path: str) -> DataFrame:
     """Append unusable payloads, with their reason, to a quarantine table, once each."""
     rejected = payload_quarantine(typed_payloads(payloads))
@@ -81,6 +115,11 @@ def archive_station_runs(
     payloads = typed_payloads(payloads)
     if quarantine_path is not None:
         set_aside_payloads(spark, payloads, quarantine_path)
+    # Only the payloads of runs that some archive lacks are unpacked; a run keeps all its
+    # deliveries, so its chosen payload is the same as over the whole feed.
+    archives = [(path, STATION_ARCHIVES[name]) for name, path in archive_paths.items()]
+    missing = unarchived_runs(spark, payloads, archives, STATION_RUN)
+    payloads = rows_of_keys(payloads, missing, STATION_RUN, pushed="init_date")
     spreads = run_spreads(payloads).checkpoint(eager=True)
     out = None
     for name, schema in STATION_ARCHIVES.items():

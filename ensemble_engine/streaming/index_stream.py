@@ -22,6 +22,7 @@ from ..plans.index import summarise_runs
 from ..schemas import INDEX_ARCHIVE_SCHEMA, INDEX_FEED_SCHEMA, INDEX_RUN
 from ..sources.archives import PARQUET, append_once, path_exists, read_archive
 from ..sources.index_feed import typed_index_feed
+from ..operators.joins import rows_of_keys
 from ..operators.runs import earliest_per_run
 from .batches import read_batches, write_batch_once
 
@@ -40,13 +41,6 @@ RUN_INDEX_SCHEMA = T.StructType(
         T.StructField("last_loaded_at", T.TimestampNTZType()),
     ]
 )
-# Most (run, loaded_at) keys broadcast to select landed rows; beyond it a shuffled
-# semi-join is used.
-BROADCAST_KEYS_MAX = 500_000
-# Most distinct run dates turned into a pushed-down scan filter.
-PUSHED_DATES_MAX = 1_000
-
-
 def land_feed_batch(spark: SparkSession, batch: DataFrame, state_path: str, batch_id: int) -> None:
     """Land one batch of feed rows and its run index, each once.
 
@@ -82,21 +76,6 @@ def _complete_first_deliveries(
     return first
 
 
-def rows_of_deliveries(landed: DataFrame, runs: DataFrame) -> DataFrame:
-    """Landed rows of the given first deliveries (series_code, model, time, loaded_at) only.
-
-    The run dates (at most one per calendar day) are pushed to the Parquet scan; the keys
-    are broadcast when their count is within `BROADCAST_KEYS_MAX`.
-    """
-    keys = runs.select(*FEED_RUN, "loaded_at")
-    dates = [r[0] for r in keys.select("time").distinct().limit(PUSHED_DATES_MAX + 1).collect()]
-    if len(dates) <= PUSHED_DATES_MAX:
-        landed = landed.where(F.col("time").isin(dates))
-    if keys.count() <= BROADCAST_KEYS_MAX:
-        keys = F.broadcast(keys)
-    return landed.join(keys, [*FEED_RUN, "loaded_at"], "left_semi")
-
-
 def archive_complete_runs(
     spark: SparkSession, state_path: str, archive_path: str, drain: bool = False
 ) -> DataFrame | None:
@@ -106,7 +85,8 @@ def archive_complete_runs(
     if runs.isEmpty():
         return None
     landed = read_batches(spark, f"{state_path}/landed", INDEX_FEED_SCHEMA)
-    rows = summarise_runs(rows_of_deliveries(landed, runs), runs)
+    landed = rows_of_keys(landed, runs, [*FEED_RUN, "loaded_at"], pushed="time")
+    rows = summarise_runs(landed, runs)
     return append_once(spark, rows, archive_path, INDEX_RUN, INDEX_ARCHIVE_SCHEMA, PARQUET)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.joins import rows_of_keys
 from ..plans.jobs import PAYLOAD_QUARANTINE_SCHEMA
 from ..plans.station import product_rows, spreads_from_hours
 from ..schemas import MEMBER_HOURS_SCHEMA, PAYLOAD_SCHEMA, STATION_ARCHIVES, STATION_RUN, column_names
@@ -82,31 +83,6 @@ def _decided_runs(spark: SparkSession, state_path: str, drain: bool) -> DataFram
     return chosen.drop("received_at")
 
 
-# Most (run, payload) keys that are broadcast to select landed hours; beyond it a
-# shuffled semi-join is used. 500k keys of about 40 bytes stay near 20 MB.
-BROADCAST_KEYS_MAX = 500_000
-# Most distinct run dates turned into a pushed-down scan filter.
-PUSHED_DATES_MAX = 1_000
-
-
-def hours_of_payloads(hours: DataFrame, pending: DataFrame) -> DataFrame:
-    """Landed member-hour rows of the pending (run, payload_id) keys only.
-
-    A micro-batch decides a handful of runs while the landed history keeps growing, so
-    the history is cut down to the pending payloads before any aggregate. The pending run
-    dates (at most one per calendar day) become a filter pushed to the Parquet scan,
-    which skips row groups of other dates. The keys are broadcast when their count is
-    within `BROADCAST_KEYS_MAX`; larger key sets take a shuffled semi-join.
-    """
-    keys = pending.select(*STATION_RUN, "payload_id")
-    dates = [r[0] for r in keys.select("init_date").distinct().limit(PUSHED_DATES_MAX + 1).collect()]
-    if len(dates) <= PUSHED_DATES_MAX:
-        hours = hours.where(F.col("init_date").isin(dates))
-    if keys.count() <= BROADCAST_KEYS_MAX:
-        keys = F.broadcast(keys)
-    return hours.join(keys, [*STATION_RUN, "payload_id"], "left_semi")
-
-
 def archive_decided_runs(
     spark: SparkSession, state_path: str, archive_paths: dict[str, str], drain: bool = False
 ) -> None:
@@ -127,7 +103,10 @@ def archive_decided_runs(
     pending = missing.distinct().checkpoint(eager=True)
     if pending.isEmpty():
         return
-    hours = hours_of_payloads(read_landed_member_hours(spark, state_path), pending)
+    hours = rows_of_keys(
+        read_landed_member_hours(spark, state_path), pending, [*STATION_RUN, "payload_id"],
+        pushed="init_date",
+    )
     spreads = spreads_from_hours(hours, pending).checkpoint(eager=True)
     for name, path in archive_paths.items():
         append_once(spark, product_rows(spreads, name), path, STATION_RUN, STATION_ARCHIVES[name])
