@@ -164,12 +164,13 @@ def index_pending_runs(feed: DataFrame, archive: DataFrame) -> DataFrame:
     usable = feed.where(
         F.col("valid_time").isNotNull() & F.col("lead").between(LEAD_MIN, LEAD_MAX)
     ).select("series_code", "model", F.col("time").alias("init_date"), "lead")
-    archived = archive.select("series_code", "model", "init_date")
-    return (
-        usable.join(archived, ["series_code", "model", "init_date"], "left_anti")
-        .groupBy("series_code", "model", "init_date")
-        .agg(F.count_distinct("lead").cast("int").alias("leads"))
+    # Runs are collapsed to one row each (map-side first) before they meet the archive's
+    # distinct run keys, so the anti-join moves runs, not feed rows.
+    runs = usable.groupBy("series_code", "model", "init_date").agg(
+        F.count_distinct("lead").cast("int").alias("leads")
     )
+    archived = archive.select("series_code", "model", "init_date").distinct()
+    return runs.join(archived, ["series_code", "model", "init_date"], "left_anti")
 
 
 # Path-level entry points: each reads the landed tables under `tables_dir`.

@@ -215,7 +215,7 @@ def station_pending_runs(payloads: DataFrame, archives: dict[str, DataFrame]) ->
     """Usable runs missing from each station archive, one row per run and archive."""
     usable = usable_runs(payloads)
     parts = [
-        usable.join(archives[name].select(*STATION_RUN), list(STATION_RUN), "left_anti").withColumn(
+        usable.join(archives[name].select(*STATION_RUN).distinct(), list(STATION_RUN), "left_anti").withColumn(
             "archive", F.lit(name)
         )
         for name in STATION_ARCHIVES

@@ -47,15 +47,20 @@ def land_feed_batch(spark: SparkSession, batch: DataFrame, state_path: str, batc
     Rows are sorted by run date within each file so that Parquet statistics let a read of
     a few runs skip the row groups of other dates.
     """
-    batch = typed_index_feed(batch)
-    write_batch_once(
-        spark, batch.sortWithinPartitions("time", "series_code", "model"),
-        f"{state_path}/landed", batch_id,
-    )
-    run_index = batch.where(F.col("time").isNotNull()).groupBy(*FEED_RUN).agg(
-        F.min("loaded_at").alias("loaded_at"), F.max("loaded_at").alias("last_loaded_at")
-    )
-    write_batch_once(spark, run_index, f"{state_path}/runs", batch_id)
+    # The batch feeds two writes; it is cached for them (a lost block is re-read from the
+    # batch's source files).
+    batch = typed_index_feed(batch).persist()
+    try:
+        write_batch_once(
+            spark, batch.sortWithinPartitions("time", "series_code", "model"),
+            f"{state_path}/landed", batch_id,
+        )
+        run_index = batch.where(F.col("time").isNotNull()).groupBy(*FEED_RUN).agg(
+            F.min("loaded_at").alias("loaded_at"), F.max("loaded_at").alias("last_loaded_at")
+        )
+        write_batch_once(spark, run_index, f"{state_path}/runs", batch_id)
+    finally:
+        batch.unpersist()
 
 
 def _complete_first_deliveries(

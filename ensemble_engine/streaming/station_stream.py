@@ -19,7 +19,7 @@ from ..plans.jobs import PAYLOAD_QUARANTINE_SCHEMA
 from ..plans.station import product_rows, spreads_from_hours
 from ..schemas import MEMBER_HOURS_SCHEMA, PAYLOAD_SCHEMA, STATION_ARCHIVES, STATION_RUN, column_names
 from ..sources.archives import append_once, path_exists, read_archive
-from ..sources.payloads import payload_quarantine, typed_payloads, unpack_member_hours, with_rejection
+from ..sources.payloads import spread_payloads, typed_payloads, unpack_member_hours, with_rejection
 from .batches import read_batches, write_batch_once
 
 PAYLOAD_INDEX_SCHEMA = T.StructType(
@@ -42,19 +42,30 @@ def _payload_stream(spark: SparkSession, landing_path: str, max_files_per_trigge
 
 
 def land_payload_batch(spark: SparkSession, batch: DataFrame, state_path: str, batch_id: int) -> None:
-    """Land one batch: payload index, member-hour rows and rejected payloads."""
-    batch = typed_payloads(batch)
-    index = with_rejection(batch).select(*column_names(PAYLOAD_INDEX_SCHEMA))
-    write_batch_once(spark, index, f"{state_path}/payloads", batch_id)
-    # Sorted by run date within each file, so that Parquet statistics let a read of a few
-    # runs skip the row groups of other dates.
-    hours = (
-        unpack_member_hours(batch)
-        .select(*column_names(MEMBER_HOURS_SCHEMA))
-        .sortWithinPartitions("init_date", "site_id", "model")
-    )
-    write_batch_once(spark, hours, f"{state_path}/member_hours", batch_id)
-    write_batch_once(spark, payload_quarantine(batch), f"{state_path}/quarantine", batch_id)
+    """Land one batch: payload index, member-hour rows and rejected payloads.
+
+    The checked batch feeds three writes, so it is cached for them (a lost block is
+    re-read from the batch's source files).
+    """
+    checked = with_rejection(typed_payloads(batch)).persist()
+    try:
+        index = checked.select(*column_names(PAYLOAD_INDEX_SCHEMA))
+        write_batch_once(spark, index, f"{state_path}/payloads", batch_id)
+        # Sorted by run date within each file, so that Parquet statistics let a read of a
+        # few runs skip the row groups of other dates.
+        valid = spread_payloads(checked.where(F.col("reason").isNull()).drop("reason"))
+        hours = (
+            unpack_member_hours(valid)
+            .select(*column_names(MEMBER_HOURS_SCHEMA))
+            .sortWithinPartitions("init_date", "site_id", "model")
+        )
+        write_batch_once(spark, hours, f"{state_path}/member_hours", batch_id)
+        rejected = checked.where(F.col("reason").isNotNull()).select(
+            *column_names(PAYLOAD_QUARANTINE_SCHEMA)
+        )
+        write_batch_once(spark, rejected, f"{state_path}/quarantine", batch_id)
+    finally:
+        checked.unpersist()
 
 
 def read_landed_member_hours(spark: SparkSession, state_path: str) -> DataFrame:
