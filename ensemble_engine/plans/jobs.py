@@ -8,6 +8,8 @@ and the three archives are fed from that checkpoint.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,9 +23,15 @@ from ..schemas import (
     STATION_RUN,
     column_names,
 )
-from ..sources.archives import PARQUET, path_exists, append_once, export_csv, read_archive, write_archive
+from ..sources.archives import PARQUET, path_exists, rename_path, append_once, export_csv, read_archive, write_archive
 from ..sources.index_feed import index_feed_quarantine, typed_index_feed
-from ..sources.payloads import payload_quarantine, spread_payloads, typed_payloads, unpack_member_hours
+from ..sources.payloads import (
+    payload_quarantine,
+    spread_payloads,
+    typed_payloads,
+    unpack_member_hours,
+    valid_payloads,
+)
 from .index import FEED_RUN, index_history, index_outlook
 from .station import product_rows, run_spreads
 
@@ -132,21 +140,35 @@ def archive_station_runs(
     return out
 
 
-def land_member_hours(spark: SparkSession, payloads: DataFrame, table_path: str) -> int:
+def land_member_hours(
+    spark: SparkSession, payloads: DataFrame, table_path: str, quarantine_path: str | None = None
+) -> int:
     """Append the member-hour rows of every valid payload not landed yet.
 
     The long table is partitioned by run date. Payloads are matched by `payload_id`, so a
-    repeated landing adds nothing. Returns the number of payloads landed.
+    repeated landing adds nothing; only the run-date partitions of the incoming payloads
+    are read for that check. Unusable payloads go to `quarantine_path` when given.
+    Returns the number of payloads landed.
     """
     payloads = typed_payloads(payloads)
+    if quarantine_path is not None:
+        set_aside_payloads(spark, payloads, quarantine_path)
+    todo = valid_payloads(payloads.select(*STATION_RUN, "payload_id", "hourly")).select(
+        *STATION_RUN, "payload_id"
+    )
     if path_exists(spark, table_path):
-        landed = spark.read.parquet(table_path).select("payload_id").distinct()
-        payloads = payloads.join(landed, "payload_id", "left_anti")
-    rows = unpack_member_hours(spread_payloads(payloads)).select(*column_names(MEMBER_HOURS_SCHEMA))
-    # Cut lineage so that the write and the count see the same rows.
-    rows = rows.checkpoint(eager=True)
-    n = rows.select("payload_id").distinct().count()
+        landed = rows_of_keys(
+            spark.read.parquet(table_path).select(*STATION_RUN, "payload_id"),
+            todo, ["init_date"], pushed="init_date",
+        ).select("payload_id").distinct()
+        todo = todo.join(landed, "payload_id", "left_anti")
+    # The payloads to land are fixed before the table grows, so a recomputed task after a
+    # lost executor lands the same payloads.
+    todo = todo.checkpoint(eager=True)
+    n = todo.count()
     if n:
+        chosen = rows_of_keys(payloads, todo, [*STATION_RUN, "payload_id"], pushed="init_date")
+        rows = unpack_member_hours(spread_payloads(chosen)).select(*column_names(MEMBER_HOURS_SCHEMA))
         rows.write.mode("append").partitionBy("init_date").parquet(table_path)
     return n
 
@@ -158,17 +180,22 @@ def read_member_hours(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def compact_archive(
-    spark: SparkSession, archive_path: str, compacted_path: str, schema: T.StructType,
-    fmt: str = PARQUET,
+    spark: SparkSession, archive_path: str, schema: T.StructType, fmt: str = PARQUET,
 ) -> DataFrame:
-    """Rewrite an archive without repeated rows into `compacted_path`, which replaces it.
+    """Replace an archive by its rows without repeats; returns the compacted archive.
 
     Rows equal in every column (nulls equal) appear once; everything else is kept, partial
-    runs included. The source archive is left untouched so readers can switch atomically.
+    runs included. The compacted rows are written in full beside the archive first; then
+    the old folder is renamed aside (kept, as `<path>.before-compaction-<id>`) and the new
+    one renamed into place, so readers see either the old or the new archive.
     """
+    token = uuid.uuid4().hex
+    staged = f"{archive_path.rstrip('/')}.compacting-{token}"
     rows = read_archive(spark, archive_path, schema, fmt).distinct()
-    write_archive(rows, compacted_path, schema, fmt)
-    return read_archive(spark, compacted_path, schema, fmt)
+    write_archive(rows, staged, schema, fmt)
+    rename_path(spark, archive_path, f"{archive_path.rstrip('/')}.before-compaction-{token}")
+    rename_path(spark, staged, archive_path)
+    return read_archive(spark, archive_path, schema, fmt)
 
 
 def publish_index_archive_csv(spark: SparkSession, archive: DataFrame, out_path: str) -> DataFrame:

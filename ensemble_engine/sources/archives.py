@@ -45,6 +45,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def rename_path(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder on the cluster's file system; fails if the target exists."""
+    jvm = spark.sparkContext._jvm
+    src = jvm.org.apache.hadoop.fs.Path(source)
+    dst = jvm.org.apache.hadoop.fs.Path(target)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(dst) or not fs.rename(src, dst):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def read_archive(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = PARQUET
 ) -> DataFrame:

@@ -96,9 +96,11 @@ def test_compaction_keeps_distinct_rows(spark, scratch):
     rows = [("s", "m", D0, D0 + timedelta(days=1), 1, 1.0, 2.0, 1.5, None)] * 2 + [
         ("s", "m", D0, D0 + timedelta(days=1), 1, 1.0, 2.0, 1.6, None)]
     write_archive(spark.createDataFrame(rows, INDEX_ARCHIVE_SCHEMA), src, INDEX_ARCHIVE_SCHEMA)
-    out = jobs.compact_archive(spark, src, f"{scratch}/compacted", INDEX_ARCHIVE_SCHEMA)
+    out = jobs.compact_archive(spark, src, INDEX_ARCHIVE_SCHEMA)
     assert out.count() == 2
-    assert read_archive(spark, src, INDEX_ARCHIVE_SCHEMA).count() == 3
+    assert read_archive(spark, src, INDEX_ARCHIVE_SCHEMA).count() == 2
+    kept = glob.glob(f"{src}.before-compaction-*")
+    assert len(kept) == 1 and read_archive(spark, kept[0], INDEX_ARCHIVE_SCHEMA).count() == 3
 
 
 def test_land_member_hours_once(spark, scratch):
@@ -107,3 +109,12 @@ def test_land_member_hours_once(spark, scratch):
     assert jobs.land_member_hours(spark, df, path) == 1
     assert jobs.land_member_hours(spark, df, path) == 0
     assert jobs.read_member_hours(spark, path).count() == 2 * 24 * 3
+    # A second run date lands beside the first; a payload without a time axis is set aside.
+    more = payload_frame(spark, [
+        payload(2, grid_hourly(D0 + timedelta(days=1), days=1), init_date=D0 + timedelta(days=1)),
+        payload(3, {"temperature_2m": ["1.0"]}),
+    ])
+    assert jobs.land_member_hours(spark, more, path, f"{scratch}/quarantine") == 1
+    assert jobs.read_member_hours(spark, path).count() == 3 * 24 * 3
+    rejected = spark.read.parquet(f"{scratch}/quarantine").collect()
+    assert [(r.payload_id, r.reason) for r in rejected] == [(3, "no_time")]
