@@ -142,6 +142,11 @@ def temperature_outlook_as_of(payloads: DataFrame, instant: datetime | str) -> D
     return temperature_outlook(received_by(typed_payloads(payloads), instant))
 
 
+# Most member columns a matrix gets without an explicit member list. Ensembles carry a
+# few dozen members; one column per member keeps rows well inside codegen limits.
+MATRIX_MEMBERS_MAX = 200
+
+
 def member_matrix(daily: DataFrame, statistic: str, members: list[str] | None = None) -> DataFrame:
     """One row per run and day, one column per member, holding one member-day statistic.
 
@@ -150,7 +155,10 @@ def member_matrix(daily: DataFrame, statistic: str, members: list[str] | None =
     labels are looked up first; there are a few dozen at most.
     """
     if members is None:
-        members = sorted(r[0] for r in daily.select("member").distinct().collect())
+        found = daily.select("member").distinct().limit(MATRIX_MEMBERS_MAX + 1).collect()
+        if len(found) > MATRIX_MEMBERS_MAX:
+            raise ValueError(f"more than {MATRIX_MEMBERS_MAX} member labels; pass `members`")
+        members = sorted(r[0] for r in found)
     matrix = (
         daily.groupBy(*STATION_RUN, "forecast_date", "lead_time_days")
         .pivot("member", members)
