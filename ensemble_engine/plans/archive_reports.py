@@ -168,6 +168,40 @@ def index_forecast_revisions(archive: DataFrame) -> DataFrame:
     )
 
 
+def station_forecast_revisions(archive: DataFrame) -> DataFrame:
+    """How each archived temperature forecast of a day changed from one run to the next.
+
+    Per station stream and predicted day, runs are ordered by run date; each run with an
+    earlier one gets, per segment, the change of the ensemble mean (`{segment}_revision`)
+    and of the ensemble variance (`{segment}_var_change`) from the latest earlier run.
+    Repeated rows count once; several distinct rows of one run for one day are averaged.
+    The window holds one row per run reaching the day, so it is bounded by the lead range.
+    """
+    per_run = (
+        archive.distinct()
+        .groupBy(*STATION_STREAM, "forecast_date", "init_date")
+        .agg(
+            F.min("lead_time_days").alias("lead_time_days"),
+            *[F.avg(f"{seg}_mean").alias(f"_{seg}_m") for seg in TEMPERATURE_SEGMENTS],
+            *[F.avg(f"{seg}_var").alias(f"_{seg}_v") for seg in TEMPERATURE_SEGMENTS],
+        )
+    )
+    w = Window.partitionBy(*STATION_STREAM, "forecast_date").orderBy("init_date")
+    changes = []
+    for seg in TEMPERATURE_SEGMENTS:
+        changes.append((F.col(f"_{seg}_m") - F.lag(f"_{seg}_m").over(w)).alias(f"{seg}_revision"))
+    for seg in TEMPERATURE_SEGMENTS:
+        changes.append((F.col(f"_{seg}_v") - F.lag(f"_{seg}_v").over(w)).alias(f"{seg}_var_change"))
+    return per_run.select(
+        *STATION_STREAM,
+        "forecast_date",
+        "init_date",
+        "lead_time_days",
+        F.lag("init_date").over(w).alias("previous_init_date"),
+        *changes,
+    ).where(F.col("previous_init_date").isNotNull())
+
+
 def index_spread_by_lead(archive: DataFrame) -> DataFrame:
     """Average archived spread per model and lead, repeated rows counted once."""
     return (
@@ -261,6 +295,10 @@ def index_forecast_revisions_from_tables(spark: SparkSession, tables_dir: str) -
     return index_forecast_revisions(_index_archive(spark, tables_dir))
 
 
+def station_forecast_revisions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_forecast_revisions(_station_archives(spark, tables_dir)["temperature"])
+
+
 def index_spread_by_lead_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index_spread_by_lead(_index_archive(spark, tables_dir))
 
@@ -329,6 +367,28 @@ SELECT series_code, model, forecast_date, init_date, lead_time_days, previous_in
 FROM lagged WHERE previous_init_date IS NOT NULL
 """
 
+# Reference SQL (DuckDB) of the station revisions, over the temperature archive.
+_SEGMENTS = ("morning_mean", "afternoon_mean", "evening_mean", "daily_max")
+STATION_FORECAST_REVISIONS_SQL = f"""
+WITH per_run AS (
+  SELECT site_id, model, forecast_date, init_date, min(lead_time_days) AS lead_time_days,
+         {", ".join(f"avg({s}_mean) AS {s}_m" for s in _SEGMENTS)},
+         {", ".join(f"avg({s}_var) AS {s}_v" for s in _SEGMENTS)}
+  FROM (SELECT DISTINCT * FROM temperature_archive)
+  GROUP BY site_id, model, forecast_date, init_date
+), lagged AS (
+  SELECT *, lag(init_date) OVER w AS previous_init_date,
+         {", ".join(f"lag({s}_m) OVER w AS {s}_pm" for s in _SEGMENTS)},
+         {", ".join(f"lag({s}_v) OVER w AS {s}_pv" for s in _SEGMENTS)}
+  FROM per_run
+  WINDOW w AS (PARTITION BY site_id, model, forecast_date ORDER BY init_date)
+)
+SELECT site_id, model, forecast_date, init_date, lead_time_days, previous_init_date,
+       {", ".join(f"{s}_m - {s}_pm AS {s}_revision" for s in _SEGMENTS)},
+       {", ".join(f"{s}_v - {s}_pv AS {s}_var_change" for s in _SEGMENTS)}
+FROM lagged WHERE previous_init_date IS NOT NULL
+"""
+
 INDEX_SPREAD_BY_LEAD_SQL = """
 SELECT model, lead_time_days, count(DISTINCT (series_code, init_date)) AS runs,
        avg(ensemble_variance) AS mean_variance, avg(interval_high - interval_low) AS mean_range

@@ -142,6 +142,16 @@ def temperature_outlook_as_of(payloads: DataFrame, instant: datetime | str) -> D
     return temperature_outlook(received_by(typed_payloads(payloads), instant))
 
 
+def wind_speed_outlook_as_of(payloads: DataFrame, instant: datetime | str) -> DataFrame:
+    """The wind-speed outlook as computed at `instant`, from payloads received by then."""
+    return wind_speed_outlook(received_by(typed_payloads(payloads), instant))
+
+
+def wind_direction_outlook_as_of(payloads: DataFrame, instant: datetime | str) -> DataFrame:
+    """The wind-direction outlook as computed at `instant`, from payloads received by then."""
+    return wind_direction_outlook(received_by(typed_payloads(payloads), instant))
+
+
 # Most member columns a matrix gets without an explicit member list. Ensembles carry a
 # few dozen members; one column per member keeps rows well inside codegen limits.
 MATRIX_MEMBERS_MAX = 200
