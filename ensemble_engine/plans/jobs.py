@@ -198,6 +198,33 @@ def compact_archive(
     return read_archive(spark, archive_path, schema, fmt)
 
 
+COMPACTION_SCHEMA = T.StructType(
+    [
+        T.StructField("archive", T.StringType()),
+        T.StructField("rows_before", T.LongType()),
+        T.StructField("rows_after", T.LongType()),
+    ]
+)
+
+
+def compact_station_archives(
+    spark: SparkSession, archive_paths: dict[str, str], fmt: str = PARQUET
+) -> DataFrame:
+    """Replace each station archive by its distinct rows; one summary row per archive.
+
+    `archive_paths` maps 'temperature', 'wind_speed' and 'wind_direction' to archive
+    paths. Each archive is compacted on its own, as `compact_archive` does, and reported
+    with its row counts before and after.
+    """
+    counts = []
+    for name, path in archive_paths.items():
+        schema = STATION_ARCHIVES[name]
+        before = read_archive(spark, path, schema, fmt).count()
+        after = compact_archive(spark, path, schema, fmt).count()
+        counts.append((name, before, after))
+    return spark.createDataFrame(counts, COMPACTION_SCHEMA)
+
+
 def publish_index_archive_csv(spark: SparkSession, archive: DataFrame, out_path: str) -> DataFrame:
     """Write the index archive as headered CSV ordered by run and lead; return it read back.
 

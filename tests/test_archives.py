@@ -118,3 +118,16 @@ def test_land_member_hours_once(spark, scratch):
     assert jobs.read_member_hours(spark, path).count() == 3 * 24 * 3
     rejected = spark.read.parquet(f"{scratch}/quarantine").collect()
     assert [(r.payload_id, r.reason) for r in rejected] == [(3, "no_time")]
+
+
+def test_station_compaction_reports_each_archive(spark, scratch):
+    paths = {name: f"{scratch}/{name}" for name in STATION_ARCHIVES}
+    df = payload_frame(spark, [payload(1, grid_hourly(D0))])
+    jobs.archive_station_runs(spark, df, paths)
+    # Append the temperature run's rows once more, as a repeated delivery would.
+    temperature = read_archive(spark, paths["temperature"], STATION_ARCHIVES["temperature"])
+    write_archive(temperature.checkpoint(eager=True), paths["temperature"],
+                  STATION_ARCHIVES["temperature"], mode="append")
+    out = {r.archive: (r.rows_before, r.rows_after) for r in jobs.compact_station_archives(spark, paths).collect()}
+    assert out == {"temperature": (14, 7), "wind_speed": (7, 7), "wind_direction": (7, 7)}
+    assert read_archive(spark, paths["temperature"], STATION_ARCHIVES["temperature"]).count() == 7
