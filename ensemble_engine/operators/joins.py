@@ -36,11 +36,20 @@ def rows_of_keys(
     """
     keys = keys.select(*on)
     if pushed is not None:
-        values = [
-            r[0] for r in keys.select(pushed).distinct().limit(PUSHED_VALUES_MAX + 1).collect()
-        ]
-        if len(values) <= PUSHED_VALUES_MAX:
-            rows = rows.where(F.col(pushed).isin(values))
+        rows = within_values(rows, keys, pushed)
     if keys.count() <= broadcast_max:
         keys = F.broadcast(keys)
     return rows.join(keys, list(on), "left_semi")
+
+
+def within_values(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """`rows` filtered to the distinct `column` values of `keys`, when they are few.
+
+    With at most `PUSHED_VALUES_MAX` values the filter is an `IN` list that prunes
+    partitions and row groups at the scan; with more, `rows` is returned unfiltered and the
+    caller's join does the selection.
+    """
+    values = [r[0] for r in keys.select(column).distinct().limit(PUSHED_VALUES_MAX + 1).collect()]
+    if len(values) > PUSHED_VALUES_MAX:
+        return rows
+    return rows.where(F.col(column).isin(values))

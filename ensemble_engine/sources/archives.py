@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.joins import within_values
+
 PARQUET, CSV = "parquet", "csv"
 
 # Within a run, archive rows are written in this order.
@@ -106,8 +108,13 @@ def append_once(
     check_layout(rows, schema)
     keys = list(run_keys)
     if path_exists(spark, path):
-        archived = read_archive(spark, path, schema, fmt).select(*keys).distinct()
-        rows = rows.join(archived, keys, "left_anti")
+        # The candidate rows are computed once; their run dates then restrict the archive
+        # read to the partitions those runs could already sit in.
+        rows = rows.checkpoint(eager=True)
+        archived = read_archive(spark, path, schema, fmt).select(*keys)
+        if "init_date" in keys:
+            archived = within_values(archived, rows, "init_date")
+        rows = rows.join(archived.distinct(), keys, "left_anti")
     # Cut lineage: the rows to append must not be recomputed against the grown archive.
     new = rows.repartition(*keys).checkpoint(eager=True)
     written = new.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("rows_written"))
