@@ -116,13 +116,18 @@ def append_once(
             archived = within_values(archived, rows, "init_date")
         rows = rows.join(archived.distinct(), keys, "left_anti")
     # Cut lineage: the rows to append must not be recomputed against the grown archive.
-    new = rows.repartition(*keys).checkpoint(eager=True)
+    new = rows.checkpoint(eager=True)
     written = new.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("rows_written"))
     if new.isEmpty():
         return written
     mode = "append" if path_exists(spark, path) else "errorifexists"
-    # Each run sits in one task; its rows are written in ascending lead order.
-    ordered = new.sortWithinPartitions(*keys, *[c for c in LEAD_ORDER if c in new.columns])
+    # Rebalanced by the folder partition column: adaptive execution merges small dates
+    # into one file each and splits a large date over several tasks. Within a file, runs
+    # are written in ascending lead order.
+    by = ["init_date"] if fmt == PARQUET and "init_date" in new.columns else keys
+    ordered = new.hint("rebalance", *by).sortWithinPartitions(
+        *keys, *[c for c in LEAD_ORDER if c in new.columns]
+    )
     write_archive(ordered.select(*[f.name for f in schema.fields]), path, schema, fmt, mode)
     return written
 
