@@ -34,7 +34,9 @@ def rows_of_keys(
     at most `PUSHED_VALUES_MAX` of them, also become a scan filter, so files or row groups
     of other dates are skipped.
     """
-    keys = keys.select(*on)
+    # The key set is computed once and reused by the size check, the pushed values and
+    # the join.
+    keys = keys.select(*on).checkpoint(eager=True)
     if pushed is not None:
         rows = within_values(rows, keys, pushed)
     if keys.count() <= broadcast_max:
