@@ -112,12 +112,10 @@ def index_delivery_audit(feed: DataFrame) -> DataFrame:
     """
     feed = typed_index_feed(feed)
     cell = [*FEED_RUN, "lead", "member", "valid_time"]
-    # One shuffle of the raw rows, by cell. A cell holds a few deliveries of one member's
-    # value, so no task gets a hot key, and both the distinct rows (grouped by all
-    # columns, a superset of the cell) and the per-cell check reuse this partitioning
-    # instead of shuffling the feed twice.
-    by_cell = feed.repartition(*cell)
-    distinct_rows = by_cell.groupBy(*cell, "loaded_at", "index_value").agg(
+    # Distinct rows first: the aggregate combines map-side, so even a row copied into a
+    # large share of the feed is collapsed in each task before any shuffle. Only the
+    # distinct rows are then regrouped by cell.
+    distinct_rows = feed.groupBy(*cell, "loaded_at", "index_value").agg(
         F.count(F.lit(1)).alias("_n")
     )
     # A cell carries two values when its non-null values differ (Spark orders NaN as
