@@ -70,3 +70,20 @@ def read_batches(spark: SparkSession, base: str, schema: T.StructType) -> DataFr
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths).select(*[f.name for f in schema.fields])
+
+
+def read_settled(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
+    """Run keys an incremental job has already settled (archived, or found archived)."""
+    fs, hpath = _fs(spark, base)
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(base).select(*[f.name for f in schema.fields])
+
+
+def mark_settled(keys: DataFrame, base: str) -> None:
+    """Record run keys as settled, so later calls do not check them against the archive.
+
+    Keys are recorded only after their runs were appended (or found in the archive); a
+    stop in between leaves them unsettled, and the next call checks them again.
+    """
+    keys.write.mode("append").parquet(base)

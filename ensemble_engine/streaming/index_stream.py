@@ -22,13 +22,21 @@ from ..plans.index import summarise_runs
 from ..schemas import INDEX_ARCHIVE_SCHEMA, INDEX_FEED_SCHEMA, INDEX_RUN
 from ..sources.archives import PARQUET, append_once, path_exists, read_archive
 from ..sources.index_feed import typed_index_feed
-from ..operators.joins import rows_of_keys
+from ..operators.joins import rows_of_keys, within_values
 from ..operators.runs import earliest_per_run
-from .batches import read_batches, write_batch_once
+from .batches import mark_settled, read_batches, read_settled, write_batch_once
 
 FEED_RUN = ["series_code", "model", "time"]
 
 
+# Runs the archiver has settled: appended, or found already archived.
+SETTLED_SCHEMA = T.StructType(
+    [
+        T.StructField("series_code", T.StringType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("time", T.DateType()),
+    ]
+)
 # Per batch and run: its earliest and latest `loaded_at` in that batch. This small index
 # (one row per run and batch) decides which runs are complete without rescanning the
 # landed rows.
@@ -63,36 +71,47 @@ def land_feed_batch(spark: SparkSession, batch: DataFrame, state_path: str, batc
         batch.unpersist()
 
 
-def _complete_first_deliveries(
-    spark: SparkSession, run_index: DataFrame, archive_path: str, drain: bool
-) -> DataFrame:
-    """First deliveries (run keys + loaded_at) that are complete and not archived yet."""
+def _complete_first_deliveries(run_index: DataFrame, settled: DataFrame, drain: bool) -> DataFrame:
+    """First deliveries (run keys + loaded_at) that are complete and not settled yet."""
     first = earliest_per_run(run_index, FEED_RUN, "loaded_at")
     if not drain:
         seen = run_index.agg(F.max("last_loaded_at")).first()[0]
         if seen is None:
             return first.limit(0)
         first = first.where(F.col("loaded_at") < F.lit(str(seen)).cast("timestamp_ntz"))
-    if path_exists(spark, archive_path):
-        archived = read_archive(spark, archive_path, INDEX_ARCHIVE_SCHEMA).select(
-            "series_code", "model", F.col("init_date").alias("time")
-        ).distinct()
-        first = first.join(archived, FEED_RUN, "left_anti")
-    return first
+    return first.join(settled, FEED_RUN, "left_anti")
 
 
 def archive_complete_runs(
     spark: SparkSession, state_path: str, archive_path: str, drain: bool = False
 ) -> DataFrame | None:
-    """Append every complete, unarchived run of the landed rows; returns the appended runs."""
+    """Append every complete, unarchived run of the landed rows; returns the appended runs.
+
+    Runs already settled by an earlier call are skipped without reading the archive; the
+    remaining candidates are checked against the archive partitions of their run dates
+    only, so a call's cost follows the newly complete runs, not the archive's size.
+    """
     run_index = read_batches(spark, f"{state_path}/runs", RUN_INDEX_SCHEMA)
-    runs = _complete_first_deliveries(spark, run_index, archive_path, drain).checkpoint(eager=True)
-    if runs.isEmpty():
+    settled = read_settled(spark, f"{state_path}/settled", SETTLED_SCHEMA)
+    candidates = _complete_first_deliveries(run_index, settled, drain).checkpoint(eager=True)
+    if candidates.isEmpty():
         return None
-    landed = read_batches(spark, f"{state_path}/landed", INDEX_FEED_SCHEMA)
-    landed = rows_of_keys(landed, runs, [*FEED_RUN, "loaded_at"], pushed="time")
-    rows = summarise_runs(landed, runs)
-    return append_once(spark, rows, archive_path, INDEX_RUN, INDEX_ARCHIVE_SCHEMA, PARQUET)
+    runs = candidates
+    if path_exists(spark, archive_path):
+        archived = read_archive(spark, archive_path, INDEX_ARCHIVE_SCHEMA).select(
+            "series_code", "model", F.col("init_date").alias("time")
+        )
+        archived = within_values(archived, candidates, "time").distinct()
+        runs = candidates.join(archived, FEED_RUN, "left_anti")
+    runs = runs.checkpoint(eager=True)
+    written = None
+    if not runs.isEmpty():
+        landed = read_batches(spark, f"{state_path}/landed", INDEX_FEED_SCHEMA)
+        landed = rows_of_keys(landed, runs, [*FEED_RUN, "loaded_at"], pushed="time")
+        rows = summarise_runs(landed, runs)
+        written = append_once(spark, rows, archive_path, INDEX_RUN, INDEX_ARCHIVE_SCHEMA, PARQUET)
+    mark_settled(candidates.select(*FEED_RUN), f"{state_path}/settled")
+    return written
 
 
 def archive_index_stream(

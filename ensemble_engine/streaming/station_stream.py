@@ -14,13 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.joins import rows_of_keys
+from ..operators.joins import rows_of_keys, within_values
 from ..plans.jobs import PAYLOAD_QUARANTINE_SCHEMA
 from ..plans.station import product_rows, spreads_from_hours
 from ..schemas import MEMBER_HOURS_SCHEMA, PAYLOAD_SCHEMA, STATION_ARCHIVES, STATION_RUN, column_names
 from ..sources.archives import append_once, path_exists, read_archive
 from ..sources.payloads import spread_payloads, typed_payloads, unpack_member_hours, with_rejection
-from .batches import read_batches, write_batch_once
+from .batches import mark_settled, read_batches, read_settled, write_batch_once
+
+# Runs the archiver has settled: appended to every archive lacking them, or found there.
+SETTLED_SCHEMA = T.StructType(
+    [
+        T.StructField("site_id", T.LongType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("init_date", T.DateType()),
+    ]
+)
 
 PAYLOAD_INDEX_SCHEMA = T.StructType(
     [
@@ -97,30 +106,40 @@ def _decided_runs(spark: SparkSession, state_path: str, drain: bool) -> DataFram
 def archive_decided_runs(
     spark: SparkSession, state_path: str, archive_paths: dict[str, str], drain: bool = False
 ) -> None:
-    """Append the products of every decided run to each archive that lacks it."""
-    chosen = _decided_runs(spark, state_path, drain)
+    """Append the products of every decided run to each archive that lacks it.
+
+    Runs settled by an earlier call are skipped without reading the archives; the rest
+    are checked against the archive partitions of their run dates only.
+    """
+    settled = read_settled(spark, f"{state_path}/settled", SETTLED_SCHEMA)
+    candidates = (
+        _decided_runs(spark, state_path, drain)
+        .join(settled, list(STATION_RUN), "left_anti")
+        .checkpoint(eager=True)
+    )
+    if candidates.isEmpty():
+        return
     missing = None
     for name, path in archive_paths.items():
         if not path_exists(spark, path):
-            missing = chosen
+            missing = candidates
             break
-        part = chosen.join(
-            read_archive(spark, path, STATION_ARCHIVES[name]).select(*STATION_RUN).distinct(),
-            list(STATION_RUN), "left_anti",
-        )
+        stored = read_archive(spark, path, STATION_ARCHIVES[name]).select(*STATION_RUN)
+        stored = within_values(stored, candidates, "init_date").distinct()
+        part = candidates.join(stored, list(STATION_RUN), "left_anti")
         missing = part if missing is None else missing.unionByName(part)
-    if missing is None:
-        return
     pending = missing.distinct().checkpoint(eager=True)
-    if pending.isEmpty():
-        return
-    hours = rows_of_keys(
-        read_landed_member_hours(spark, state_path), pending, [*STATION_RUN, "payload_id"],
-        pushed="init_date",
-    )
-    spreads = spreads_from_hours(hours, pending).checkpoint(eager=True)
-    for name, path in archive_paths.items():
-        append_once(spark, product_rows(spreads, name), path, STATION_RUN, STATION_ARCHIVES[name])
+    if not pending.isEmpty():
+        hours = rows_of_keys(
+            read_landed_member_hours(spark, state_path), pending, [*STATION_RUN, "payload_id"],
+            pushed="init_date",
+        )
+        spreads = spreads_from_hours(hours, pending).checkpoint(eager=True)
+        for name, path in archive_paths.items():
+            append_once(
+                spark, product_rows(spreads, name), path, STATION_RUN, STATION_ARCHIVES[name]
+            )
+    mark_settled(candidates.select(*STATION_RUN), f"{state_path}/settled")
 
 
 def archive_station_stream(
