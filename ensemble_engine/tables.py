@@ -1,14 +1,12 @@
-"""Locating landed tables and scratch space.
+"""Locating landed tables.
 
-Landed tables live side by side in one folder, each as `<name>.parquet`. Jobs that need
-to write intermediate or working tables do so under the session's `spark.checkpoint.dir`,
+Landed tables live side by side in one folder, each as `<name>.parquet`. Jobs that cut
+lineage do so with `checkpoint()`, which writes under the session's `spark.checkpoint.dir`,
 the folder a cluster shares between its executors; no machine-local folder is used.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,19 +17,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the landed table `name` from `tables_dir`."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured for the session."""
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
-
-
-def new_work_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder name under the shared checkpoint folder."""
-    return f"{shared_work_dir(spark)}/ensemble_engine/{label}-{uuid.uuid4().hex}"
