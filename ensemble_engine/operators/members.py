@@ -22,12 +22,13 @@ def _parts():
     return [name for name, _, _ in DAYPARTS]
 
 
-def member_daily(hours: DataFrame) -> DataFrame:
+def member_daily(hours: DataFrame, extra=()) -> DataFrame:
     """One row per payload, member and day with every per-member daily statistic.
 
     Columns: `{part}_mean` temperature, `daily_max` over all hours (night included),
     `{part}_max` wind speed, `{part}_gust_max`, `{part}_dir` circular mean direction, and
-    `has_morning` (the day has a morning hour, whatever its values).
+    `has_morning` (the day has a morning hour, whatever its values). `extra` names
+    per-payload columns carried along as further keys.
     """
     hour = F.col("hour")
     aggs: list[Column] = []
@@ -46,9 +47,10 @@ def member_daily(hours: DataFrame) -> DataFrame:
         aggs.append(F.avg(F.when(inside, F.sin(rad))).alias(f"_{part}_sin"))
         aggs.append(F.avg(F.when(inside, F.cos(rad))).alias(f"_{part}_cos"))
     aggs.append(F.bool_or(in_daypart(hour, "morning")).alias("has_morning"))
-    daily = hours.groupBy(*MEMBER_DAY).agg(*aggs)
+    daily = hours.groupBy(*MEMBER_DAY, *extra).agg(*aggs)
     return daily.select(
         *MEMBER_DAY,
+        *extra,
         lead_days(F.col("forecast_date"), F.col("init_date")).alias("lead_time_days"),
         *[f"{p}_mean" for p in _parts()],
         "daily_max",

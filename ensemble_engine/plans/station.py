@@ -40,14 +40,11 @@ from ..tables import read_table
 _PARTS = [name for name, _, _ in DAYPARTS]
 
 
-def chosen_payloads(payloads: DataFrame) -> DataFrame:
-    """(site_id, model, init_date, payload_id) of the payload each run uses."""
+def _first_received(daily: DataFrame) -> DataFrame:
+    """(site_id, model, init_date, payload_id) of the payload each run uses: its valid
+    payload with the earliest `received_at`, then the least `payload_id`."""
     first = F.min(F.struct("received_at", "payload_id"))
-    return (
-        valid_payloads(payloads.select(*STATION_RUN, "payload_id", "received_at", "hourly"))
-        .groupBy(*STATION_RUN)
-        .agg(first["payload_id"].alias("payload_id"))
-    )
+    return daily.groupBy(*STATION_RUN).agg(first["payload_id"].alias("payload_id"))
 
 
 def _keep_chosen(df: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -68,11 +65,24 @@ def prepared_payloads(payloads: DataFrame) -> DataFrame:
     return spread_payloads(typed_payloads(payloads).select(*PAYLOAD_META, "hourly"))
 
 
+def daily_with_choice(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Member-day rows of every valid payload, and the payload each run uses.
+
+    The payloads (the widest table) are read and unpacked once. Their member-day rows,
+    a few per member and day, are checkpointed, and both the statistics and the choice
+    of each run's payload read them from there. A valid payload without hours keeps a
+    row with a null day, so that it can still be a run's choice (and then give nothing).
+    """
+    payloads = prepared_payloads(payloads)
+    hours = unpack_member_hours(payloads, extra=("received_at",), keep_empty=True)
+    daily = member_daily(hours, extra=("received_at",)).checkpoint(eager=True)
+    return daily, _first_received(daily)
+
+
 def run_member_daily(payloads: DataFrame) -> DataFrame:
     """Per run, member and day of the run's chosen payload: all member-day statistics."""
-    payloads = prepared_payloads(payloads)
-    daily = member_daily(unpack_member_hours(payloads))
-    return _keep_chosen(daily, chosen_payloads(payloads))
+    daily, chosen = daily_with_choice(payloads)
+    return _keep_chosen(daily.where(F.col("forecast_date").isNotNull()), chosen)
 
 
 def member_daily_temperature(payloads: DataFrame) -> DataFrame:
@@ -101,15 +111,26 @@ def run_spreads(payloads: DataFrame, lo: int = LEAD_MIN, hi: int = LEAD_MAX) ->
     Days without morning hours are dropped; a day without evening hours keeps null
     evening cells.
     """
-    payloads = prepared_payloads(payloads)
-    return spreads_from_hours(unpack_member_hours(payloads), chosen_payloads(payloads), lo, hi)
+    daily, chosen = daily_with_choice(payloads)
+    return spreads_from_daily(daily, chosen, lo, hi)
 
 
 def spreads_from_hours(
     hours: DataFrame, chosen: DataFrame, lo: int = LEAD_MIN, hi: int = LEAD_MAX
 ) -> DataFrame:
     """`run_spreads` from landed member-hour rows and the payload chosen for each run."""
-    daily = member_daily(hours).where(F.col("lead_time_days").between(lo, hi))
+    return spreads_from_daily(member_daily(hours), chosen, lo, hi)
+
+
+def spreads_from_daily(
+    daily: DataFrame, chosen: DataFrame, lo: int = LEAD_MIN, hi: int = LEAD_MAX
+) -> DataFrame:
+    """Spread across members of member-day rows, kept for each run's chosen payload.
+
+    The choice is applied after both aggregates, on one row per payload and day, so a
+    run with many deliveries is spread over many tasks until then.
+    """
+    daily = daily.where(F.col("lead_time_days").between(lo, hi))
     spreads = ensemble_spreads(daily).where(F.col("has_morning"))
     return _keep_chosen(spreads, chosen).drop("payload_id", "has_morning")
 

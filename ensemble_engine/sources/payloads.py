@@ -161,13 +161,15 @@ def spread_payloads(payloads: DataFrame, min_partitions: int | None = None) -> D
     return payloads.repartition(target, "payload_id")
 
 
-def unpack_member_hours(payloads: DataFrame, extra=()) -> DataFrame:
+def unpack_member_hours(payloads: DataFrame, extra=(), keep_empty: bool = False) -> DataFrame:
     """One typed row per valid payload, complete member and hour.
 
     The time axis is parsed once per payload. The payload's members are then turned into
     an array of per-member series (one map lookup per member and variable) and zipped
     with the parsed axis by position. A member without a gust series gets null gusts.
-    `extra` payload columns are carried along.
+    `extra` payload columns are carried along. With `keep_empty`, a valid payload whose
+    time axis is empty still gives one row per member, with a null time, so that it
+    stays visible to the choice of a run's payload.
     """
     hourly = F.col("hourly")
     members = F.transform(
@@ -187,10 +189,11 @@ def unpack_member_hours(payloads: DataFrame, extra=()) -> DataFrame:
         members.alias("_members"),
     )
     per_member = per_payload.select(*meta, "_times", F.explode("_members").alias("_m"))
+    zip_hours = F.inline_outer if keep_empty else F.inline
     hours = per_member.select(
         *meta,
         F.col("_m.member").alias("member"),
-        F.inline(
+        zip_hours(
             F.transform(
                 F.col("_times"),
                 lambda ts, i: F.struct(

@@ -12,6 +12,7 @@ import os
 import pytest
 
 from ensemble_engine.plans import index, station
+from ensemble_engine.sources.payloads import unpack_member_hours
 
 PYTHON_NODES = ("EvalPython", "ArrowEvalPython", "BatchEvalPython", "MapInPandas",
                 "FlatMapGroupsInPandas", "PythonUDF")
@@ -60,6 +61,7 @@ def test_index_outlook_reads_only_the_newest_run_dates(spark, tables):
 
 
 def test_station_products_read_no_site_position(spark, tables):
-    text = plan_text(station.temperature_outlook_from_tables(spark, tables))
+    payloads = spark.read.parquet(os.path.join(tables, "station_payloads.parquet"))
+    text = plan_text(unpack_member_hours(station.prepared_payloads(payloads)))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("latitude" not in s and "elevation" not in s for s in schemas)

@@ -120,7 +120,7 @@ def test_run_uses_earliest_valid_payload(spark):
     tie = payload(1, grid_hourly(date(2024, 1, 1)), received_at=datetime(2024, 1, 1, 8))
     broken = payload(0, {"temperature_2m": ["1"]}, received_at=datetime(2024, 1, 1, 7))
     df = payload_frame(spark, [late, first, tie, broken])
-    chosen = station.chosen_payloads(df).collect()
+    chosen = station.daily_with_choice(df)[1].collect()
     assert [r.payload_id for r in chosen] == [1]
     r = lead(station.temperature_outlook(df), 1)
     assert r.morning_mean_low == pytest.approx(15.25)
@@ -177,3 +177,14 @@ def test_raw_json_payloads_are_read_with_their_own_member_sets(spark, scratch):
     first = hours.where((F.col("site_id") == 1) & (F.col("member") == "") & (F.col("hour") == 7)).collect()
     assert [r.temperature for r in first] == [10 + 0 + 0 + 7 / 2, 10 + 1 + 0 + 7 / 2]
     assert payloads.select("payload_id").distinct().count() == 2
+
+
+def test_an_earliest_payload_without_hours_is_still_the_choice(spark):
+    # A valid payload with an empty time axis arrives first: its run gives no rows.
+    empty = payload(1, {k: [] for k in grid_hourly(date(2024, 1, 1), days=1)},
+                    received_at=datetime(2024, 1, 1, 6))
+    later = payload(2, grid_hourly(date(2024, 1, 1)), received_at=datetime(2024, 1, 1, 7))
+    df = payload_frame(spark, [later, empty])
+    assert [r.payload_id for r in station.daily_with_choice(df)[1].collect()] == [1]
+    assert station.temperature_outlook(df).count() == 0
+    assert station.member_daily_temperature(df).count() == 0
