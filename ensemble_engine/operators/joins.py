@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..tables import reused
+
 # Most keys broadcast to every task. Run keys are a few short columns (about 40 bytes a
 # row), so 500k keys stay near 20 MB on each executor.
 BROADCAST_KEYS_MAX = 500_000
@@ -36,7 +38,7 @@ def rows_of_keys(
     """
     # The key set is computed once and reused by the size check, the pushed values and
     # the join.
-    keys = keys.select(*on).checkpoint(eager=True)
+    keys = reused(keys.select(*on))
     if pushed is not None:
         rows = within_values(rows, keys, pushed)
     if keys.count() <= broadcast_max:

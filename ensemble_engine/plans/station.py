@@ -35,7 +35,7 @@ from ..sources.payloads import (
     valid_payloads,
     with_rejection,
 )
-from ..tables import read_table
+from ..tables import read_table, reused
 
 _PARTS = [name for name, _, _ in DAYPARTS]
 
@@ -75,7 +75,7 @@ def daily_with_choice(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     payloads = prepared_payloads(payloads)
     hours = unpack_member_hours(payloads, extra=("received_at",), keep_empty=True)
-    daily = member_daily(hours, extra=("received_at",)).checkpoint(eager=True)
+    daily = reused(member_daily(hours, extra=("received_at",)))
     return daily, _first_received(daily)
 
 

@@ -17,3 +17,14 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the landed table `name` from `tables_dir`."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def reused(df: DataFrame) -> DataFrame:
+    """`df` computed once for several uses: checkpointed when the session names a
+    checkpoint folder, else returned as is (each use then computes it again).
+
+    Only for reuse; jobs whose correctness needs fixed rows call `checkpoint` directly.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
