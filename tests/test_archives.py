@@ -131,3 +131,19 @@ def test_station_compaction_reports_each_archive(spark, scratch):
     out = {r.archive: (r.rows_before, r.rows_after) for r in jobs.compact_station_archives(spark, paths).collect()}
     assert out == {"temperature": (14, 7), "wind_speed": (7, 7), "wind_direction": (7, 7)}
     assert read_archive(spark, paths["temperature"], STATION_ARCHIVES["temperature"]).count() == 7
+
+
+def test_archive_scan_rejects_a_wrong_column_set(spark, scratch):
+    from ensemble_engine.plans import archive_reports
+
+    paths = {name: f"{scratch}/{name}" for name in STATION_ARCHIVES}
+    jobs.archive_station_runs(spark, payload_frame(spark, [payload(1, grid_hourly(D0))]), paths)
+    archives = {name: read_archive(spark, p, STATION_ARCHIVES[name]) for name, p in paths.items()}
+    counts = {r.archive: (r.rows, r.runs) for r in archive_reports.station_archive_scan(archives).collect()}
+    assert counts == {"temperature": (7, 1), "wind_speed": (7, 1), "wind_direction": (7, 1)}
+    archives["wind_speed"] = archives["wind_speed"].drop("evening_gust_mean")
+    with pytest.raises(LayoutError):
+        archive_reports.station_archive_scan(archives)
+    archives["wind_speed"] = read_archive(spark, paths["temperature"], STATION_ARCHIVES["temperature"])
+    with pytest.raises(LayoutError):
+        archive_reports.station_archive_scan(archives)
