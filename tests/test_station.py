@@ -188,3 +188,25 @@ def test_an_earliest_payload_without_hours_is_still_the_choice(spark):
     assert [r.payload_id for r in station.daily_with_choice(df)[1].collect()] == [1]
     assert station.temperature_outlook(df).count() == 0
     assert station.member_daily_temperature(df).count() == 0
+
+
+def test_json_lines_payloads_get_distinct_stable_ids(spark, scratch):
+    import json
+    import os
+
+    from ensemble_engine.sources.payloads import read_payload_json
+
+    # Made-up responses, two per file, one per line.
+    folder = f"{scratch}/jsonl/site_id=7/model=ens_test/init_date=2024-01-01"
+    os.makedirs(folder)
+    first = grid_hourly(date(2024, 1, 1), days=1)
+    second = grid_hourly(date(2024, 1, 1), days=1, members=2)
+    with open(f"{folder}/payloads.json", "w") as fh:
+        for hourly in (first, second):
+            fh.write(json.dumps({"latitude": 1.0, "longitude": 2.0, "hourly": hourly}) + "\n")
+    payloads = read_payload_json(spark, f"{scratch}/jsonl", multi_line=False)
+    ids = sorted(r.payload_id for r in payloads.collect())
+    assert len(set(ids)) == 2
+    assert ids == sorted(r.payload_id for r in read_payload_json(spark, f"{scratch}/jsonl", False).collect())
+    members = station.station_member_hours(payloads).groupBy("payload_id").count().collect()
+    assert sorted(r["count"] for r in members) == [2 * 24, 3 * 24]
