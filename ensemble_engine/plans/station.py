@@ -212,7 +212,9 @@ def station_delivery_audit(payloads: DataFrame) -> DataFrame:
         "payload_id",
         "received_at",
         F.col("reason").isNotNull().alias("_invalid"),
-        F.array_min(F.transform(times, parse_hourly_time)).alias("_first_hour"),
+        # Valid time texts are fixed-width `YYYY-MM-DDTHH:MM`, so the least text is the
+        # earliest hour; only that one is parsed.
+        parse_hourly_time(F.array_min(times)).alias("_first_hour"),
     )
     pick = F.min(
         F.when(~F.col("_invalid"), F.struct("received_at", "payload_id", "_first_hour"))
