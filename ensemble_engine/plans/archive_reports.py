@@ -417,6 +417,56 @@ JOIN (SELECT site_id, model, max(init_date) AS latest FROM temperature_archive
   ON t.site_id = l.site_id AND t.model = l.model AND t.init_date = l.latest
 """
 
+def _fold_sql(x: str) -> str:
+    return f"((({x}) % 360 + 360) % 360)"
+
+
+def _off_sql(stored: str, expected: str) -> str:
+    d = _fold_sql(f"{stored} - {expected}")
+    return (f"(CASE WHEN {expected} IS NULL THEN false "
+            f"ELSE ({stored} IS NULL OR least({d}, 360 - {d}) > {INTERVAL_TOLERANCE_DEGREES}) END)")
+
+
+def _station_audit_sql(name: str) -> str:
+    if name == "wind_direction":
+        legacy, mismatch = [], []
+        for seg in WIND_DIRECTION_SEGMENTS:
+            low, high, mean, var = (f"{seg}_{x}" for x in ("low", "high", "mean", "var"))
+            sd = (f"least(degrees(sqrt(-2 * ln(least(greatest(1 - {var}, {R_FLOOR}), {R_CEIL})))), "
+                  f"{SD_CAP_DEGREES})")
+            legacy.append(f"coalesce(NOT ({var} BETWEEN 0 AND 1), false)")
+            mismatch.append(
+                f"coalesce(({var} BETWEEN 0 AND 1) AND ({_off_sql(low, _fold_sql(f'{mean} - {sd}'))} "
+                f"OR {_off_sql(high, _fold_sql(f'{mean} + {sd}'))}), false)"
+            )
+        checks = [("legacy_direction", " OR ".join(legacy)), ("interval_mismatch", " OR ".join(mismatch))]
+    else:
+        segments = TEMPERATURE_SEGMENTS if name == "temperature" else WIND_SPEED_SEGMENTS
+        order = [f"coalesce({s}_low > {s}_mean OR {s}_mean > {s}_high, false)" for s in segments]
+        negative = [f"coalesce({s}_var < 0, false)" for s in segments]
+        checks = [("bad_order", " OR ".join(order)), ("negative_variance", " OR ".join(negative))]
+    checks = [("repeated_row", "_n > 1"),
+              ("lead_mismatch", "forecast_date - init_date <> lead_time_days")] + checks
+    row_parts = "\nUNION ALL\n".join(
+        f"SELECT site_id, model, init_date, lead_time_days, '{p}' AS problem FROM counted WHERE {c}"
+        for p, c in checks
+    )
+    return f"""
+SELECT '{name}' AS archive, * FROM (
+  WITH counted AS (SELECT *, count(*) AS _n FROM {name}_archive GROUP BY ALL)
+  {row_parts}
+  UNION ALL
+  SELECT site_id, model, init_date, CAST(NULL AS INTEGER), 'partial_run' FROM {name}_archive
+  GROUP BY site_id, model, init_date
+  HAVING count(DISTINCT CASE WHEN lead_time_days BETWEEN 1 AND 7 THEN lead_time_days END) < 7
+)"""
+
+
+# Reference SQL (DuckDB) of the station archive audit over the three archives.
+STATION_ARCHIVE_AUDIT_SQL = "SELECT DISTINCT * FROM (" + "\nUNION ALL\n".join(
+    _station_audit_sql(name) for name in STATION_ARCHIVES
+) + ")"
+
 STATION_SPREAD_BY_LEAD_SQL = """
 SELECT model, lead_time_days, count(DISTINCT (site_id, init_date)) AS runs,
        avg(morning_mean_var) AS morning_mean_var_avg, avg(afternoon_mean_var) AS afternoon_mean_var_avg,
