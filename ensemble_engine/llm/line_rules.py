@@ -128,7 +128,10 @@ def cleaned(docs: DataFrame, text_column: str = "text", length_column: str | Non
     if length_column:
         kind = docs.schema[length_column].dataType
         row = row.withField(length_column, F.length("clean_text").cast(kind))
-    return measured(docs, text_column).where("kept").select(row.alias("row")).select("row.*")
+    # The row number ties the filter to finished measures; the optimizer would otherwise repeat
+    # all of their expressions inside it.
+    done = measured(docs, text_column).withColumn("number", F.monotonically_increasing_id())
+    return done.where(F.col("kept") & (F.col("number") >= 0)).select(row.alias("row")).select("row.*")
 
 
 def line_rules_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
