@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 #: Text bytes that one step of a Python task holds at once. A single longer text is a step
 #: of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",

@@ -9,10 +9,10 @@ before two sets are compared.
    sets have enough shingles in common with any other; most documents end here.
 2. For the rest, shingles are counted exactly and ordered from rare to frequent. Each set's m
    depends on the candidates that its shortest prefix would bring, estimated from the counts.
-3. Sets are first compared with a hub for each shared prefix shingle: the set with the fewest
-   shingles of its own, which is the likely origin of a group of copies.
-4. Then only sets that are not connected yet are paired, so a group of many copies never turns
-   into all its pairs, and no link between groups is missed.
+3. Each set is first compared with one hub. A shared prefix shingle's hub is the set with the
+   fewest shingles of its own, which is the likely origin of a group of copies.
+4. Then all sets that share prefix shingles and are not connected yet are paired, so a group of
+   many copies never turns into all its pairs, and no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -30,14 +30,16 @@ from ensemble_engine.llm.shared_files import fixed
 from ensemble_engine.llm.shingles import mixed, shingle_sets
 from ensemble_engine.tables import read_table
 
-#: Ids up to this number are sent to every task to pick their texts (8 bytes each); more are
+#: Ids up to this number are sent to every task to pick their texts (16 bytes each); more are
 #: joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 #: In hash order, one more match is asked for every so many shingles of a set.
-SHINGLES_A_MATCH = 20
+SHINGLES_A_MATCH = 10
 #: Estimated candidates that are cheap enough for a single match; each doubling asks for one
 #: match more, up to the most.
 CHEAP_CANDIDATES, MOST_MATCHES = 32, 8
+#: Bits of a set's digest, by which most pairs are told apart without their shingles.
+DIGEST_BITS = 1024
 
 
 def _needed(n, percent: int):
@@ -83,12 +85,13 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 [block.column("doc_id"), _nodes(sets), pa.array([len(s) for s in sets], pa.int64()),
                  _lists(sets)], ["doc_id", "node", "n", "shingles"])
 
-    ids = wanted.select("doc_id").distinct()
-    ids = F.broadcast(ids) if wanted.count() <= BROADCAST_IDS else ids
-    sets = docs.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
+    total = wanted.count()
+    wanted = F.broadcast(wanted) if total <= BROADCAST_IDS else wanted
+    sets = docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
         read, "doc_id bigint, node bigint, n bigint, shingles array<bigint>")
-    # An id may come with several texts.
-    return sets.join(wanted, ["doc_id", "node"], "left_semi").dropDuplicates(["node"]).drop("doc_id")
+    # An id may come with several texts, or several times with the same one.
+    sets = fixed(sets.join(wanted, ["doc_id", "node"], "left_semi").drop("doc_id"), "sets")
+    return sets if sets.count() == total else sets.dropDuplicates(["node"])
 
 
 def _candidates_worth_comparing(sketches: DataFrame, percent: int) -> DataFrame:
@@ -110,25 +113,55 @@ def _ranked(sets: DataFrame, percent: int) -> DataFrame:
     (the others, rare first), `matches` (to ask for) and `prefix` (of `shared`)."""
     tokens = sets.select("node", F.explode("shingles").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    shared = tokens.join(counts, "token").groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("df", "token"))).alias("shared"))
+    # One number holds how frequent a shingle is, in eighths of a doubling, and most of its hash.
+    step = F.least(F.lit(127), F.floor(F.log2("df") * 8)).cast("long")
+    token = F.shiftleft(step, 56).bitwiseOR(F.shiftrightunsigned("token", 8))
+    shared = tokens.join(counts, "token").select("node", token.alias("token")).groupBy("node").agg(
+        F.sort_array(F.collect_list("token")).alias("shared"))
     needed = F.floor((F.col("n") * percent + 99) / 100)
     own = F.col("n") - F.size("shared")
     ranked = (sets.select("node", "n").join(shared, "node").withColumn("own", own)
               .where(F.size("shared") >= needed).withColumn("short", F.col("n") - needed + 1 - own))
-    cost = F.aggregate(F.slice("shared", 1, F.col("short").cast("int")), F.lit(0).cast("bigint"),
-                       lambda total, s: total + s.df)
+    cost = F.aggregate(F.slice("shared", 1, F.col("short").cast("int")), F.lit(0.0),
+                       lambda total, t: total + F.pow(F.lit(2.0), F.shiftright(t, 56) / 8))
     matches = 1 + F.least(F.lit(MOST_MATCHES - 1), F.floor(F.log2(1 + cost / CHEAP_CANDIDATES)))
     ranked = ranked.withColumn("matches", matches.cast("int"))
-    tokens = F.transform("shared", lambda s: s.token)
-    return ranked.select("node", "n", "own", "matches", tokens.alias("shared"), F.slice(
-        tokens, 1, (F.col("short") + F.col("matches") - 1).cast("int")).alias("prefix"))
+    return ranked.select("node", "n", "own", "matches", "shared", F.slice(
+        "shared", 1, (F.col("short") + F.col("matches") - 1).cast("int")).alias("prefix"))
+
+
+def _with_digests(ranked: DataFrame) -> DataFrame:
+    """`node`, `n`, `own`, `matches`, `prefix` and `digest`: a bit set for each hash remainder
+    that occurs among the shared shingles."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shared = batch.column("shared")
+            ends = shared.offsets.to_numpy()
+            bits = np.zeros((batch.num_rows, DIGEST_BITS), np.uint8)
+            places = shared.values.to_numpy()[ends[0]:ends[-1]] % DIGEST_BITS
+            bits[np.repeat(np.arange(batch.num_rows), np.diff(ends)), places] = 1
+            words = np.packbits(bits, axis=1).view(np.int64)
+            at = np.arange(0, words.size + 1, words.shape[1], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("node", "n", "own", "matches", "prefix")),
+                 pa.ListArray.from_arrays(pa.array(at), pa.array(words.ravel()))],
+                ["node", "n", "own", "matches", "prefix", "digest"])
+
+    return ranked.select("node", "n", "own", "matches", "prefix", "shared").mapInArrow(
+        digest, "node bigint, n bigint, own bigint, matches int, prefix array<bigint>, digest array<bigint>")
+
 
+def _most_overlap(a: str, b: str) -> Column:
+    """An upper bound of the shingles that two sets have in common: each bit in which their
+    digests differ is a shingle that only one of them has."""
+    apart = sum((F.bit_count(F.get(f"{a}.digest", F.lit(i)).bitwiseXOR(F.get(f"{b}.digest", F.lit(i))))
+                 for i in range(DIGEST_BITS // 64)), F.col(f"{a}.own") + F.col(f"{b}.own"))
+    return F.floor((F.col(f"{a}.n") + F.col(f"{b}.n") - apart) / 2)
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two sets can be similar, from their sizes and their own shingles."""
-    overlap = F.least(F.col(f"{a}.n") - F.col(f"{a}.own"), F.col(f"{b}.n") - F.col(f"{b}.own"))
-    return overlap * (100 + percent) >= (F.col(f"{a}.n") + F.col(f"{b}.n")) * percent
+
+def _similar(overlap: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    return overlap * (100 + percent) >= (n_a + n_b) * percent
 
 
 def _linked(pairs: DataFrame, ranked: DataFrame, percent: int) -> DataFrame:
@@ -137,31 +170,35 @@ def _linked(pairs: DataFrame, ranked: DataFrame, percent: int) -> DataFrame:
                                       F.col("shared").alias(f"shared_{name}"))
     both = F.size(F.array_intersect("shared_a", "shared_b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(both * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b"))
+            .where(_similar(both, F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
+
+
+def _still_apart(postings: DataFrame) -> DataFrame:
+    """The postings of shingles whose sets have different roots."""
+    apart = (postings.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+             .where("least < most").select("token"))
+    return fixed(postings.join(apart, "token", "left_semi"), "prefixes")
 
 
 def _links(ranked: DataFrame, percent: int) -> DataFrame:
     """Links that connect exactly the sets that all similar pairs would connect."""
-    postings = fixed(ranked.select("node", "n", "own", "matches", F.explode("prefix").alias("token")),
+    postings = fixed(_with_digests(ranked).withColumn("token", F.explode("prefix")).drop("prefix"),
                      "prefixes")
+    may_link = (F.col("x.root") != F.col("y.root")) & _similar(
+        _most_overlap("x", "y"), F.col("x.n"), F.col("y.n"), percent)
+
+    postings = _still_apart(postings.withColumn("root", F.col("node")))
+    hubs = postings.groupBy("token").agg(F.min(F.struct("own", "node", "root", "n", "digest")).alias("hub"))
+    near = (postings.alias("x").join(hubs.select("token", "hub.*").alias("y"), "token").where(may_link)
+            .groupBy(F.col("x.node").alias("a"))
+            .agg(F.max(F.struct(_most_overlap("x", "y"), F.col("y.node").alias("b"))).alias("best")))
+    links = fixed(_linked(near.select("a", "best.b"), ranked, percent), "links")
+
+    postings = postings.drop("root").join(components(links), "node", "left")
+    postings = _still_apart(postings.withColumn("root", F.coalesce("root", "node")))
     enough = F.count("*") >= F.least(F.min("x.matches"), F.min("y.matches"))
-
-    hubs = postings.groupBy("token").agg(F.min(F.struct("own", "node", "n", "matches")).alias("h"))
-    hubs = hubs.select("token", "h.*")
-    near_hub = (postings.alias("x").join(hubs.alias("y"), "token")
-                .where((F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent))
-                .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-                .agg(enough.alias("enough")).where("enough"))
-    links = fixed(_linked(near_hub, ranked, percent), "links")
-
-    roots = components(links)
-    postings = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = (postings.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-             .where("least < most").select("token"))
-    postings = fixed(postings.join(apart, "token", "left_semi"), "prefixes")
     rest = (postings.alias("x").join(postings.alias("y"), (F.col("x.token") == F.col("y.token"))
-                                     & (F.col("x.node") < F.col("y.node"))
-                                     & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y", percent))
+                                     & (F.col("x.node") < F.col("y.node")) & may_link)
             .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
             .agg(enough.alias("enough")).where("enough"))
     return fixed(links.union(_linked(rest, ranked, percent)), "links")
@@ -180,7 +217,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     sketches = fixed(_sketches(docs, words, percent), "sketches")
     wanted = fixed(_candidates_worth_comparing(sketches, percent), "wanted")
-    sets = fixed(_whole_sets(docs, wanted, words), "sets")
+    sets = _whole_sets(docs, wanted, words)
     ranked = fixed(_ranked(sets, percent), "ranked")
     roots = components(_links(ranked, percent))
 
