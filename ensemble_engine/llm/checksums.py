@@ -45,9 +45,9 @@ def crc32c(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     lanes = -(-sizes // LANE)
     last = np.cumsum(lanes)
     padded = np.zeros(int(last[-1]) * LANE, np.uint8)  # zeros go before a piece's first byte
-    shift = last * LANE - ends
-    padded[np.arange(len(data)) + np.repeat(shift, sizes)] = data
     first = last * LANE - sizes
+    for to, start, end in zip(first.tolist(), (ends - sizes).tolist(), ends.tolist(), strict=True):
+        padded[to:to + end - start] = data[start:end]
     padded[(first[:, None] + np.arange(4)).ravel()] ^= 255
     columns = np.ascontiguousarray(padded.view("<u2").reshape(-1, LANE // 2).T)
     table, state = _pair_table(), np.zeros(len(padded) // LANE, np.uint32)

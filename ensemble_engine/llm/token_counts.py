@@ -30,7 +30,7 @@ MERGED_BYTES = 1 << 20
 _NO_RANK = np.iinfo(np.int64).max
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable letter that byte-level vocabularies write for each byte value."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in set(plain)]
@@ -44,7 +44,7 @@ class MergeTable:
         model = json.loads(vocabulary)
         self.special = [t["content"] for t in model["added_tokens"]]
         ids, merges = model["model"]["vocab"], model["model"]["merges"]
-        letters = _byte_letters()
+        letters = byte_letters()
         self.of_byte = np.array([ids[letters[b]] for b in range(256)], np.int64)
         self.base = np.int64(max(ids.values()) + 1)
         pairs = [m if isinstance(m, list) else m.split(" ") for m in merges]

@@ -11,8 +11,11 @@ in ascending id order, one range of ids each.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -23,43 +26,94 @@ from tokenizers import Tokenizer
 from ensemble_engine.llm.batches import text_blocks, texts_of
 from ensemble_engine.llm.checksums import crc32c, masked
 from ensemble_engine.llm.shared_files import new_file, open_file, work_folder
-from ensemble_engine.llm.token_counts import tokenizer_file
+from ensemble_engine.llm.token_counts import byte_letters, tokenizer_file
 from ensemble_engine.tables import read_table
 
 #: Bytes around the data of a record: length and its checksum, checksum of the data.
 HEAD, TAIL = 12, 4
 #: Written as the id of a document that has none.
 NO_ID = np.iinfo(np.int64).min
-#: Words whose token ids a task keeps; beyond it, the table starts anew.
-KEPT_WORDS = 400_000
+#: Words after which a task starts a new table of token ids; it keeps the last table as well.
+KEPT_WORDS = 200_000
 #: Bytes of record files that one read covers.
-READ_BYTES = 8 << 20
+READ_BYTES = 2 << 20
+#: The letter that the vocabulary writes for each byte value.
+_LETTERS = byte_letters()
 INDEX = ("doc_id bigint, file string, file_number int, offset bigint, length bigint, "
          "n_tokens bigint, start_in_file bigint")
 
 
+def _letters_only(vocabulary: str) -> Tokenizer:
+    """The vocabulary without its normalisation and splitting, for words that need neither."""
+    model = json.loads(vocabulary)
+    return Tokenizer.from_str(json.dumps(model | {
+        "normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}))
+
+
 class WordEncoder:
     """Token ids of texts under a vocabulary that drops white space and merges within words
-    only, so that each word is encoded once and then looked up."""
+    only, so that each word is encoded once and then looked up.
+
+    New words are encoded many at a time, with a mark between them that no word contains. A
+    full stop or comma after a word is a token of its own, so the word is encoded without it.
+    """
+
+    MARK, LETTERS_MARK = "\x01", "!"
 
     def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.whole, self.letters = Tokenizer.from_str(vocabulary), _letters_only(vocabulary)
+        self.width = "<u2" if self.whole.get_vocab_size() <= 1 << 16 else "<u4"
+        self.stops = {c: self._ids(self.whole, c).tobytes() for c in ".,"}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _ids(self, tokenizer: Tokenizer, text: str) -> np.ndarray:
+        found = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found[0].ids, self.width)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         rows = [t.replace("\n", " ").split(" ") for t in texts]
+        if len(self.known) > KEPT_WORDS:
+            self.known, self.older = {}, self.known
         new = set().union(*rows) - self.known.keys()
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known, new = {}, set().union(*rows)
-        words = list(new)
-        for i in range(0, len(words), 20_000):
-            part = words[i:i + 20_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(
-                    part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, self.width).tobytes()
+        kept = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in kept)
+        self._learn(new - kept)
         return [b"".join(map(self.known.__getitem__, row)) for row in rows]
 
+    def _learn(self, new: set[str]) -> None:
+        stopped = {w: w[:-1] for w in new if w[-1:] in self.stops and w[-2:-1].isalnum()}
+        new = (new - stopped.keys()) | (set(stopped.values()) - self.known.keys())
+        plain, others = {}, []
+        for word in new:
+            # These two letters change with their neighbours, or in length, when lowered.
+            if word.isalpha() and is_normalized("NFC", word) and "Σ" not in word and "İ" not in word:
+                low = word.lower()
+                plain[word] = low if low.isascii() else low.encode().decode("latin-1").translate(_LETTERS)
+            elif self.MARK in word:
+                self.known[word] = self._ids(self.whole, word).tobytes()
+            else:
+                others.append(word)
+        self._encode(self.letters, self.LETTERS_MARK, list(plain), list(plain.values()))
+        self._encode(self.whole, self.MARK, others, others)
+        self.known.update((w, self.known[bare] + self.stops[w[-1]]) for w, bare in stopped.items())
+
+    def _encode(self, tokenizer: Tokenizer, mark: str, words: list[str], written: list[str]) -> None:
+        (mark_id,) = self._ids(tokenizer, mark)
+        for i in range(0, len(words), 5_000):
+            ids = self._ids(tokenizer, f" {mark} ".join([*written[i:i + 5_000], ""]))
+            size, raw = ids.itemsize, ids.tobytes()
+            ends = (np.flatnonzero(ids == mark_id) * size).tolist()
+            starts = [0, *(e + size for e in ends[:-1])]
+            self.known.update(zip(words[i:i + 5_000], (
+                raw[a:b] for a, b in zip(starts, ends, strict=True)), strict=True))
+
+
+@lru_cache(1)
+def _encoder(vocabulary: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that words stay known."""
+    return WordEncoder(vocabulary)
+
 
 def framed(data: list[bytes]) -> tuple[list[bytes], np.ndarray]:
     """Each piece of data as a record, and the records' sizes."""
@@ -90,7 +144,7 @@ def write_token_records(docs: DataFrame, vocabulary_file: str, end_id: int, fold
         offset = start = 0
         for block in text_blocks(batches):
             if encode is None:
-                encode = WordEncoder(shared.value)
+                encode = _encoder(shared.value)
                 end = np.array([end_id], encode.width).tobytes()
                 address, out = new_file(folder, ".records")
             ids = block.column("doc_id").fill_null(NO_ID).to_numpy().astype("<i8").tobytes()
@@ -125,39 +179,55 @@ def record_index(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("start", F.col("tokens_before") + F.col("start_in_file")))
 
 
-def read_token_records(index: DataFrame, width: int = 2) -> DataFrame:
-    """The records that the rows of `index` name, in any selection: `doc_id`, `start`,
-    `n_tokens` and `ids` (little-endian, `width` bytes each). Neighbouring records are read
-    in one piece; a record whose checksums don't hold stops the read."""
+def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Rows of the index with their records' data. Neighbours are read in one piece."""
+    for batch in batches:
+        files = batch.column("file").to_pylist()
+        offsets = batch.column("offset").to_numpy()
+        ends = offsets + batch.column("length").to_numpy()
+        i = 0
+        while i < len(files):
+            j = i + 1
+            while (j < len(files) and files[j] == files[i] and offsets[j] == ends[j - 1]
+                   and ends[j] - offsets[i] <= READ_BYTES):
+                j += 1
+            with open_file(files[i]) as f:
+                f.seek(int(offsets[i]))
+                found = f.read(int(ends[j - 1] - offsets[i]))
+            yield batch.slice(i, j - i), unframed(found, ends[i:j] - offsets[i])
+            i = j
+
+
+def _read(index: DataFrame, width: int, name: str, kind: str, value) -> DataFrame:
+    """`doc_id`, `start`, `n_tokens` of the records and the column `name`, the `value` of their ids."""
+    arrow = {"binary": pa.binary(), "bigint": pa.int64()}[kind]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            files = batch.column("file").to_pylist()
-            offsets = batch.column("offset").to_numpy()
-            ends = offsets + batch.column("length").to_numpy()
-            i = 0
-            while i < len(files):
-                j = i + 1
-                while (j < len(files) and files[j] == files[i] and offsets[j] == ends[j - 1]
-                       and ends[j] - offsets[i] <= READ_BYTES):
-                    j += 1
-                with open_file(files[i]) as f:
-                    f.seek(int(offsets[i]))
-                    found = f.read(int(ends[j - 1] - offsets[i]))
-                part = batch.slice(i, j - i)
-                data = unframed(found, ends[i:j] - offsets[i])
-                stored = np.frombuffer(b"".join(d[:8] for d in data), "<i8")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(stored, mask=stored == NO_ID), part.column("start"),
-                     pa.array([(len(d) - 8) // width for d in data], pa.int64()),
-                     pa.array([d[8:] for d in data], pa.binary())],
-                    ["doc_id", "start", "n_tokens", "ids"])
-                i = j
-
-    block = F.floor(F.col("offset") / READ_BYTES)
+        for rows, data in _stored(batches):
+            ids = np.frombuffer(b"".join(d[:8] for d in data), "<i8")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, mask=ids == NO_ID), rows.column("start"),
+                 pa.array([(len(d) - 8) // width for d in data], pa.int64()),
+                 pa.array([value(d[8:]) for d in data], arrow)], ["doc_id", "start", "n_tokens", name])
+
+    piece = F.floor(F.col("offset") / READ_BYTES)
     placed = (index.select("file", "offset", "length", "start")
-              .repartition("file", block).sortWithinPartitions("file", "offset"))
-    return placed.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+              .repartition("file", piece).sortWithinPartitions("file", "offset"))
+    return placed.mapInArrow(read, f"doc_id bigint, start bigint, n_tokens bigint, {name} {kind}")
+
+
+def read_token_records(index: DataFrame, width: int = 2) -> DataFrame:
+    """The records that the rows of `index` name, in any selection: `doc_id`, `start`,
+    `n_tokens` and `ids` (little-endian, `width` bytes each). A record whose checksums don't
+    hold stops the read."""
+    return _read(index, width, "ids", "binary", lambda ids: ids)
+
+
+def token_record_checksums(index: DataFrame, width: int = 2) -> DataFrame:
+    """Like `read_token_records`, with `ids_crc32`, the CRC-32 of the ids as 32-bit integers,
+    in place of the ids."""
+    return _read(index, width, "ids_crc32", "bigint",
+                 lambda ids: zlib.crc32(np.frombuffer(ids, f"<u{width}").astype("<u4").tobytes()))
 
 
 def unframed(records: bytes, ends: np.ndarray) -> list[bytes]:
@@ -179,23 +249,10 @@ def unframed(records: bytes, ends: np.ndarray) -> list[bytes]:
     return data
 
 
-def ids_crc32(ids: DataFrame, width: int = 2) -> DataFrame:
-    """Replace `ids` by `ids_crc32`, the CRC-32 of the ids as 32-bit integers."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(np.frombuffer(x, f"<u{width}").astype("<u4").tobytes())
-                    for x in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())],
-                                             ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return ids.mapInArrow(digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
-
-
 def token_records_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document's token ids to record files in a new shared folder, read them all
     back through the index, and describe what was read."""
     folder = work_folder(spark, "token-records")
     write_token_records(read_table(spark, tables_dir, "documents"),
                         tokenizer_file("word_bpe_49k.json"), 2, folder)
-    return ids_crc32(read_token_records(record_index(spark, folder)))
+    return token_record_checksums(record_index(spark, folder))
