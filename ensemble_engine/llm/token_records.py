@@ -34,7 +34,7 @@ HEAD, TAIL = 12, 4
 #: Written as the id of a document that has none.
 NO_ID = np.iinfo(np.int64).min
 #: Words after which a task starts a new table of token ids; it keeps the last table as well.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 500_000
 #: Bytes of record files that one read covers.
 READ_BYTES = 2 << 20
 #: The letter that the vocabulary writes for each byte value.
