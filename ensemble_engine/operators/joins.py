@@ -18,9 +18,6 @@ from ..tables import reused
 # Most keys broadcast to every task. Run keys are a few short columns (about 40 bytes a
 # row), so 500k keys stay near 20 MB on each executor.
 BROADCAST_KEYS_MAX = 500_000
-# Most distinct values turned into an `IN` filter that the Parquet scan evaluates against
-# row-group statistics. Run dates are at most one per calendar day.
-PUSHED_VALUES_MAX = 1_000
 
 
 def rows_of_keys(
@@ -32,9 +29,8 @@ def rows_of_keys(
 ) -> DataFrame:
     """Rows of `rows` whose `on` columns match a row of `keys`.
 
-    `pushed` names one `on` column (a run date) whose distinct key values, when there are
-    at most `PUSHED_VALUES_MAX` of them, also become a scan filter, so files or row groups
-    of other dates are skipped.
+    `pushed` names one `on` column (a run date) whose range of key values also becomes a scan
+    filter, so files or row groups of other dates are skipped.
     """
     # The key set is computed once and reused by the size check, the pushed values and
     # the join.
@@ -47,13 +43,8 @@ def rows_of_keys(
 
 
 def within_values(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """`rows` filtered to the distinct `column` values of `keys`, when they are few.
-
-    With at most `PUSHED_VALUES_MAX` values the filter is an `IN` list that prunes
-    partitions and row groups at the scan; with more, `rows` is returned unfiltered and the
-    caller's join does the selection.
-    """
-    values = [r[0] for r in keys.select(column).distinct().limit(PUSHED_VALUES_MAX + 1).collect()]
-    if len(values) > PUSHED_VALUES_MAX:
-        return rows
-    return rows.where(F.col(column).isin(values))
+    """`rows` from the least to the greatest `column` value of `keys`: a range that prunes
+    partitions and row groups at the scan, however many values there are. Without any value
+    no row is left."""
+    least, greatest = keys.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(F.lit(least), F.lit(greatest)))

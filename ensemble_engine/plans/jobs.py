@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.joins import rows_of_keys
+from ..operators.joins import rows_of_keys, within_values
 from ..schemas import (
     INDEX_ARCHIVE_SCHEMA,
     INDEX_RUN,
@@ -23,16 +23,27 @@ from ..schemas import (
     STATION_RUN,
     column_names,
 )
-from ..sources.archives import PARQUET, path_exists, rename_path, append_once, export_csv, read_archive, write_archive
+from ..sources.archives import (
+    ASIDE,
+    FILES_PER_DATE,
+    PARQUET,
+    STAGED,
+    append_once,
+    archive_exists,
+    export_csv,
+    path_exists,
+    read_archive,
+    rename_path,
+    write_archive,
+)
 from ..sources.index_feed import index_feed_quarantine, typed_index_feed
 from ..sources.payloads import (
     payload_quarantine,
-    spread_payloads,
     typed_payloads,
     unpack_member_hours,
     valid_payloads,
 )
-from .index import FEED_RUN, index_history, index_outlook
+from .index import index_history, index_outlook
 from .station import product_rows, run_spreads
 
 PAYLOAD_QUARANTINE_SCHEMA = T.StructType(
@@ -58,16 +69,8 @@ def archive_index_runs(
     every run in the feed. Returns one row per appended run with `rows_written`.
     """
     feed = typed_index_feed(feed)
-    if every_run:
-        # Only the runs the archive lacks are read back and summarised.
-        runs = feed.select("series_code", "model", F.col("time").alias("init_date"))
-        missing = unarchived_runs(spark, runs, [(archive_path, INDEX_ARCHIVE_SCHEMA)], INDEX_RUN, fmt)
-        feed = rows_of_keys(
-            feed, missing.withColumnRenamed("init_date", "time"), FEED_RUN, pushed="time"
-        )
-        rows = index_history(feed)
-    else:
-        rows = index_outlook(feed)
+    # Rows are summarised where they are read, and archived runs are left out afterwards.
+    rows = index_history(feed) if every_run else index_outlook(feed)
     return append_once(spark, rows, archive_path, INDEX_RUN, INDEX_ARCHIVE_SCHEMA, fmt)
 
 
@@ -87,7 +90,7 @@ def unarchived_runs(
     runs = runs.select(*keys).where(F.col("init_date").isNotNull()).distinct()
     out = None
     for path, schema in archives:
-        if not path_exists(spark, path):
+        if not archive_exists(spark, path):
             return runs
         stored = read_archive(spark, path, schema, fmt).select(*keys).distinct()
         part = runs.join(stored, keys, "left_anti")
@@ -104,8 +107,19 @@ def set_aside_payloads(spark: SparkSession, payloads: DataFrame, quarantine_path
 
 
 def set_aside_index_rows(feed: DataFrame, quarantine_path: str) -> None:
-    """Write the index feed rows that fail a check, with their reason, to a new table."""
-    index_feed_quarantine(feed).write.parquet(quarantine_path)
+    """Add the index feed rows that fail a check, with their reason, to a quarantine table. Rows
+    that it holds already, as often as they occur, aren't added again."""
+    spark, rows = feed.sparkSession, index_feed_quarantine(feed)
+    if path_exists(spark, quarantine_path):
+        rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(quarantine_path)).checkpoint()
+    rows.write.mode("append").parquet(quarantine_path)
+
+
+def read_set_aside_payloads(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The payloads set aside so far; none when every payload was usable."""
+    if not path_exists(spark, quarantine_path):
+        return spark.createDataFrame([], PAYLOAD_QUARANTINE_SCHEMA)
+    return read_archive(spark, quarantine_path, PAYLOAD_QUARANTINE_SCHEMA)
 
 
 def archive_station_runs(
@@ -157,10 +171,8 @@ def land_member_hours(
         *STATION_RUN, "payload_id"
     )
     if path_exists(spark, table_path):
-        landed = rows_of_keys(
-            spark.read.parquet(table_path).select(*STATION_RUN, "payload_id"),
-            todo, ["init_date"], pushed="init_date",
-        ).select("payload_id").distinct()
+        landed = within_values(spark.read.schema(MEMBER_HOURS_SCHEMA).parquet(table_path), todo, "init_date")
+        landed = landed.select("payload_id").distinct()
         todo = todo.join(landed, "payload_id", "left_anti")
     # The payloads to land are fixed before the table grows, so a recomputed task after a
     # lost executor lands the same payloads.
@@ -168,12 +180,18 @@ def land_member_hours(
     n = todo.count()
     if n:
         chosen = rows_of_keys(payloads, todo, [*STATION_RUN, "payload_id"], pushed="init_date")
-        rows = unpack_member_hours(spread_payloads(chosen)).select(*column_names(MEMBER_HOURS_SCHEMA))
+        # A payload is written whole into one file of its date.
+        part = F.pmod(F.xxhash64("payload_id"), F.lit(FILES_PER_DATE))
+        chosen = chosen.repartition("init_date", part)
+        rows = unpack_member_hours(chosen).select(*column_names(MEMBER_HOURS_SCHEMA))
         rows.write.mode("append").partitionBy("init_date").parquet(table_path)
     return n
 
 
 def read_member_hours(spark: SparkSession, table_path: str) -> DataFrame:
+    """The landed member-hour rows; none when no payload was usable."""
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], MEMBER_HOURS_SCHEMA)
     return spark.read.schema(MEMBER_HOURS_SCHEMA).parquet(table_path).select(
         *column_names(MEMBER_HOURS_SCHEMA)
     )
@@ -187,13 +205,14 @@ def compact_archive(
     Rows equal in every column (nulls equal) appear once; everything else is kept, partial
     runs included. The compacted rows are written in full beside the archive first; then
     the old folder is renamed aside (kept, as `<path>.before-compaction-<id>`) and the new
-    one renamed into place, so readers see either the old or the new archive.
+    one renamed into place. A compaction that stops between the two renames is finished by
+    whatever reads or appends to the archive next.
     """
     token = uuid.uuid4().hex
-    staged = f"{archive_path.rstrip('/')}.compacting-{token}"
+    staged = f"{archive_path.rstrip('/')}{STAGED}{token}"
     rows = read_archive(spark, archive_path, schema, fmt).distinct()
     write_archive(rows, staged, schema, fmt)
-    rename_path(spark, archive_path, f"{archive_path.rstrip('/')}.before-compaction-{token}")
+    rename_path(spark, archive_path, f"{archive_path.rstrip('/')}{ASIDE}{token}")
     rename_path(spark, staged, archive_path)
     return read_archive(spark, archive_path, schema, fmt)
 

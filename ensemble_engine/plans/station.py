@@ -40,11 +40,11 @@ from ..tables import read_table, reused
 _PARTS = [name for name, _, _ in DAYPARTS]
 
 
-def _first_received(daily: DataFrame) -> DataFrame:
+def _first_received(payloads: DataFrame) -> DataFrame:
     """(site_id, model, init_date, payload_id) of the payload each run uses: its valid
     payload with the earliest `received_at`, then the least `payload_id`."""
     first = F.min(F.struct("received_at", "payload_id"))
-    return daily.groupBy(*STATION_RUN).agg(first["payload_id"].alias("payload_id"))
+    return payloads.groupBy(*STATION_RUN).agg(first["payload_id"].alias("payload_id"))
 
 
 def _keep_chosen(df: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -57,32 +57,25 @@ def station_member_hours(payloads: DataFrame) -> DataFrame:
 
 
 def prepared_payloads(payloads: DataFrame) -> DataFrame:
-    """Typed payload columns the products read, spread over the cluster for unpacking.
-
-    Both the unpacking and the choice of each run's payload read this one relation, so
-    a spreading shuffle, when one is needed, is made once and reused by both.
-    """
-    return spread_payloads(typed_payloads(payloads).select(*PAYLOAD_META, "hourly"))
+    """Typed payload columns the products read."""
+    return typed_payloads(payloads).select(*PAYLOAD_META, "hourly")
 
 
 def daily_with_choice(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Member-day rows of every valid payload, and the payload each run uses.
 
-    The payloads (the widest table) are read and unpacked once. Their member-day rows,
-    a few per member and day, are checkpointed, and both the statistics and the choice
-    of each run's payload read them from there. A valid payload without hours keeps a
-    row with a null day, so that it can still be a run's choice (and then give nothing).
+    Both are plain relations, so a product computes only the statistics it selects. The
+    choice keeps only each payload's keys.
     """
     payloads = prepared_payloads(payloads)
-    hours = unpack_member_hours(payloads, extra=("received_at",), keep_empty=True)
-    daily = reused(member_daily(hours, extra=("received_at",)))
-    return daily, _first_received(daily)
+    chosen = _first_received(valid_payloads(payloads).select(*PAYLOAD_META))
+    return member_daily(unpack_member_hours(payloads)), chosen
 
 
 def run_member_daily(payloads: DataFrame) -> DataFrame:
     """Per run, member and day of the run's chosen payload: all member-day statistics."""
     daily, chosen = daily_with_choice(payloads)
-    return _keep_chosen(daily.where(F.col("forecast_date").isNotNull()), chosen)
+    return _keep_chosen(daily, chosen)
 
 
 def member_daily_temperature(payloads: DataFrame) -> DataFrame:
@@ -173,34 +166,23 @@ def wind_direction_outlook_as_of(payloads: DataFrame, instant: datetime | str) -
     return wind_direction_outlook(received_by(typed_payloads(payloads), instant))
 
 
-# Most member columns a matrix gets without an explicit member list. Ensembles carry a
-# few dozen members; one column per member keeps rows well inside codegen limits.
-MATRIX_MEMBERS_MAX = 200
-
-
 def member_matrix(daily: DataFrame, statistic: str, members: list[str] | None = None) -> DataFrame:
     """One row per run and day, one column per member, holding one member-day statistic.
 
     `daily` is `run_member_daily` output. Columns are named after the member suffix
-    (`control` for the empty suffix). Without an explicit member list the distinct member
-    labels are looked up first; there are a few dozen at most.
+    (`control` for the empty suffix); a name that differs from an earlier one in case only
+    gets its column number added. Without a member list the distinct labels are looked up.
     """
     if members is None:
-        found = daily.select("member").distinct().limit(MATRIX_MEMBERS_MAX + 1).collect()
-        if len(found) > MATRIX_MEMBERS_MAX:
-            raise ValueError(f"more than {MATRIX_MEMBERS_MAX} member labels; pass `members`")
-        members = sorted(r[0] for r in found)
-    matrix = (
-        daily.groupBy(*STATION_RUN, "forecast_date", "lead_time_days")
-        .pivot("member", members)
-        .agg(F.first(statistic))
-    )
-    return matrix.select(
-        *STATION_RUN,
-        "forecast_date",
-        "lead_time_days",
-        *[F.col(f"`{m}`").alias(m.lstrip("_") or "control") for m in members],
-    )
+        members = sorted(r[0] for r in daily.select("member").distinct().collect())
+    names: list[str] = []
+    for number, member in enumerate(members):
+        name = member.lstrip("_") or "control"
+        taken = {n.lower() for n in names}
+        names.append(f"{name}_{number}" if name.lower() in taken else name)
+    return daily.groupBy(*STATION_RUN, "forecast_date", "lead_time_days").agg(
+        *[F.max(F.when(F.col("member") == m, F.col(statistic))).alias(n)
+          for m, n in zip(members, names, strict=True)])
 
 
 def station_delivery_audit(payloads: DataFrame) -> DataFrame:
@@ -254,7 +236,7 @@ def usable_runs(payloads: DataFrame) -> DataFrame:
 
 def station_pending_runs(payloads: DataFrame, archives: dict[str, DataFrame]) -> DataFrame:
     """Usable runs missing from each station archive, one row per run and archive."""
-    usable = usable_runs(payloads)
+    usable = reused(usable_runs(payloads))
     parts = [
         usable.join(archives[name].select(*STATION_RUN).distinct(), list(STATION_RUN), "left_anti").withColumn(
             "archive", F.lit(name)
@@ -271,7 +253,9 @@ def station_pending_runs(payloads: DataFrame, archives: dict[str, DataFrame]) ->
 
 
 def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "station_payloads")
+    """The landed payloads, a table of few large files, dealt to all cores."""
+    payloads = read_table(spark, tables_dir, "station_payloads")
+    return spread_payloads(payloads, spark.sparkContext.defaultParallelism)
 
 
 def station_member_hours_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

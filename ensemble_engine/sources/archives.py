@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +22,16 @@ from ..operators.joins import within_values
 
 PARQUET, CSV = "parquet", "csv"
 
+# CSV options that keep blanks around texts and quotes inside them, written and read alike.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+# What a compaction adds to an archive's name, before its own id: the folder with the compacted
+# rows, and the one that holds the archive as it was.
+STAGED, ASIDE = ".compacting-", ".before-compaction-"
+
+# Most files that one append writes for a run date.
+FILES_PER_DATE = 4
+
 # Within a run, archive rows are written in this order.
 LEAD_ORDER = ("lead_time_days", "forecast_date")
 
@@ -57,6 +68,29 @@ def rename_path(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def settle_compaction(spark: SparkSession, path: str) -> None:
+    """Finish a compaction that stopped between its two renames.
+
+    The compacted rows are complete before the old archive is moved aside, so an archive that
+    is missing while both folders lie beside it gets the compacted one."""
+    if path_exists(spark, path):
+        return
+    base = path.rstrip("/")
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = jpath(base).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for found in fs.globStatus(jpath(f"{base}{ASIDE}*")) or []:
+        token = found.getPath().getName().rpartition(ASIDE)[2]
+        if path_exists(spark, f"{base}{STAGED}{token}"):
+            rename_path(spark, f"{base}{STAGED}{token}", path)
+            return
+
+
+def archive_exists(spark: SparkSession, path: str) -> bool:
+    """Whether an archive is stored at `path`, after finishing a stopped compaction."""
+    settle_compaction(spark, path)
+    return path_exists(spark, path)
+
+
 def read_archive(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = PARQUET
 ) -> DataFrame:
@@ -64,17 +98,25 @@ def read_archive(
 
     Parquet archives are checked by their stored column names and types. CSV archives are
     read with the layout as schema and their header validated against it, so a file with
-    other or reordered columns is rejected instead of being bound by position.
+    other or reordered columns is rejected instead of being bound by position. An archive
+    without files is empty.
     """
+    settle_compaction(spark, path)
     if fmt == CSV:
         return (
             spark.read.schema(schema)
             .option("header", True)
             .option("enforceSchema", False)
+            .options(**CSV_TEXT, multiLine=True)
             .option("mode", "FAILFAST")
             .csv(path)
         )
-    df = spark.read.parquet(path)
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)
     names = [f.name for f in schema.fields]
     if sorted(df.columns) != sorted(names):
         check_layout(df, schema, f"archive {path}")
@@ -86,7 +128,7 @@ def write_archive(df: DataFrame, path: str, schema: T.StructType, fmt: str = PAR
     """Write archive rows. Parquet is partitioned by run date; CSV keeps one header per file."""
     check_layout(df, schema)
     if fmt == CSV:
-        df.write.mode(mode).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+        df.write.mode(mode).options(**CSV_TEXT, header=True, dateFormat="yyyy-MM-dd").csv(path)
     else:
         df.write.mode(mode).partitionBy("init_date").parquet(path)
 
@@ -107,7 +149,7 @@ def append_once(
     """
     check_layout(rows, schema)
     keys = list(run_keys)
-    if path_exists(spark, path):
+    if archive_exists(spark, path):
         # The candidate rows are computed once; their run dates then restrict the archive
         # read to the partitions those runs could already sit in.
         rows = rows.checkpoint(eager=True)
@@ -121,11 +163,11 @@ def append_once(
     if new.isEmpty():
         return written
     mode = "append" if path_exists(spark, path) else "errorifexists"
-    # Rebalanced by the folder partition column: adaptive execution merges small dates
-    # into one file each and splits a large date over several tasks. Within a file, runs
-    # are written in ascending lead order.
-    by = ["init_date"] if fmt == PARQUET and "init_date" in new.columns else keys
-    ordered = new.hint("rebalance", *by).sortWithinPartitions(
+    # A run goes whole into one file, so a write that stops half-way leaves no part of a run
+    # behind that would pass for an archived one. Within a file, runs are in lead order.
+    part = F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_DATE))
+    by = ["init_date"] if "init_date" in new.columns else []
+    ordered = new.repartition(*by, part).sortWithinPartitions(
         *keys, *[c for c in LEAD_ORDER if c in new.columns]
     )
     write_archive(ordered.select(*[f.name for f in schema.fields]), path, schema, fmt, mode)
@@ -135,4 +177,4 @@ def append_once(
 def export_csv(df: DataFrame, path: str, schema: T.StructType, order: Sequence[str]) -> None:
     """Publish rows as headered CSV text files, globally ordered by `order`."""
     check_layout(df, schema)
-    df.orderBy(*order).write.option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    df.orderBy(*order).write.options(**CSV_TEXT, header=True, dateFormat="yyyy-MM-dd").csv(path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.stats import nan_to_null
 from ..schemas import INDEX_FEED_SCHEMA
 
-# Texts that mean "no value" in a landed CSV feed.
+# Texts that mean "no value" in the number and date columns of a landed CSV feed.
 CSV_NULL_MARKERS = ("", "NA", "NaN", "nan", "null", "NULL")
 
 
@@ -37,16 +37,12 @@ def read_index_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     """Read a landed index feed (Parquet, or headered CSV) and type it by column name."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        df = reader.option("header", True).option("inferSchema", False).load(path)
-        df = trim_column_names(df)
-        df = df.select(
-            *[
-                F.when(F.trim(F.col(c)).isin(*CSV_NULL_MARKERS), None)
-                .otherwise(F.trim(F.col(c)))
-                .alias(c)
-                for c in df.columns
-            ]
-        )
+        df = trim_column_names(reader.option("header", True).option("inferSchema", False).load(path))
+        texts = {f.name for f in INDEX_FEED_SCHEMA.fields if f.dataType.simpleString() == "string"}
+        df = df.withColumns({
+            c: F.when(~F.trim(F.col(c)).isin(*CSV_NULL_MARKERS), F.trim(F.col(c)))
+            for c in df.columns if c not in texts
+        })
     else:
         df = reader.load(path)
     return typed_index_feed(df)

@@ -50,7 +50,7 @@ def read_payload_json(spark: SparkSession, path: str, multi_line: bool = True) -
     `latitude`, `longitude`, `elevation` and the `hourly` object. The `hourly` object is
     read as a map of arrays of texts, so each payload keeps its own member set and the
     schema never grows with the members seen. Site, model and run date come from the
-    folder names; `received_at` is the file's modification time and `payload_id` a
+    folder names; `received_at` is the file's modification time in UTC and `payload_id` a
     64-bit hash of the file path and the `hourly` content, the same on every read, so a
     redelivered file is a new payload.
     """
@@ -72,7 +72,8 @@ def read_payload_json(spark: SparkSession, path: str, multi_line: bool = True) -
         "payload_id", F.xxhash64(F.col("_file"), F.to_json(F.col("hourly")))
     )
     return typed_payloads(
-        with_ids.withColumn("received_at", F.col("_modified").cast("timestamp_ntz"))
+        with_ids.withColumn("received_at", F.expr(
+            "timestampadd(MICROSECOND, unix_micros(_modified), TIMESTAMP_NTZ '1970-01-01 00:00:00')"))
     )
 
 
@@ -107,13 +108,13 @@ def complete_members(hourly: Column) -> Column:
 def rejection_reason(hourly: Column) -> Column:
     """First failing check of a payload, or null when it is usable.
 
-    Order: no_time, bad_time (a null or malformed time), length_mismatch (a series whose
+    Order: no_time (a missing or null time axis, as a broken document has), bad_time (a null or malformed time), length_mismatch (a series whose
     length differs from the time axis), no_members. Bad values inside series are fine.
     """
     times = F.element_at(hourly, F.lit(TIME_KEY))
     n = F.size(times)
     return (
-        F.when(~F.map_contains_key(hourly, F.lit(TIME_KEY)), F.lit("no_time"))
+        F.when(times.isNull(), F.lit("no_time"))
         .when(F.exists(times, lambda t: ~is_hourly_time(t)), F.lit("bad_time"))
         .when(
             F.exists(F.map_values(hourly), lambda a: F.coalesce(F.size(a), F.lit(-1)) != n),
@@ -143,33 +144,22 @@ def _value(text: Column) -> Column:
     return nan_to_null(text.try_cast("double"))
 
 
-def spread_payloads(payloads: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Payloads spread over at least `min_partitions` tasks before they are unpacked.
+def spread_payloads(payloads: DataFrame, tasks: int) -> DataFrame:
+    """Payloads dealt to `tasks` tasks before they are unpacked.
 
-    A payload unpacks into thousands of member-hour rows, so the unpacking, not the scan,
-    is the costly step. Landed files split by row group; a feed landed as few large
-    files yields fewer scan tasks than the cluster has cores, and everything up to the
-    first aggregate would run in those few tasks. Only then are the payloads
-    hash-distributed by `payload_id` (one shuffle of the packed rows); a scan that is
-    already wide enough is left as it is. `min_partitions` defaults to the session's
-    default parallelism.
+    A payload unpacks into thousands of member-hour rows. A feed landed as a few large files
+    gives few scan tasks, which would do all of that work; a feed of many files needs no
+    spreading, and the products never add it by themselves.
     """
-    spark = payloads.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if payloads.isStreaming or payloads.rdd.getNumPartitions() >= target:
-        return payloads
-    return payloads.repartition(target, "payload_id")
+    return payloads.repartition(tasks, "payload_id")
 
 
-def unpack_member_hours(payloads: DataFrame, extra=(), keep_empty: bool = False) -> DataFrame:
+def unpack_member_hours(payloads: DataFrame) -> DataFrame:
     """One typed row per valid payload, complete member and hour.
 
     The time axis is parsed once per payload. The payload's members are then turned into
     an array of per-member series (one map lookup per member and variable) and zipped
     with the parsed axis by position. A member without a gust series gets null gusts.
-    `extra` payload columns are carried along. With `keep_empty`, a valid payload whose
-    time axis is empty still gives one row per member, with a null time, so that it
-    stays visible to the choice of a run's payload.
     """
     hourly = F.col("hourly")
     members = F.transform(
@@ -182,18 +172,17 @@ def unpack_member_hours(payloads: DataFrame, extra=(), keep_empty: bool = False)
             _series(hourly, WIND_GUST_KEY, s).alias("wg"),
         ),
     )
-    meta = ["payload_id", "site_id", "model", "init_date", *extra]
+    meta = ["payload_id", "site_id", "model", "init_date"]
     per_payload = valid_payloads(payloads).select(
         *meta,
         F.transform(F.element_at(hourly, F.lit(TIME_KEY)), parse_hourly_time).alias("_times"),
         members.alias("_members"),
     )
     per_member = per_payload.select(*meta, "_times", F.explode("_members").alias("_m"))
-    zip_hours = F.inline_outer if keep_empty else F.inline
     hours = per_member.select(
         *meta,
         F.col("_m.member").alias("member"),
-        zip_hours(
+        F.inline(
             F.transform(
                 F.col("_times"),
                 lambda ts, i: F.struct(

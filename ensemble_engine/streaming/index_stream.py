@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from ..plans.index import summarise_runs
 from ..schemas import INDEX_ARCHIVE_SCHEMA, INDEX_FEED_SCHEMA, INDEX_RUN
-from ..sources.archives import PARQUET, append_once, path_exists, read_archive
+from ..sources.archives import PARQUET, append_once, archive_exists, read_archive
 from ..sources.index_feed import typed_index_feed
 from ..operators.joins import rows_of_keys, within_values
 from ..operators.runs import earliest_per_run
@@ -97,7 +97,7 @@ def archive_complete_runs(
     if candidates.isEmpty():
         return None
     runs = candidates
-    if path_exists(spark, archive_path):
+    if archive_exists(spark, archive_path):
         archived = read_archive(spark, archive_path, INDEX_ARCHIVE_SCHEMA).select(
             "series_code", "model", F.col("init_date").alias("time")
         )

@@ -18,8 +18,8 @@ from ..operators.joins import rows_of_keys, within_values
 from ..plans.jobs import PAYLOAD_QUARANTINE_SCHEMA
 from ..plans.station import product_rows, spreads_from_hours
 from ..schemas import MEMBER_HOURS_SCHEMA, PAYLOAD_SCHEMA, STATION_ARCHIVES, STATION_RUN, column_names
-from ..sources.archives import append_once, path_exists, read_archive
-from ..sources.payloads import spread_payloads, typed_payloads, unpack_member_hours, with_rejection
+from ..sources.archives import append_once, archive_exists, read_archive
+from ..sources.payloads import typed_payloads, unpack_member_hours, with_rejection
 from .batches import mark_settled, read_batches, read_settled, write_batch_once
 
 # Runs the archiver has settled: appended to every archive lacking them, or found there.
@@ -62,7 +62,7 @@ def land_payload_batch(spark: SparkSession, batch: DataFrame, state_path: str, b
         write_batch_once(spark, index, f"{state_path}/payloads", batch_id)
         # Sorted by run date within each file, so that Parquet statistics let a read of a
         # few runs skip the row groups of other dates.
-        valid = spread_payloads(checked.where(F.col("reason").isNull()).drop("reason"))
+        valid = checked.where(F.col("reason").isNull()).drop("reason")
         hours = (
             unpack_member_hours(valid)
             .select(*column_names(MEMBER_HOURS_SCHEMA))
@@ -121,7 +121,7 @@ def archive_decided_runs(
         return
     missing = None
     for name, path in archive_paths.items():
-        if not path_exists(spark, path):
+        if not archive_exists(spark, path):
             missing = candidates
             break
         stored = read_archive(spark, path, STATION_ARCHIVES[name]).select(*STATION_RUN)

@@ -29,4 +29,14 @@ def test_both_ways_select_the_same_rows(spark):
     assert sorted(tuple(r) for r in small.collect()) == want
     assert sorted(tuple(r) for r in large.collect()) == want
     assert "BroadcastHashJoin" in plan_text(small)
-    assert re.search(r"init_date#\d+ IN \(", plan_text(small))
+    assert re.search(r"init_date#\d+ >= 2024-01-05.*init_date#\d+ <= 2024-01-30", plan_text(small))
+
+
+def test_any_number_of_dates_gives_a_range_filter(spark):
+    d0 = date(2020, 1, 1)
+    history = spark.createDataFrame([(1, d0 + timedelta(days=d)) for d in range(-5, 1_505)], "site int, init_date date")
+    keys = spark.createDataFrame([(1, d0 + timedelta(days=d)) for d in range(1_500)], "site int, init_date date")
+    found = rows_of_keys(history, keys, ["site", "init_date"], pushed="init_date")
+    assert found.count() == 1_500
+    assert re.search(r"init_date#\d+ >= 2020-01-01", plan_text(found))
+    assert rows_of_keys(history, keys.limit(0), ["site", "init_date"], pushed="init_date").count() == 0

@@ -57,7 +57,14 @@ def test_index_history_pushes_the_lead_window_and_prunes_members(spark, tables):
 
 def test_index_outlook_reads_only_the_newest_run_dates(spark, tables):
     text = plan_text(index.index_outlook_from_tables(spark, tables))
-    assert "In(time," in text
+    assert "GreaterThanOrEqual(time," in text and "LessThanOrEqual(time," in text
+
+
+def test_a_station_outlook_computes_only_its_own_variable(spark, tables):
+    text = plan_text(station.temperature_outlook_from_tables(spark, tables))
+    aggregates = [line for line in text.splitlines() if line.startswith(("Functions", "Aggregate Attributes"))]
+    assert aggregates and all("wind" not in line for line in aggregates)
+    assert "ExistingRDD" not in text  # nothing was written and read back on the way
 
 
 def test_station_products_read_no_site_position(spark, tables):
