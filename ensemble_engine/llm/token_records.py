@@ -34,7 +34,7 @@ HEAD, TAIL = 12, 4
 #: Written as the id of a document that has none.
 NO_ID = np.iinfo(np.int64).min
 #: Words after which a task starts a new table of token ids; it keeps the last table as well.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 #: Bytes of record files that one read covers.
 READ_BYTES = 2 << 20
 #: The letter that the vocabulary writes for each byte value.
@@ -86,10 +86,12 @@ class WordEncoder:
         new = (new - stopped.keys()) | (set(stopped.values()) - self.known.keys())
         plain, others = {}, []
         for word in new:
+            if word.isascii() and word.isalpha():
+                plain[word] = word.lower()
+                continue
             # These two letters change with their neighbours, or in length, when lowered.
             if word.isalpha() and is_normalized("NFC", word) and "Σ" not in word and "İ" not in word:
-                low = word.lower()
-                plain[word] = low if low.isascii() else low.encode().decode("latin-1").translate(_LETTERS)
+                plain[word] = word.lower().encode().decode("latin-1").translate(_LETTERS)
             elif self.MARK in word:
                 self.known[word] = self._ids(self.whole, word).tobytes()
             else:
