@@ -12,6 +12,7 @@ in ascending id order, one range of ids each.
 from __future__ import annotations
 
 import json
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -114,6 +115,8 @@ class WordEncoder:
 @lru_cache(1)
 def _encoder(vocabulary: str) -> WordEncoder:
     """One encoder for all tasks of a worker process, so that words stay known."""
+    # Spark runs a task for each core; threads of the tokenizer's own would only get in its way.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(vocabulary)
 
 
