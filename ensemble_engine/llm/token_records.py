@@ -20,11 +20,12 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ensemble_engine.llm.batches import text_blocks, texts_of
+from ensemble_engine.llm.batches import text_blocks
 from ensemble_engine.llm.checksums import crc32c, masked
 from ensemble_engine.llm.shared_files import new_file, open_file, work_folder
 from ensemble_engine.llm.token_counts import byte_letters, tokenizer_file
@@ -35,7 +36,9 @@ HEAD, TAIL = 12, 4
 #: Written as the id of a document that has none.
 NO_ID = np.iinfo(np.int64).min
 #: Words after which a task starts a new table of token ids; it keeps the last table as well.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 400_000
+#: Bytes of text whose words are looked up together, each distinct one once.
+ENCODED_BYTES = 4 << 20
 #: Bytes of record files that one read covers.
 READ_BYTES = 2 << 20
 #: The letter that the vocabulary writes for each byte value.
@@ -72,15 +75,25 @@ class WordEncoder:
         found = tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found[0].ids, self.width)
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        rows = [t.replace("\n", " ").split(" ") for t in texts]
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """The token ids of each text, null as an empty one."""
+        rows = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = rows.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._look_up(distinct)
+        ids = pa.array([self.known[w] for w in distinct], pa.binary()).take(words.indices)
+        data, places = ids.buffers()[2].to_pybytes(), np.frombuffer(ids.buffers()[1], np.int32)
+        ends = places[rows.offsets.to_numpy() - rows.offsets[0].as_py()].tolist()
+        return [data[a:b] for a, b in zip(ends, ends[1:])]
+
+    def _look_up(self, words: list[str]) -> None:
+        """Have the ids of all `words` in the current table."""
         if len(self.known) > KEPT_WORDS:
             self.known, self.older = {}, self.known
-        new = set().union(*rows) - self.known.keys()
-        kept = new & self.older.keys()
-        self.known.update((w, self.older[w]) for w in kept)
-        self._learn(new - kept)
-        return [b"".join(map(self.known.__getitem__, row)) for row in rows]
+        new = {w for w in words if w not in self.known}
+        kept = {w: self.older[w] for w in new if w in self.older}
+        self.known.update(kept)
+        self._learn(new - kept.keys())
 
     def _learn(self, new: set[str]) -> None:
         stopped = {w: w[:-1] for w in new if w[-1:] in self.stops and w[-2:-1].isalnum()}
@@ -147,14 +160,14 @@ def write_token_records(docs: DataFrame, vocabulary_file: str, end_id: int, fold
 
         encode, number = None, TaskContext.get().partitionId()
         offset = start = 0
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes=ENCODED_BYTES):
             if encode is None:
                 encode = _encoder(shared.value)
                 end = np.array([end_id], encode.width).tobytes()
                 address, out = new_file(folder, ".records")
             ids = block.column("doc_id").fill_null(NO_ID).to_numpy().astype("<i8").tobytes()
             data = [ids[8 * i:8 * i + 8] + row + end
-                    for i, row in enumerate(encode(texts_of(block)))]
+                    for i, row in enumerate(encode(block.column("text")))]
             records, sizes = framed(data)
             out.write(b"".join(records))
             tokens = (sizes - HEAD - TAIL - 8) // len(end)
