@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.stats import nan_to_null
 from ..operators.joins import rows_of_keys, within_values
 from ..schemas import (
     INDEX_ARCHIVE_SCHEMA,
@@ -33,6 +34,7 @@ from ..sources.archives import (
     export_csv,
     path_exists,
     read_archive,
+    read_csv_archive,
     rename_path,
     write_archive,
 )
@@ -127,6 +129,7 @@ def archive_station_runs(
     payloads: DataFrame,
     archive_paths: dict[str, str],
     quarantine_path: str | None = None,
+    fmt: str = PARQUET,
 ) -> DataFrame:
     """Build the station products of every run and append each run once to each archive.
 
@@ -140,7 +143,7 @@ def archive_station_runs(
     # Only the payloads of runs that some archive lacks are unpacked; a run keeps all its
     # deliveries, so its chosen payload is the same as over the whole feed.
     archives = [(path, STATION_ARCHIVES[name]) for name, path in archive_paths.items()]
-    missing = unarchived_runs(spark, payloads, archives, STATION_RUN)
+    missing = unarchived_runs(spark, payloads, archives, STATION_RUN, fmt)
     payloads = rows_of_keys(payloads, missing, STATION_RUN, pushed="init_date")
     spreads = run_spreads(payloads).checkpoint(eager=True)
     out = None
@@ -148,12 +151,42 @@ def archive_station_runs(
         if name not in archive_paths:
             continue
         written = append_once(
-            spark, product_rows(spreads, name), archive_paths[name], STATION_RUN, schema
+            spark, product_rows(spreads, name), archive_paths[name], STATION_RUN, schema, fmt
         ).select(F.lit(name).alias("archive"), *STATION_RUN, "rows_written")
         out = written if out is None else out.unionByName(written)
     return out
 
 
+def import_plain_archives(
+    spark: SparkSession,
+    source_path: str,
+    streams: DataFrame,
+    archive_path: str,
+    schema: T.StructType,
+    run_keys,
+) -> DataFrame:
+    """Take over CSV archives that hold one stream each and have no columns for its keys.
+
+    Each archive lies in a folder `stream=<number>` under `source_path`; `streams` names the keys
+    of each `stream` number. All rows of a run that the keyed archive lacks are added, repeats and
+    partial runs included, so importing the same files again adds nothing. A file whose header
+    isn't the layout without its keys stops the import. Returns one row per added run.
+    """
+    keys = [c for c in streams.columns if c != "stream"]
+    plain = T.StructType([f for f in schema.fields if f.name not in keys])
+    stored = read_csv_archive(spark, source_path, T.StructType([*plain, T.StructField("stream", T.LongType())]))
+    rows = stored.join(streams, "stream").select(*column_names(schema))
+    return append_once(spark, rows, archive_path, run_keys, schema)
+
+
+def archive_statistics(archive: DataFrame, schema: T.StructType) -> DataFrame:
+    """An archive in long form: its keys, and one row per `statistic` with its `value`. NaN is null."""
+    values = [f.name for f in schema.fields if f.dataType == T.DoubleType()]
+    keys = [f.name for f in schema.fields if f.name not in values]
+    return archive.select(*keys, F.inline(F.array(*(
+        F.struct(F.lit(c).alias("statistic"), nan_to_null(F.col(c)).alias("value")) for c in values))))
+
+
 def land_member_hours(
     spark: SparkSession, payloads: DataFrame, table_path: str, quarantine_path: str | None = None
 ) -> int:

@@ -128,6 +128,13 @@ def spreads_from_daily(
     return _keep_chosen(spreads, chosen).drop("payload_id", "has_morning")
 
 
+def day_spreads(payloads: DataFrame, lo: int, hi: int) -> DataFrame:
+    """`run_spreads` with the days that have no morning hours too, told apart by `has_morning`."""
+    daily, chosen = daily_with_choice(payloads)
+    daily = daily.where(F.col("lead_time_days").between(lo, hi))
+    return _keep_chosen(ensemble_spreads(daily), chosen).drop("payload_id")
+
+
 def product_rows(spreads: DataFrame, product: str) -> DataFrame:
     """Archive rows of one product from `run_spreads` output."""
     return spreads.select(
@@ -252,67 +259,67 @@ def station_pending_runs(payloads: DataFrame, archives: dict[str, DataFrame]) ->
 # Path-level entry points: each reads the landed tables under `tables_dir`.
 
 
-def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payloads_of_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed payloads, a table of few large files, dealt to all cores."""
     payloads = read_table(spark, tables_dir, "station_payloads")
     return spread_payloads(payloads, spark.sparkContext.defaultParallelism)
 
 
 def station_member_hours_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return station_member_hours(_payloads(spark, tables_dir))
+    return station_member_hours(payloads_of_tables(spark, tables_dir))
 
 
 def payload_members_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return member_inventory(_payloads(spark, tables_dir))
+    return member_inventory(payloads_of_tables(spark, tables_dir))
 
 
 def station_payload_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payload_quarantine(typed_payloads(_payloads(spark, tables_dir)))
+    return payload_quarantine(typed_payloads(payloads_of_tables(spark, tables_dir)))
 
 
 def member_daily_temperature_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return member_daily_temperature(_payloads(spark, tables_dir))
+    return member_daily_temperature(payloads_of_tables(spark, tables_dir))
 
 
 def member_daily_wind_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return member_daily_wind(_payloads(spark, tables_dir))
+    return member_daily_wind(payloads_of_tables(spark, tables_dir))
 
 
 def member_daily_direction_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return member_daily_direction(_payloads(spark, tables_dir))
+    return member_daily_direction(payloads_of_tables(spark, tables_dir))
 
 
 def member_matrix_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members side by side for the daily maximum temperature."""
-    daily = run_member_daily(_payloads(spark, tables_dir))
+    daily = run_member_daily(payloads_of_tables(spark, tables_dir))
     return member_matrix(daily, "daily_max")
 
 
 def temperature_outlook_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return temperature_outlook(_payloads(spark, tables_dir))
+    return temperature_outlook(payloads_of_tables(spark, tables_dir))
 
 
 def wind_speed_outlook_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wind_speed_outlook(_payloads(spark, tables_dir))
+    return wind_speed_outlook(payloads_of_tables(spark, tables_dir))
 
 
 def wind_direction_outlook_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wind_direction_outlook(_payloads(spark, tables_dir))
+    return wind_direction_outlook(payloads_of_tables(spark, tables_dir))
 
 
 def station_delivery_audit_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return station_delivery_audit(_payloads(spark, tables_dir))
+    return station_delivery_audit(payloads_of_tables(spark, tables_dir))
 
 
 def station_run_gaps_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return station_run_gaps(_payloads(spark, tables_dir))
+    return station_run_gaps(payloads_of_tables(spark, tables_dir))
 
 
 def station_pending_runs_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives = {
         name: read_table(spark, tables_dir, f"{name}_archive") for name in STATION_ARCHIVES
     }
-    return station_pending_runs(_payloads(spark, tables_dir), archives)
+    return station_pending_runs(payloads_of_tables(spark, tables_dir), archives)
 
 
 # Reference SQL (DuckDB, over the landed tables as views) stating what the station
@@ -416,12 +423,12 @@ SELECT site_id, model, init_date, member, forecast_date, lead_time_days,
 """
 
 
-def _linear(seg: str) -> str:
+def linear_sql(seg: str) -> str:
     return (f"min({seg}) AS {seg}_low, max({seg}) AS {seg}_high, "
             f"avg({seg}) AS {seg}_mean, var_samp({seg}) AS {seg}_var")
 
 
-def _circular(seg: str) -> str:
+def circular_sql(seg: str) -> str:
     x = f"avg(cos(radians({seg})))"
     y = f"avg(sin(radians({seg})))"
     r = f"sqrt({x} * {x} + {y} * {y})"
@@ -440,20 +447,20 @@ HAVING bool_or(has_morning)
 
 TEMPERATURE_OUTLOOK_SQL = f"""
 SELECT site_id, model, init_date, forecast_date, lead_time_days,
-       {", ".join(_linear(s) for s in ("morning_mean", "afternoon_mean", "evening_mean", "daily_max"))}
+       {", ".join(linear_sql(s) for s in ("morning_mean", "afternoon_mean", "evening_mean", "daily_max"))}
 {_SPREADS_FROM}
 """
 
 WIND_SPEED_OUTLOOK_SQL = f"""
 SELECT site_id, model, init_date, forecast_date, lead_time_days,
-       {", ".join(_linear(f"{p}_max") for p in _PARTS)},
+       {", ".join(linear_sql(f"{p}_max") for p in _PARTS)},
        {", ".join(f"avg({p}_gust_max) AS {p}_gust_mean" for p in _PARTS)}
 {_SPREADS_FROM}
 """
 
 WIND_DIRECTION_OUTLOOK_SQL = f"""
 SELECT site_id, model, init_date, forecast_date, lead_time_days,
-       {", ".join(_circular(f"{p}_dir") for p in _PARTS)}
+       {", ".join(circular_sql(f"{p}_dir") for p in _PARTS)}
 {_SPREADS_FROM}
 """
 

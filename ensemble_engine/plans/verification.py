@@ -4,15 +4,31 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..schemas import INDEX_STREAM, LEAD_MAX, STATION_ARCHIVES, STATION_RUN, column_names
+from ..functions.circular import circular_sd_degrees
+from ..schemas import (
+    INDEX_STREAM,
+    LEAD_MAX,
+    LEAD_MIN,
+    STATION_ARCHIVES,
+    STATION_RUN,
+    STATION_STREAM,
+    TEMPERATURE_SEGMENTS,
+    WIND_DIRECTION_SEGMENTS,
+    WIND_SPEED_SEGMENTS,
+    column_names,
+)
 from ..tables import read_table
 from .index import index_history
+from .station import RUN_MEMBER_DAILY_SQL, circular_sql, day_spreads, linear_sql, payloads_of_tables
 
 # A bound missed by no more than this still counts as held.
 HIT_TOLERANCE = 1e-9
+STATION_HIT_TOLERANCE = 1e-6
+# Directions that cancel out have no mean: their variance is this near to 1.
+NO_DIRECTION_VAR = 1 - 1e-6
 
 
 def index_forecast_verification(feed: DataFrame) -> DataFrame:
@@ -35,6 +51,45 @@ def index_forecast_verification(feed: DataFrame) -> DataFrame:
         F.avg(hit.cast("double")).alias("hit_rate"))
 
 
+def _segment_mean(segment: str) -> Column:
+    mean = F.col(f"{segment}_mean")
+    if segment in WIND_DIRECTION_SEGMENTS:
+        return F.when(F.col(f"{segment}_var") <= NO_DIRECTION_VAR, mean)
+    return mean
+
+
+def station_forecast_verification(payloads: DataFrame) -> DataFrame:
+    """Per model, segment of the day and lead: errors of station forecasts against what followed.
+
+    What followed, for a site and day, is the ensemble mean of the run issued on that day, with
+    or without morning hours. Direction errors are the shorter way round, and count as held
+    within the forecast's standard deviation. A day has one row for each run that covers it, so
+    its forecasts meet what followed in one small window.
+    """
+    segments = TEMPERATURE_SEGMENTS + WIND_SPEED_SEGMENTS + WIND_DIRECTION_SEGMENTS
+    day = Window.partitionBy(*STATION_STREAM, "forecast_date")
+    issued_that_day = F.when(F.col("lead_time_days") == 0, F.array(*map(_segment_mean, segments)))
+    days = day_spreads(payloads, 0, LEAD_MAX).withColumn("followed", F.max(issued_that_day).over(day))
+    forecasts = days.where(F.col("has_morning") & (F.col("lead_time_days") >= LEAD_MIN))
+
+    def case(number: int, segment: str) -> Column:
+        followed = F.get("followed", F.lit(number))
+        error = _segment_mean(segment) - followed
+        if segment in WIND_DIRECTION_SEGMENTS:
+            error = F.pmod(error + 180, F.lit(360.0)) - 180
+            hit = F.abs(error) <= circular_sd_degrees(1 - F.col(f"{segment}_var")) + STATION_HIT_TOLERANCE
+        else:
+            hit = followed.between(F.col(f"{segment}_low") - STATION_HIT_TOLERANCE,
+                                   F.col(f"{segment}_high") + STATION_HIT_TOLERANCE)
+        return F.struct(F.lit(segment).alias("segment"), error.alias("error"), hit.cast("double").alias("hit"))
+
+    cases = forecasts.select("model", "lead_time_days", F.inline(F.array(
+        *(case(i, s) for i, s in enumerate(segments))))).where("error IS NOT NULL")
+    return cases.groupBy("model", "segment", "lead_time_days").agg(
+        F.count("*").alias("cases"), F.avg("error").alias("bias"), F.avg(F.abs("error")).alias("mean_abs_error"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"), F.avg("hit").alias("hit_rate"))
+
+
 def station_complete_outlook(archives: dict[str, DataFrame]) -> DataFrame:
     """One row per station run and day with the statistics of all three archives, as stored.
 
@@ -50,6 +105,10 @@ def index_forecast_verification_from_tables(spark: SparkSession, tables_dir: str
     return index_forecast_verification(read_table(spark, tables_dir, "index_feed"))
 
 
+def station_forecast_verification_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_forecast_verification(payloads_of_tables(spark, tables_dir))
+
+
 def station_complete_outlook_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_complete_outlook(
         {name: read_table(spark, tables_dir, f"{name}_archive") for name in STATION_ARCHIVES})
@@ -77,6 +136,34 @@ SELECT series_code, model, lead AS lead_time_days, count(*) AS cases, avg(error)
 FROM cases GROUP BY ALL
 """
 
+def _cases_sql(segment: str) -> str:
+    error, mean = f"f.{segment}_mean - a.{segment}_mean", f"f.{segment}_mean + a.{segment}_mean IS NOT NULL"
+    hit = (f"a.{segment}_mean BETWEEN f.{segment}_low - {STATION_HIT_TOLERANCE} "
+           f"AND f.{segment}_high + {STATION_HIT_TOLERANCE}")
+    if segment in WIND_DIRECTION_SEGMENTS:
+        error = f"((({error} + 180) % 360) + 360) % 360 - 180"
+        mean += f" AND greatest(f.{segment}_var, a.{segment}_var) <= {NO_DIRECTION_VAR}"
+        sd = f"least(degrees(sqrt(-2 * ln(greatest(least(1 - f.{segment}_var, 1.0), 1e-6)))), 180.0)"
+        hit = f"abs({error}) <= {sd} + {STATION_HIT_TOLERANCE}"
+    return f"""
+  SELECT f.model, '{segment}' AS segment, f.lead_time_days, {error} AS error,
+         CASE WHEN {hit} THEN 1.0 ELSE 0.0 END AS hit
+  FROM spreads f JOIN spreads a USING (site_id, model, forecast_date)
+  WHERE f.lead_time_days >= {LEAD_MIN} AND f.morning AND a.lead_time_days = 0 AND {mean}"""
+
+
+STATION_FORECAST_VERIFICATION_SQL = f"""
+WITH spreads AS MATERIALIZED (
+  SELECT site_id, model, init_date, forecast_date, lead_time_days, bool_or(has_morning) AS morning,
+         {", ".join(map(linear_sql, TEMPERATURE_SEGMENTS + WIND_SPEED_SEGMENTS))},
+         {", ".join(map(circular_sql, WIND_DIRECTION_SEGMENTS))}
+  FROM ({RUN_MEMBER_DAILY_SQL}) d WHERE lead_time_days BETWEEN 0 AND {LEAD_MAX} GROUP BY ALL),
+cases AS ({" UNION ALL ".join(map(_cases_sql, TEMPERATURE_SEGMENTS + WIND_SPEED_SEGMENTS + WIND_DIRECTION_SEGMENTS))})
+SELECT model, segment, lead_time_days, count(*) AS cases, avg(error) AS bias,
+       avg(abs(error)) AS mean_abs_error, sqrt(avg(error * error)) AS rmse, avg(hit) AS hit_rate
+FROM cases GROUP BY ALL
+"""
+
 STATION_COMPLETE_OUTLOOK_SQL = """
 SELECT * FROM (SELECT DISTINCT * FROM temperature_archive)
 FULL JOIN (SELECT DISTINCT * FROM wind_speed_archive)

@@ -103,14 +103,7 @@ def read_archive(
     """
     settle_compaction(spark, path)
     if fmt == CSV:
-        return (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .options(**CSV_TEXT, multiLine=True)
-            .option("mode", "FAILFAST")
-            .csv(path)
-        )
+        return read_csv_archive(spark, path, schema)
     try:
         df = spark.read.parquet(path)
     except AnalysisException as error:
@@ -123,6 +116,18 @@ def read_archive(
     return check_layout(df.select(*names), schema, f"archive {path}")
 
 
+def read_csv_archive(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headered CSV files under `schema`, each with exactly its columns in its order."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .options(**CSV_TEXT, multiLine=True)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+
+
 def write_archive(df: DataFrame, path: str, schema: T.StructType, fmt: str = PARQUET,
                   mode: str = "errorifexists") -> None:
     """Write archive rows. Parquet is partitioned by run date; CSV keeps one header per file."""
