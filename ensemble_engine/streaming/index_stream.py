@@ -131,7 +131,14 @@ def archive_index_stream(
     reader = spark.readStream.schema(INDEX_FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing_path)
+    archive_feed_stream(reader.parquet(landing_path), archive_path, state_path, checkpoint_path, input_complete)
+
+
+def archive_feed_stream(
+    stream: DataFrame, archive_path: str, state_path: str, checkpoint_path: str, input_complete: bool = True
+) -> None:
+    """Run the incremental index archiver over what a stream of feed rows has available."""
+    spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         land_feed_batch(spark, batch, state_path, batch_id)

@@ -152,14 +152,26 @@ def archive_station_stream(
     input_complete: bool = True,
 ) -> None:
     """Run the incremental station archiver over everything available in `landing_path`."""
+    stream = _payload_stream(spark, landing_path, max_files_per_trigger)
+    archive_payload_stream(stream, archive_paths, state_path, checkpoint_path, input_complete)
+
+
+def archive_payload_stream(
+    stream: DataFrame,
+    archive_paths: dict[str, str],
+    state_path: str,
+    checkpoint_path: str,
+    input_complete: bool = True,
+) -> None:
+    """Run the incremental station archiver over what a stream of payloads has available."""
+    spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         land_payload_batch(spark, batch, state_path, batch_id)
         archive_decided_runs(spark, state_path, archive_paths)
 
     query = (
-        _payload_stream(spark, landing_path, max_files_per_trigger)
-        .writeStream.foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
