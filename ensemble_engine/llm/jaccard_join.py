@@ -42,14 +42,19 @@ CHEAP_CANDIDATES, MOST_MATCHES = 32, 8
 DIGEST_BITS = 1024
 
 
+def _sent(ids: DataFrame) -> DataFrame:
+    """`ids`, marked to be sent to every task if they are few enough."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _needed(n, percent: int):
     """The least overlap that a set of `n` shingles has with any similar one."""
     return (n * percent + 99) // 100
 
 
 def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """`doc_id`, `n_shingles`, `node` (the same for equal sets, null for empty ones) and
-    `prefix`, the first shingles in hash order."""
+    """`doc_id`, `text_hash`, `n_shingles`, `node` (the same for equal sets, null for empty ones)
+    and `prefix`, the first shingles in hash order."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -57,11 +62,12 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
             sizes = [len(s) for s in sets]
             keep = [n - _needed(n, percent) + 1 + n // SHINGLES_A_MATCH if n else 0 for n in sizes]
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(sizes, pa.int64()), _nodes(sets),
-                 _lists([s[:k] for s, k in zip(sets, keep, strict=True)])],
-                ["doc_id", "n_shingles", "node", "prefix"])
+                [block.column("doc_id"), block.column("text_hash"), pa.array(sizes, pa.int64()),
+                 _nodes(sets), _lists([s[:k] for s, k in zip(sets, keep, strict=True)])],
+                ["doc_id", "text_hash", "n_shingles", "node", "prefix"])
 
-    return docs.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, node bigint, prefix array<bigint>")
+    return docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        sketch, "doc_id bigint, text_hash bigint, n_shingles bigint, node bigint, prefix array<bigint>")
 
 
 def _nodes(sets: list[np.ndarray]) -> pa.Array:
@@ -204,6 +210,23 @@ def _links(ranked: DataFrame, percent: int) -> DataFrame:
     return fixed(links.union(_linked(rest, ranked, percent)), "links")
 
 
+def _grouped(docs: DataFrame, words: int, percent: int, id_column: str, text_column: str) -> DataFrame:
+    """The columns of `near_duplicates`, with `text_hash` and `root`, which is the same for all
+    linked documents and null for those without words."""
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    sketches = fixed(_sketches(docs, words, percent), "sketches")
+    wanted = fixed(_candidates_worth_comparing(sketches, percent), "wanted")
+    sets = _whole_sets(docs, wanted, words)
+    ranked = fixed(_ranked(sets, percent), "ranked")
+    roots = components(_links(ranked, percent))
+
+    rows = sketches.select("doc_id", "text_hash", "n_shingles", "node").join(roots, "node", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("root", "node").alias("root"))
+    least = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
+    return rows.join(least, "root", "left").select(
+        "doc_id", "text_hash", "n_shingles", "root", F.coalesce("least", "doc_id").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_shingles` and `component_id`, the least id that
@@ -214,18 +237,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     Documents with a null id are linked like others, and have a null `component_id` if no linked
     document has an id. Repeated rows are equal sets.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    sketches = fixed(_sketches(docs, words, percent), "sketches")
-    wanted = fixed(_candidates_worth_comparing(sketches, percent), "wanted")
-    sets = _whole_sets(docs, wanted, words)
-    ranked = fixed(_ranked(sets, percent), "ranked")
-    roots = components(_links(ranked, percent))
-
-    rows = sketches.select("doc_id", "n_shingles", "node").join(roots, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
-    least = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
-    return rows.join(least, "root", "left").select(
-        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    return _grouped(docs, words, percent, id_column, text_column).select(
+        "doc_id", "n_shingles", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
@@ -233,19 +246,28 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     """The rows of `docs`, with all their columns, but of each group of linked documents only the
     one with the least id.
 
-    Documents without words all stay. Where an id comes with several texts, each of its different
-    texts stays, once; documents with a null id stay too.
+    Documents without words all stay. Ids that come several times, with equal or other texts, are
+    judged like all others: where the least id has several rows in a group, one of them stays. A
+    document with a null id stays where no linked one has an id.
     """
-    found = fixed(near_duplicates(docs, words, percent, id_column, text_column), "near-duplicates")
-    repeated = found.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    copies = found.where("component_id != doc_id").select("doc_id").join(repeated, "doc_id", "left_anti")
-    leave = fixed(copies.union(repeated), "near-duplicates")
-    is_left = docs[id_column] == leave["doc_id"]
-    kept = docs.join(F.broadcast(leave) if leave.count() <= BROADCAST_IDS else leave, is_left, "left_anti")
-    if repeated.limit(1).count():
-        again = docs.join(repeated, docs[id_column] == repeated["doc_id"], "left_semi")
-        kept = kept.unionByName(again.dropDuplicates([id_column, text_column]))
-    return kept
+    found = fixed(_grouped(docs, words, percent, id_column, text_column), "near-duplicates")
+    # An id that occurs once tells which row stays; for the others, the text decides as well.
+    unclear = fixed(found.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"),
+                    "near-duplicates")
+    copies = found.where("component_id != doc_id").select("doc_id").join(unclear, "doc_id", "left_anti")
+    leave = fixed(copies.union(unclear), "near-duplicates")
+    same_id = lambda ids: docs[id_column].cast("long").eqNullSafe(ids["doc_id"])
+    kept = docs.join(_sent(leave), same_id(leave), "left_anti")
+    if not unclear.limit(1).count():
+        return kept
+    rows = found.alias("f").join(unclear.alias("u"), F.expr("f.doc_id <=> u.doc_id"), "left_semi")
+    first = fixed(rows.where("root is not null and component_id <=> doc_id").groupBy("root", "doc_id")
+                  .agg(F.min("text_hash").alias("text_hash")).select("doc_id", "text_hash"), "near-duplicates")
+    blank = fixed(rows.where("root is null").select("doc_id", "text_hash").distinct(), "near-duplicates")
+    same_row = lambda ids: same_id(ids) & (F.xxhash64(docs[text_column]) == ids["text_hash"])
+    return (kept.unionByName(docs.join(_sent(first), same_row(first), "left_semi")
+                             .dropDuplicates([id_column, text_column]))
+            .unionByName(docs.join(_sent(blank), same_row(blank), "left_semi")))
 
 
 def near_duplicates_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
