@@ -2,7 +2,8 @@
 
 Each line is tested alone: menus and tables of links, boilerplate notices, lines of mostly
 symbols, short lines without closing punctuation, and lines already seen in the text fail and
-are removed. A document that loses too much of its text is rejected, as is one that is very
+are removed. Menus and notices are told by their part of the line, so a paragraph that mentions a
+privacy policy stays, also where a whole document is one line. A document that loses too much of its text is rejected, as is one that is very
 short or repeats itself. Everything is built from column expressions.
 """
 
@@ -27,8 +28,11 @@ CLOSED = r"[.!?:;…。！？][\"'”’»)\]]*\s*$"
 LEAST_WORDS = 50
 #: Percent of the words that may lie in repeated three-word windows.
 REPEATED_PERCENT = 50
-#: Separators from which on a line is a menu or a table.
-MENU_BARS = 3
+#: A line with so many separators, which make up this percent of its characters, is a menu or a
+#: table. Characters also measure lines of scripts that put no blanks between words.
+MENU_BARS, MENU_PERCENT = 3, 2
+#: Notices from this percent of a line's characters on make it fail.
+NOTICE_PERCENT = 20
 #: A line with fewer words needs closing punctuation.
 SHORT_LINE_WORDS = 4
 #: Symbols from this percent of a line's characters on make it fail.
@@ -49,11 +53,13 @@ def _is_sound(line: Column) -> Column:
     """Whether a line passes the rules that look at it alone. Blank lines do."""
     size, bare = F.length(line), F.btrim(line, F.lit(BLANKS))
     spaces = F.length(bare) - F.length(F.replace(bare, F.lit(" "), F.lit("")))
+    bars = _count(line, "|")
+    notices = F.length(bare) - F.length(F.regexp_replace(bare, BOILERPLATE, ""))
     return (bare == "") | (
-        (_count(line, "|") < MENU_BARS)
+        ((bars < MENU_BARS) | (bars * 100 < F.length(bare) * MENU_PERCENT))
         & (_count(line, SYMBOLS) * 100 < size * SYMBOL_PERCENT)
         & ((spaces >= SHORT_LINE_WORDS - 1) | line.rlike(CLOSED))
-        & ~line.rlike(BOILERPLATE))
+        & (~line.rlike(BOILERPLATE) | (notices * 100 < F.length(bare) * NOTICE_PERCENT)))
 
 
 def _first_of_its_kind(lines: Column) -> Column:
