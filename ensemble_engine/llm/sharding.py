@@ -1,15 +1,16 @@
 """Shards of equal row counts that keep linked documents together.
 
-Documents with the same link value (for example equal texts) are linked. Balanced label
-propagation moves them towards the shard where most of their neighbours already are, as far as
-that shard has room; documents without links then fill the shards to equal counts. As linked
-documents are alike, rounds work on counts for each link value and shard, never on pairs.
+Documents with the same link value (for example equal texts) are linked. As each document has one
+link value, its groups are packed directly, from large to small: a group goes to a shard that has
+room for all of it, and is cut only where none has. Documents without links then fill the shards to
+equal counts. Packing needs only how many groups there are of each size, never their rows.
 """
 
 from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,67 +18,64 @@ from ensemble_engine.llm.numbering import PART_ROWS, numbered
 from ensemble_engine.llm.shared_files import fixed
 from ensemble_engine.tables import read_table
 
-ROUNDS = 6
-
-
-def _drawn(*columns: Column) -> Column:
-    """A number from 0 to 1, settled by a hash."""
-    return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / F.lit(1 << 30)
-
-
-def _loads(spread: DataFrame, shards: int) -> list[int]:
-    """Rows in each shard; one number per shard comes back."""
-    found = dict(spread.groupBy("shard").agg(F.sum("n")).collect())
-    return [found.get(s, 0) for s in range(shards)]
-
-
 def _at(values: list, index: Column) -> Column:
     return F.get(F.array(*map(F.lit, values)), index)
 
 
-def propagated(spread: DataFrame, shards: int, room: int, rounds: int = ROUNDS) -> DataFrame:
-    """`spread` (`link`, `shard`, `n` rows) after rounds of moves towards each link's fullest
-    shard that has room; a shard takes about `room` rows at most."""
-    for turn in range(rounds):
-        free = [max(0, room - n) for n in _loads(spread, shards)]
-        open_shard = F.when(_at(free, F.col("shard")) > 0, F.struct("n", "shard"))
-        target = spread.groupBy("link").agg(F.max(open_shard).alias("to"))
-        wishes = spread.join(target, "link").withColumn(
-            "wants", (F.col("to.n") >= F.col("n")) & (F.col("to.shard") != F.col("shard")))
-        wishes = fixed(wishes, "shard-wishes")
-        asked = dict(wishes.where("wants").groupBy("to.shard").agg(F.sum("n")).collect())
-        if not asked:
-            break
-        ratio = [min(1.0, free[s] / asked[s]) if s in asked else 0.0 for s in range(shards)]
-        part = F.floor(F.col("n") * _at(ratio, F.col("to.shard"))
-                       + _drawn(F.lit(turn), F.col("link"), F.col("shard")))
-        moved = F.when(F.col("wants"), F.least(F.col("n"), part)).otherwise(F.lit(0))
-        steps = F.array(F.struct(F.col("shard"), (F.col("n") - moved).alias("n")),
-                        F.struct(F.col("to.shard").alias("shard"), moved.alias("n")))
-        spread = (wishes.select("link", F.explode(steps).alias("s")).select("link", "s.*")
-                  .where("n > 0").groupBy("link", "shard").agg(F.sum("n").alias("n")))
-        spread = fixed(spread, "shard-links")
-    return spread
-
-
-def balanced_shards(rows: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
+def packed(sizes: dict[int, int], free: list[int]) -> list[tuple[int, int, int, int, int]]:
+    """Places for all groups, of which `sizes` has the number by members, in shards with `free`
+    rows: (members, first, end, shard, n) puts `n` rows of each group from number `first` to
+    before `end` among those of its size into `shard`."""
+    free, places = list(free), []
+    for members, groups in sorted(sizes.items(), reverse=True):
+        done = 0
+        for at, s in enumerate(sorted(range(len(free)), key=free.__getitem__)):
+            take = min(free[s] // members, math.ceil((groups - done) / (len(free) - at)))
+            if take:
+                places.append((members, done, done + take, s, members))
+                free[s] -= take * members
+                done += take
+        for number in range(done, groups):  # no shard has room for a whole one
+            left = members
+            for s in sorted(range(len(free)), key=free.__getitem__, reverse=True):
+                if n := min(left, free[s]):
+                    places.append((members, number, number + 1, s, n))
+                    free[s] -= n
+                    left -= n
+    return places
+
+
+def _spread(links: DataFrame, quota: list[int]) -> DataFrame:
+    """`link`, `shard` and `n`, the rows of the link value that the shard takes."""
+    sizes = {r["members"]: r["groups"] for r in links.groupBy("members").agg(
+        F.count("*").alias("groups")).collect()}
+    names = ["_members", "_first", "_end", "shard", "n"]
+    columns = list(zip(*packed(sizes, quota), strict=True)) or [()] * len(names)
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
+    places = links.sparkSession.createDataFrame(pa.table(
+        [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names))
+    part = F.pmod(F.xxhash64("link"), F.lit(math.ceil(sum(sizes.values()) / PART_ROWS) or 1))
+    groups = numbered(links, "_number", part, ["members"], ["link"])
+    return groups.join(F.broadcast(places), (F.col("members") == F.col("_members")) & (
+        F.col("_number") >= F.col("_first")) & (F.col("_number") < F.col("_end"))).select("link", "shard", "n")
+
+
+def balanced_shards(rows: DataFrame, shards: int) -> DataFrame:
     """`rows` (`doc_id`, `link` and any others) with `shard`, from 0 to `shards` - 1, and `slot`,
     its gapless number in the shard. Shards differ by one row at most.
 
     Rows with a null link have no neighbours. A link value with more rows than a shard holds
-    fills several. Repeated rows and null ids take a place each; an empty table stays empty.
+    fills as few as it can. Repeated rows and null ids take a place each; an empty table stays empty.
     """
     rows = fixed(rows, "shard-rows")
     total = rows.count()
     parts = math.ceil(total / PART_ROWS) or 1
     part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
     quota = [total // shards + (s < total % shards) for s in range(shards)]
-    first = F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(shards)).cast("int")
     links = rows.where("link is not null").groupBy("link").agg(F.count("*").alias("members"))
-    linked = rows.join(links.where("members > 1").drop("members"), "link", "left_semi")
-    spread = fixed(linked.groupBy("link", first.alias("shard")).agg(F.count("*").alias("n")),
-                   "shard-links")
-    spread = propagated(spread, shards, total // shards, rounds)
+    links = fixed(links.where("members > 1"), "shard-links")
+    linked = rows.join(links, "link", "left_semi")
+    spread = fixed(_spread(links, quota), "shard-links")
 
     # Members of a link value are dealt to its shards by their number among them.
     reach = F.sum("n").over(Window.partitionBy("link").orderBy("shard"))
@@ -88,23 +86,20 @@ def balanced_shards(rows: DataFrame, shards: int, rounds: int = ROUNDS) -> DataF
                           & (F.col("_member") < F.col("_to"))).select(*rows.columns, "shard")
     placed = numbered(fixed(placed, "shard-linked"), "slot", part, ["shard"], ["doc_id"])
     placed = fixed(placed, "shard-linked")
-    stay = placed.where(F.col("slot") < _at(quota, F.col("shard")))
 
-    # Rows without links, and those that a shard has no room for, fill what is left.
-    taken = dict(stay.groupBy("shard").count().collect())
+    # Rows without links fill what is left.
+    taken = dict(placed.groupBy("shard").count().collect())
     ends, filled = [], 0
     for s in range(shards):
         filled += quota[s] - taken.get(s, 0)
         ends.append(filled)
-    spare = placed.where(F.col("slot") >= _at(quota, F.col("shard"))).select(*rows.columns)
-    single = rows.join(links.where("members > 1").drop("members"), "link", "left_anti")
-    others = fixed(single.unionByName(spare), "shard-others")
+    others = fixed(rows.join(links, "link", "left_anti"), "shard-others")
     others = numbered(others, "_place", part, [], ["doc_id"])
     shard = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= F.col("_place")))
     begin = F.get(F.array(F.lit(0), *map(F.lit, ends)), shard)
     others = others.select(*rows.columns, shard.alias("shard"), (
         F.col("_place") - begin + _at([taken.get(s, 0) for s in range(shards)], shard)).alias("slot"))
-    return stay.unionByName(others)
+    return placed.unionByName(others)
 
 
 def with_text_links(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
