@@ -81,27 +81,33 @@ def _lists(sets: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
 
+def _row_hash(doc_id: str, text_hash: str | Column) -> Column:
+    """Names a row by its id, which may be null, and its text."""
+    return F.xxhash64(doc_id, text_hash)
+
+
 def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """`node`, `n` and `shingles` of the texts named by `wanted` (`doc_id`, `node`)."""
+    """`node`, `n` and `shingles` of the texts named by `wanted` (`row_hash`, `node`)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             sets = shingle_sets(block.column("text"), words)
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), _nodes(sets), pa.array([len(s) for s in sets], pa.int64()),
-                 _lists(sets)], ["doc_id", "node", "n", "shingles"])
+                [_nodes(sets), pa.array([len(s) for s in sets], pa.int64()), _lists(sets)],
+                ["node", "n", "shingles"])
 
     total = wanted.count()
     wanted = F.broadcast(wanted) if total <= BROADCAST_IDS else wanted
-    sets = docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
-        read, "doc_id bigint, node bigint, n bigint, shingles array<bigint>")
-    # An id may come with several texts, or several times with the same one.
-    sets = fixed(sets.join(wanted, ["doc_id", "node"], "left_semi").drop("doc_id"), "sets")
+    rows = docs.select("text", _row_hash("doc_id", F.xxhash64("text")).alias("row_hash"))
+    sets = rows.join(wanted, "row_hash", "left_semi").select("text").mapInArrow(
+        read, "node bigint, n bigint, shingles array<bigint>")
+    # A row may come several times, and another one may have its hash.
+    sets = fixed(sets.join(wanted, "node", "left_semi"), "sets")
     return sets if sets.count() == total else sets.dropDuplicates(["node"])
 
 
 def _candidates_worth_comparing(sketches: DataFrame, percent: int) -> DataFrame:
-    """One document (`doc_id`, `node`) for each set that shares enough of its prefix with others."""
+    """One document (`row_hash`, `node`) for each set that shares enough of its prefix with others."""
     tokens = sketches.select("doc_id", "node", F.explode("prefix").alias("token"))
     shared = (tokens.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most"))
               .where("least < most").select("token"))
@@ -109,9 +115,11 @@ def _candidates_worth_comparing(sketches: DataFrame, percent: int) -> DataFrame:
         F.count("*").alias("matches"))
     # A similar set may be smaller, and then asks for fewer matches.
     least = F.floor(F.floor((F.col("n_shingles") * percent + 99) / 100) / SHINGLES_A_MATCH) + 1
-    sizes = sketches.where("node is not null").select("doc_id", "node", "n_shingles")
-    return (sizes.join(found, ["doc_id", "node"]).where(F.col("matches") >= least)
-            .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    sizes = sketches.where("node is not null").select(
+        "doc_id", "node", "n_shingles", _row_hash("doc_id", "text_hash").alias("row_hash"))
+    same = F.expr("s.node = f.node and s.doc_id <=> f.doc_id")
+    return (sizes.alias("s").join(found.alias("f"), same).where(F.col("matches") >= least)
+            .groupBy("s.node").agg(F.min("row_hash").alias("row_hash")))
 
 
 def _ranked(sets: DataFrame, percent: int) -> DataFrame:
