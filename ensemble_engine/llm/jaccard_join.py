@@ -139,6 +139,7 @@ def _ranked(sets: DataFrame, percent: int) -> DataFrame:
     cost = F.aggregate(F.slice("shared", 1, F.col("short").cast("int")), F.lit(0.0),
                        lambda total, t: total + F.pow(F.lit(2.0), F.shiftright(t, 56) / 8))
     matches = 1 + F.least(F.lit(MOST_MATCHES - 1), F.floor(F.log2(1 + cost / CHEAP_CANDIDATES)))
+    matches = F.least(matches, needed)  # similar short sets may share no more
     ranked = ranked.withColumn("matches", matches.cast("int"))
     return ranked.select("node", "n", "own", "matches", "shared", F.slice(
         "shared", 1, (F.col("short") + F.col("matches") - 1).cast("int")).alias("prefix"))
