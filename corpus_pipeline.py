@@ -13,7 +13,7 @@ from ensemble_engine.llm.jaccard_join import without_near_duplicates
 from ensemble_engine.llm.line_rules import cleaned
 from ensemble_engine.llm.mixing import mixed
 from ensemble_engine.llm.shared_files import fixed
-from ensemble_engine.llm.sharding import balanced_shards, with_text_links
+from ensemble_engine.llm.sharding import balanced_shards, with_passage_links
 from ensemble_engine.tables import read_table
 
 #: Part of all tokens that mixing keeps.
@@ -42,8 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The shard and slot of every document, with its size."""
-    return balanced_shards(with_text_links(docs), SHARDS).select("doc_id", "size", "shard", "slot")
+    """The shard and slot of every document, with its size. Documents that share a long passage
+    go to one shard."""
+    return balanced_shards(with_passage_links(docs, docs.count() // SHARDS), SHARDS).select("doc_id", "size", "shard", "slot")
 
 
 STAGES = [

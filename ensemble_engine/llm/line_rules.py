@@ -3,8 +3,9 @@
 Each line is tested alone: menus and tables of links, boilerplate notices, lines of mostly
 symbols, short lines without closing punctuation, and lines already seen in the text fail and
 are removed. Menus and notices are told by their part of the line, so a paragraph that mentions a
-privacy policy stays, also where a whole document is one line. A document that loses too much of its text is rejected, as is one that is very
-short or repeats itself. Everything is built from column expressions.
+privacy policy stays, also where a whole document is one line. A document that loses too much of
+its text is rejected, as is one that is very short or repeats itself. Everything is built from
+column expressions.
 """
 
 from __future__ import annotations

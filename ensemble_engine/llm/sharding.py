@@ -18,6 +18,11 @@ from ensemble_engine.llm.numbering import PART_ROWS, numbered
 from ensemble_engine.llm.shared_files import fixed
 from ensemble_engine.tables import read_table
 
+#: Where sentences and lines end, and the characters from which on one tells where it is from.
+PASSAGE_ENDS = r"\n|(?<=[.!?])\s|(?<=[。！？])"
+PASSAGE_CHARS = 60
+
+
 def _at(values: list, index: Column) -> Column:
     return F.get(F.array(*map(F.lit, values)), index)
 
@@ -102,16 +107,38 @@ def balanced_shards(rows: DataFrame, shards: int) -> DataFrame:
     return placed.unionByName(others)
 
 
-def with_text_links(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+def with_text_links(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *others: str
                     ) -> DataFrame:
     """`doc_id`, `size` (UTF-8 bytes of the text plus 16 for its frame), `text_crc32` and
-    `link`, which is alike for equal texts and null for a null one."""
+    `link`, which is alike for equal texts and null for a null one; then the columns `others`."""
     text = F.col(text_column)
     plain = F.coalesce(text, F.lit(""))
     return docs.select(
         F.col(id_column).alias("doc_id"), (F.octet_length(plain) + 16).cast("long").alias("size"),
         F.crc32(plain.cast("binary")).alias("text_crc32"),
-        F.when(text.isNotNull(), F.xxhash64(text, F.crc32(plain.cast("binary")))).alias("link"))
+        F.when(text.isNotNull(), F.xxhash64(text, F.crc32(plain.cast("binary")))).alias("link"), *others)
+
+
+def with_passage_links(docs: DataFrame, room: int, id_column: str = "doc_id", text_column: str = "text"
+                       ) -> DataFrame:
+    """The columns of `with_text_links`, with a `link` that is alike for documents which share a
+    long sentence or line, so it also links texts that differ otherwise.
+
+    Of several shared passages, a document takes the one that most documents have, as long as
+    these fit into the `room` rows of a shard.
+    """
+    rows = with_text_links(docs, id_column, text_column)
+    passages = F.filter(F.split(text_column, PASSAGE_ENDS), lambda p: F.length(p) >= PASSAGE_CHARS)
+    hashes = F.transform(passages, lambda p: F.xxhash64(F.trim(p)))
+    held = with_text_links(docs.withColumn("_passages", hashes), id_column, text_column, "_passages")
+    held = fixed(held.where("link is not null").select("link", F.explode(
+        F.array_union(F.array("link"), "_passages")).alias("passage")), "shard-passages")
+    shared = held.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1")
+    worth = F.when(F.col("n") <= room, F.col("n")).otherwise(-F.col("n"))
+    best = held.join(shared, "passage").groupBy("link").agg(
+        F.max(F.struct(worth.alias("worth"), "passage")).alias("best"))
+    return rows.join(best, "link", "left").select(
+        "doc_id", "size", "text_crc32", F.coalesce("best.passage", "link").alias("link"))
 
 
 def shards_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
