@@ -26,11 +26,11 @@ from ..schemas import (
 )
 from ..sources.archives import (
     ASIDE,
-    FILES_PER_DATE,
     PARQUET,
     STAGED,
     append_once,
     archive_exists,
+    dealt_whole,
     export_csv,
     path_exists,
     read_archive,
@@ -58,6 +58,9 @@ PAYLOAD_QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+# Payloads that one task unpacks, about; each becomes thousands of rows.
+PAYLOADS_PER_GROUP = 16
+
 WRITTEN_COLUMNS = ("archive", "site_id", "model", "init_date", "rows_written")
 
 
@@ -214,8 +217,7 @@ def land_member_hours(
     if n:
         chosen = rows_of_keys(payloads, todo, [*STATION_RUN, "payload_id"], pushed="init_date")
         # A payload is written whole into one file of its date.
-        part = F.pmod(F.xxhash64("payload_id"), F.lit(FILES_PER_DATE))
-        chosen = chosen.repartition("init_date", part)
+        chosen = dealt_whole(chosen, ["payload_id"], todo, PAYLOADS_PER_GROUP)
         rows = unpack_member_hours(chosen).select(*column_names(MEMBER_HOURS_SCHEMA))
         rows.write.mode("append").partitionBy("init_date").parquet(table_path)
     return n

@@ -29,8 +29,10 @@ CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
 # rows, and the one that holds the archive as it was.
 STAGED, ASIDE = ".compacting-", ".before-compaction-"
 
-# Most files that one append writes for a run date.
-FILES_PER_DATE = 4
+# Runs of a date are dealt to so many groups at least, and to more where a group would get more
+# than RUNS_PER_GROUP. Each group is written by one task into one file.
+LEAST_GROUPS = 4
+RUNS_PER_GROUP = 20_000
 
 # Within a run, archive rows are written in this order.
 LEAD_ORDER = ("lead_time_days", "forecast_date")
@@ -138,6 +140,20 @@ def write_archive(df: DataFrame, path: str, schema: T.StructType, fmt: str = PAR
         df.write.mode(mode).partitionBy("init_date").parquet(path)
 
 
+def dealt_whole(
+    rows: DataFrame, keys: Sequence[str], runs: DataFrame, per_group: int, by: Sequence[str] = ("init_date",)
+) -> DataFrame:
+    """`rows` dealt to tasks by `by` and by groups of about `per_group` runs. Rows with equal
+    `keys` stay together. `runs` has one row per run, from which the groups are counted."""
+    groups = F.greatest(F.lit(LEAST_GROUPS), F.ceil(F.count(F.lit(1)) / per_group))
+    counted = runs.groupBy(*(F.col(c).alias(f"_{c}") for c in by)).agg(groups.alias("_groups"))
+    same = F.lit(True)
+    for c in by:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    part = F.pmod(F.xxhash64(*keys), F.col("_groups"))
+    return rows.join(F.broadcast(counted), same).repartition(*by, part).select(*rows.columns)
+
+
 def append_once(
     spark: SparkSession,
     rows: DataFrame,
@@ -170,9 +186,8 @@ def append_once(
     mode = "append" if path_exists(spark, path) else "errorifexists"
     # A run goes whole into one file, so a write that stops half-way leaves no part of a run
     # behind that would pass for an archived one. Within a file, runs are in lead order.
-    part = F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_DATE))
-    by = ["init_date"] if "init_date" in new.columns else []
-    ordered = new.repartition(*by, part).sortWithinPartitions(
+    by = ["init_date"] if "init_date" in keys else []
+    ordered = dealt_whole(new, keys, written, RUNS_PER_GROUP, by).sortWithinPartitions(
         *keys, *[c for c in LEAD_ORDER if c in new.columns]
     )
     write_archive(ordered.select(*[f.name for f in schema.fields]), path, schema, fmt, mode)

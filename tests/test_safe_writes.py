@@ -35,6 +35,23 @@ def test_every_run_lands_in_one_file(spark, scratch):
     assert (files.count(), files.where("n > 1").count()) == (600, 0)
 
 
+def test_payloads_of_one_date_are_unpacked_by_many_tasks(spark, scratch):
+    payloads = payload_frame(spark, [payload(i, grid_hourly(D0, days=1), site_id=i) for i in range(200)])
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert jobs.land_member_hours(spark, payloads, f"{scratch}/hours") == 200
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    stored = spark.read.parquet(f"{scratch}/hours").withColumn("file", F.input_file_name())
+    assert stored.select("file").distinct().count() > 4
+    files = stored.groupBy("payload_id").agg(F.countDistinct("file").alias("n"))
+    assert (files.count(), files.where("n > 1").count()) == (200, 0)
+
+
 def test_a_compaction_stopped_between_its_renames_is_finished_by_the_next_read(spark, scratch):
     path, rows = f"{scratch}/a", archive_rows(spark, 3)
     write_archive(rows.union(rows), path, INDEX_ARCHIVE_SCHEMA)
