@@ -22,7 +22,7 @@ from ..operators.joins import rows_of_keys
 from ..operators.runs import earliest_per_run, latest_run_per_stream, missing_days
 from ..schemas import INDEX_STREAM, INDEX_VALUE_COLUMNS, LEAD_MAX, LEAD_MIN
 from ..sources.index_feed import clean_index_feed, index_feed_quarantine, typed_index_feed
-from ..tables import read_table
+from ..tables import read_table, reused
 
 FEED_RUN = ("series_code", "model", "time")
 
@@ -61,6 +61,15 @@ def summarise_runs(feed: DataFrame, runs: DataFrame, lo: int = LEAD_MIN, hi: int
     return _archive_rows(spreads)
 
 
+def first_usable_deliveries(feed: DataFrame, lo: int = LEAD_MIN, hi: int = LEAD_MAX) -> DataFrame:
+    """Archive rows of each run from the first delivery that has days of it within the leads lo..hi.
+
+    The feed is read once: runs are summarised per delivery, and the first of these is kept."""
+    spreads = reused(_delivery_spreads(feed.where(F.col("time").isNotNull()), lo, hi))
+    first = earliest_per_run(spreads, FEED_RUN, "loaded_at")
+    return _archive_rows(spreads.join(first, [*FEED_RUN, "loaded_at"], "left_semi"))
+
+
 def index_history(feed: DataFrame, lo: int = LEAD_MIN, hi: int = LEAD_MAX) -> DataFrame:
     """Seven-day spread of every run of every stream, each from its first delivery."""
     feed = typed_index_feed(feed)

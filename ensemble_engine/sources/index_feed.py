@@ -1,8 +1,13 @@
 """The long index feed: one row per series, model, run, lead and member.
 
 The feed is read by column name, never by position, because landed files may pad their
-headers with blanks and put columns in any order. Values are typed after the names are
-trimmed, and NaN values are turned into nulls so the summaries skip them.
+headers with blanks, put columns in any order and have further ones. Values are typed after the
+names are trimmed, and NaN values are turned into nulls so the summaries skip them.
+
+A feed in text needs the columns `time`, `valid_time` and `lead`, and one for the value: `index_value`,
+or a name that ends in `_index` after the series (`nao_index`). Series and model may be columns too, or
+be known from outside the text. Where the text has no `loaded_at`, the time at which its file
+landed takes its place.
 """
 
 from __future__ import annotations
@@ -12,10 +17,15 @@ from pyspark.sql import functions as F
 
 from ..functions.stats import nan_to_null
 from ..schemas import INDEX_FEED_SCHEMA
+from .headered_text import cell, named_cells, text_lines
 
 # Texts that mean "no value" in the number and date columns of a landed CSV feed.
 CSV_NULL_MARKERS = ("", "NA", "NaN", "nan", "null", "NULL")
 
+# Columns that every feed in text has, and the names of the one with the values.
+NEEDED_COLUMNS = ("time", "valid_time", "lead")
+VALUE_COLUMN, VALUE_SUFFIX = "index_value", "_index"
+
 
 def trim_column_names(df: DataFrame) -> DataFrame:
     """Strip blanks around column names; values are left as they are."""
@@ -33,19 +43,52 @@ def typed_index_feed(df: DataFrame) -> DataFrame:
     )
 
 
-def read_index_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a landed index feed (Parquet, or headered CSV) and type it by column name."""
-    reader = spark.read.format(fmt)
+def _typed_cell(text: Column, name: str) -> Column:
+    """`text` as the feed column `name`. Texts are kept as they are."""
+    kind = INDEX_FEED_SCHEMA[name].dataType
+    if kind.simpleString() != "string":
+        text = F.trim(text)
+        text = F.when(~text.isin(*CSV_NULL_MARKERS), text)
+    return text.cast(kind).alias(name)
+
+
+def feed_of_lines(lines: DataFrame, streams: DataFrame | None = None, series_code: str | None = None,
+                  model: str | None = None) -> DataFrame:
+    """Feed rows of headered CSV text, with the `file` of each and when it landed (`modified`).
+
+    `lines` comes from `text_lines`. Series and model are columns of the text; or `series_code` and
+    `model` give them; or files lie in folders `stream=<number>` and `streams` names the
+    `series_code` and `model` of each `stream` number. A file that lacks a needed column, or whose
+    number isn't listed, stops the read.
+    """
+    given = {"series_code": series_code, "model": model}
+    in_text = [n for n, v in given.items() if v is None and streams is None]
+    rows = named_cells(lines, [*in_text, *NEEDED_COLUMNS])
+    value = F.get(F.filter("cells", lambda _, i: F.get("names", i).endswith(VALUE_SUFFIX)), F.lit(0))
+    known = F.array_contains("names", VALUE_COLUMN) | F.exists("names", lambda n: n.endswith(VALUE_SUFFIX))
+    value = F.when(F.array_contains("names", VALUE_COLUMN), cell(VALUE_COLUMN)).when(known, value).otherwise(
+        F.raise_error(F.concat("file", F.lit(" has no column with the index values"))).cast("string"))
+    loaded = F.when(F.array_contains("names", "loaded_at"), _typed_cell(cell("loaded_at"), "loaded_at"))
+    texts = {"index_value": value, **{n: F.lit(v) for n, v in given.items() if v is not None}}
+    columns = {f.name: _typed_cell(texts.get(f.name, cell(f.name)), f.name) for f in INDEX_FEED_SCHEMA.fields}
+    columns["loaded_at"] = loaded.otherwise(F.col("modified"))
+    if streams is not None:
+        number = F.regexp_extract("file", r"stream=(-?\d+)/", 1).try_cast("long")
+        rows = rows.withColumn("_stream", number).join(
+            streams.select(F.col("stream").alias("_stream"), F.struct("series_code", "model").alias("_of")), "_stream", "left")
+        unlisted = F.raise_error(F.concat("file", F.lit(" belongs to no listed stream"))).cast("string")
+        for name in given:
+            columns[name] = F.when(F.col("_of").isNull(), unlisted).otherwise(F.col(f"_of.{name}"))
+    return rows.select(*(c.alias(n) for n, c in columns.items()), "file", "modified")
+
+
+def read_index_feed(spark: SparkSession, path: str, fmt: str = "parquet", series_code: str | None = None,
+                    model: str | None = None) -> DataFrame:
+    """Read a landed index feed and type it by column name: Parquet, or headered CSV (see
+    `feed_of_lines`), whose series and model may be given where the text doesn't have them."""
     if fmt == "csv":
-        df = trim_column_names(reader.option("header", True).option("inferSchema", False).load(path))
-        texts = {f.name for f in INDEX_FEED_SCHEMA.fields if f.dataType.simpleString() == "string"}
-        df = df.withColumns({
-            c: F.when(~F.trim(F.col(c)).isin(*CSV_NULL_MARKERS), F.trim(F.col(c)))
-            for c in df.columns if c not in texts
-        })
-    else:
-        df = reader.load(path)
-    return typed_index_feed(df)
+        return typed_index_feed(feed_of_lines(text_lines(spark.read, path), None, series_code, model))
+    return typed_index_feed(spark.read.format(fmt).load(path))
 
 
 def index_value(col: str = "index_value") -> Column:

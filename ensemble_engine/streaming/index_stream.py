@@ -14,6 +14,8 @@ only other state, so a stop at any point resumes without losing or repeating run
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,13 +137,15 @@ def archive_index_stream(
 
 
 def archive_feed_stream(
-    stream: DataFrame, archive_path: str, state_path: str, checkpoint_path: str, input_complete: bool = True
+    stream: DataFrame, archive_path: str, state_path: str, checkpoint_path: str, input_complete: bool = True,
+    rows_of: Callable[[DataFrame], DataFrame] = typed_index_feed,
 ) -> None:
-    """Run the incremental index archiver over what a stream of feed rows has available."""
+    """Run the incremental index archiver over what a stream has available. `rows_of` turns a batch
+    of the stream into feed rows."""
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        land_feed_batch(spark, batch, state_path, batch_id)
+        land_feed_batch(spark, rows_of(batch), state_path, batch_id)
         archive_complete_runs(spark, state_path, archive_path)
 
     query = (

@@ -1,21 +1,21 @@
-"""Streams over feeds that land as text: CSV deliveries of indices, JSON documents of stations.
+"""Feeds that land as text: CSV files of indices, JSON documents of stations.
 
-Both become the typed rows that the incremental archivers read, by column expressions alone.
+All become the typed rows that the archivers read, by column expressions alone. CSV files either
+hold deliveries with the time of each, or are snapshots of the history so far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schemas import INDEX_FEED_SCHEMA, PAYLOAD_SCHEMA
-
-# A CSV delivery has four named columns and one for the value, named after the series.
-DELIVERY_COLUMNS = ("time", "valid_time", "lead", "loaded_at")
-VALUE_SUFFIX = "_index"
-_CELLS = ", ".join(f"c{i} string" for i in range(len(DELIVERY_COLUMNS) + 1))
-_CELL_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+from ..plans.index import first_usable_deliveries
+from ..schemas import INDEX_ARCHIVE_SCHEMA, INDEX_RUN, PAYLOAD_SCHEMA
+from ..sources.archives import append_once
+from ..sources.headered_text import text_lines
+from ..sources.index_feed import feed_of_lines
+from .index_stream import archive_feed_stream
 
 # A landed station document: what is known of it outside its text, and the text.
 DOCUMENT_SCHEMA = T.StructType(
@@ -25,40 +25,48 @@ _CORRUPT = "_corrupt_record"
 _DOCUMENT_FIELDS = f"hourly map<string, array<string>>, {_CORRUPT} string"
 
 
-def _parsed(line: Column) -> Column:
-    return F.from_csv(line, _CELLS, _CELL_OPTIONS)
-
+def archive_csv_deliveries(
+    spark: SparkSession, landing_path: str, streams: DataFrame, archive_path: str, state_path: str,
+    checkpoint_path: str, input_complete: bool = True,
+) -> None:
+    """Archive index runs from the headered CSV files that land in folders `stream=<number>`.
 
-def _cells(parsed: Column) -> Column:
-    """A parsed line's cells without outer blanks."""
-    return F.array(*(F.trim(parsed[f"c{i}"]) for i in range(len(DELIVERY_COLUMNS) + 1)))
+    `streams` names the `series_code` and `model` of each `stream` number. See `feed_of_lines` for
+    what a file may look like, and `archive_feed_stream` for when a run is archived.
+    """
+    archive_feed_stream(text_lines(spark.readStream, landing_path), archive_path, state_path, checkpoint_path,
+                        input_complete, lambda lines: feed_of_lines(lines, streams))
 
 
-def csv_delivery_stream(spark: SparkSession, landing_path: str, streams: DataFrame) -> DataFrame:
-    """Feed rows of the headered CSV files that land in folders `stream=<number>`.
+def archive_snapshots(rows: DataFrame, archive_path: str) -> DataFrame:
+    """Append the runs of a feed whose files repeat the history so far, each once.
 
-    `streams` names the `series_code` and `model` of each `stream` number. A file holds whole
-    deliveries and is read in one piece, as its header says where each column is: columns are
-    found by name, without outer blanks, in any order. There is no member column.
+    `rows` comes from `feed_of_lines`. A run is taken whole from the first file that has days of it
+    within the archived leads; what later files say of it adds nothing. Files count in the order
+    in which they landed. Returns one row per added run.
     """
-    files = spark.readStream.text(landing_path, wholetext=True, recursiveFileLookup=True)
-    number = F.regexp_extract(F.col("_metadata.file_path"), r"stream=(-?\d+)/", 1).cast("long")
-    files = files.select(number.alias("stream"), F.split("value", "\r?\n").alias("lines"))
-    files = files.select("stream", _cells(_parsed(F.get("lines", F.lit(0)))).alias("names"),
-                         F.filter("lines", lambda line, i: (i > 0) & (F.trim(line) != "")).alias("lines"))
-    # Each line is parsed once, inside the explode.
-    rows = files.select("stream", "names", F.explode(F.transform("lines", _parsed)).alias("row"))
-    rows = rows.select("stream", "names", _cells(F.col("row")).alias("cells"))
-
-    def cell(name: str) -> Column:
-        text = F.get("cells", (F.array_position("names", name) - 1).cast("int"))
-        return F.when(text != "", text)
-
-    value = F.get(F.filter("cells", lambda _, i: F.get("names", i).endswith(VALUE_SUFFIX)), F.lit(0))
-    typed = rows.select("stream", *(cell(c).alias(c) for c in DELIVERY_COLUMNS),
-                        F.when(value != "", value).alias("index_value"), F.lit(None).alias("member"))
-    return typed.join(streams, "stream").select(
-        *(F.col(f.name).cast(f.dataType).alias(f.name) for f in INDEX_FEED_SCHEMA.fields))
+    # A file is one delivery.
+    rows = first_usable_deliveries(rows.withColumn("loaded_at", F.struct("modified", "file")))
+    return append_once(rows.sparkSession, rows, archive_path, INDEX_RUN, INDEX_ARCHIVE_SCHEMA)
+
+
+def archive_snapshot_stream(
+    spark: SparkSession, landing_path: str, streams: DataFrame, archive_path: str, checkpoint_path: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """`archive_snapshots` over what has landed under `landing_path` since the last call.
+
+    A file holds its runs whole, so the archive and the checkpoint are all the state there is."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+    def on_batch(lines: DataFrame, batch_id: int) -> None:
+        archive_snapshots(feed_of_lines(lines, streams), archive_path)
+
+    query = (text_lines(reader, landing_path).writeStream.foreachBatch(on_batch)
+             .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def json_document_stream(spark: SparkSession, landing_path: str) -> DataFrame:
