@@ -26,11 +26,15 @@ def rows_of_keys(
     on: Sequence[str],
     pushed: str | None = None,
     broadcast_max: int = BROADCAST_KEYS_MAX,
+    wide: bool = False,
 ) -> DataFrame:
     """Rows of `rows` whose `on` columns match a row of `keys`.
 
     `pushed` names one `on` column (a run date) whose range of key values also becomes a scan
     filter, so files or row groups of other dates are skipped.
+
+    `wide` rows are never shuffled: with too many keys to broadcast, other rows in that range
+    stay, and the caller leaves them out after summarising.
     """
     # The key set is computed once and reused by the size check, the pushed values and
     # the join.
@@ -39,6 +43,8 @@ def rows_of_keys(
         rows = within_values(rows, keys, pushed)
     if keys.count() <= broadcast_max:
         keys = F.broadcast(keys)
+    elif wide:
+        return rows
     return rows.join(keys, list(on), "left_semi")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,25 @@ def latest_run_per_stream(df: DataFrame, stream: Sequence[str], run_col: str) ->
     return df.groupBy(*stream).agg(F.max(run_col).alias(run_col))
 
 
+def of_first_delivery(
+    rows: DataFrame, run: Sequence[str], delivery: Sequence[str], cell: Sequence[str]
+) -> DataFrame:
+    """The rows of each run's first delivery, the one with the least `delivery` values.
+
+    `rows` has one row for each delivery and `cell` (such as a day), and one whose cell is null
+    for each delivery, so that deliveries without any other rows count too. First the earliest
+    delivery of each cell is found, combined where the rows are; what is left of a run then is a
+    row per cell, however often it was delivered. Rows without a cell are left out.
+    """
+    rest = [c for c in rows.columns if c not in (*run, *delivery, *cell)]
+    earliest = rows.groupBy(*run, *cell).agg(F.min_by(F.struct(*delivery, *rest), F.struct(*delivery)).alias("_row"))
+    earliest = earliest.select(*run, *cell, "_row.*")
+    order = F.struct(*delivery)
+    first = F.min(order).over(Window.partitionBy(*run))
+    return earliest.withColumn("_first", order.eqNullSafe(first)).where("_first").drop("_first").where(
+        F.col(cell[0]).isNotNull()).select(*rows.columns)
+
+
 def missing_days(runs: DataFrame, stream: Sequence[str], day_col: str, out_col: str) -> DataFrame:
     """Calendar days strictly inside each stream's span of days with no row.
 

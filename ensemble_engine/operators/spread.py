@@ -26,8 +26,9 @@ from ..schemas import (
 PAYLOAD_DAY = ("site_id", "model", "init_date", "payload_id", "forecast_date", "lead_time_days")
 
 
-def ensemble_spreads(daily: DataFrame) -> DataFrame:
-    """Every product's segment statistics per payload and day, from member-day rows."""
+def ensemble_spreads(daily: DataFrame, extra=()) -> DataFrame:
+    """Every product's segment statistics per payload and day, from member-day rows. `extra` names
+    per-payload columns carried along as further keys."""
     aggs = []
     for seg in TEMPERATURE_SEGMENTS + WIND_SPEED_SEGMENTS:
         aggs += spread_aggs(F.col(seg), seg)
@@ -38,12 +39,13 @@ def ensemble_spreads(daily: DataFrame) -> DataFrame:
         aggs.append(mean_cos(F.col(seg)).alias(f"_{seg}_x"))
         aggs.append(mean_sin(F.col(seg)).alias(f"_{seg}_y"))
     aggs.append(F.bool_or("has_morning").alias("has_morning"))
-    spreads = daily.groupBy(*PAYLOAD_DAY).agg(*aggs)
+    spreads = daily.groupBy(*PAYLOAD_DAY, *extra).agg(*aggs)
     circular = []
     for seg in WIND_DIRECTION_SEGMENTS:
         circular += circular_summary(F.col(f"_{seg}_x"), F.col(f"_{seg}_y"), seg)
     return spreads.select(
         *PAYLOAD_DAY,
+        *extra,
         *TEMPERATURE_VALUE_COLUMNS,
         *WIND_SPEED_VALUE_COLUMNS,
         *circular,

@@ -143,12 +143,12 @@ def archive_station_runs(
     payloads = typed_payloads(payloads)
     if quarantine_path is not None:
         set_aside_payloads(spark, payloads, quarantine_path)
-    # Only the payloads of runs that some archive lacks are unpacked; a run keeps all its
-    # deliveries, so its chosen payload is the same as over the whole feed.
+    # Only the payloads of runs that some archive lacks are unpacked, unless these are very many; a
+    # run keeps all its deliveries, so its chosen payload is the same as over the whole feed.
     archives = [(path, STATION_ARCHIVES[name]) for name, path in archive_paths.items()]
     missing = unarchived_runs(spark, payloads, archives, STATION_RUN, fmt)
-    payloads = rows_of_keys(payloads, missing, STATION_RUN, pushed="init_date")
-    spreads = run_spreads(payloads).checkpoint(eager=True)
+    payloads = rows_of_keys(payloads, missing, STATION_RUN, pushed="init_date", wide=True)
+    spreads = run_spreads(payloads, products=[n for n in STATION_ARCHIVES if n in archive_paths]).checkpoint(eager=True)
     out = None
     for name, schema in STATION_ARCHIVES.items():
         if name not in archive_paths:

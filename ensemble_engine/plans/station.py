@@ -5,15 +5,15 @@ delivered several times; it uses its valid payload with the earliest `received_a
 the least `payload_id`. Hours are reduced per member and day first (daypart means, peaks,
 circular mean directions), then spread across members per day.
 
-Plan shape: payloads are exploded into member-hour rows inside the task that reads them;
-one fused aggregate per (payload, member, day) and one per (payload, day) follow, each
-combined map-side. The chosen payload of each run comes from a light second read of the
-payload metadata and is applied with an equi-join on (run, payload_id) at the aggregated
-level, so hot runs with many deliveries spread over many tasks.
+Plan shape: payloads are read once and exploded into member-hour rows inside the task that
+reads them, with the variables that the product needs and no others. One fused aggregate per
+(payload, member, day) and one per (payload, day) follow, each combined map-side. One more row
+per payload goes along, so that each run's payload is chosen from the aggregated rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +21,25 @@ from pyspark.sql import functions as F
 
 from ..functions.timeparts import parse_hourly_time
 from ..operators.members import member_daily
-from ..operators.runs import missing_days
+from ..operators.runs import missing_days, of_first_delivery
 from ..operators.spread import PRODUCT_COLUMNS, ensemble_spreads
-from ..schemas import DAYPARTS, LEAD_MAX, LEAD_MIN, STATION_ARCHIVES, STATION_RUN, STATION_STREAM
+from ..schemas import (
+    DAYPARTS,
+    LEAD_MAX,
+    LEAD_MIN,
+    MEMBER_HOURS_SCHEMA,
+    STATION_ARCHIVES,
+    STATION_RUN,
+    STATION_STREAM,
+    column_names,
+)
 from ..sources.payloads import (
+    PAYLOAD_META,
     TIME_KEY,
+    VARIABLES,
+    hours_of_series,
     member_inventory,
-    PAYLOAD_META,
     payload_quarantine,
-    spread_payloads,
     typed_payloads,
     unpack_member_hours,
     valid_payloads,
@@ -39,21 +49,24 @@ from ..tables import read_table, reused
 
 _PARTS = [name for name, _, _ in DAYPARTS]
 
+# A run uses its valid payload that comes first by these.
+DELIVERY = ("received_at", "payload_id")
 
-def _first_received(payloads: DataFrame) -> DataFrame:
-    """(site_id, model, init_date, payload_id) of the payload each run uses: its valid
-    payload with the earliest `received_at`, then the least `payload_id`."""
-    first = F.min(F.struct("received_at", "payload_id"))
-    return payloads.groupBy(*STATION_RUN).agg(first["payload_id"].alias("payload_id"))
-
-
-def _keep_chosen(df: DataFrame, chosen: DataFrame) -> DataFrame:
-    return df.join(chosen, [*STATION_RUN, "payload_id"], "inner")
+# The hourly variable that each member-day statistic is made from, and those of each product.
+MEMBER_STATISTICS = (
+    {f"{p}_mean": "temperature" for p in _PARTS} | {"daily_max": "temperature"}
+    | {f"{p}_max": "wind_speed" for p in _PARTS} | {f"{p}_gust_max": "wind_gust" for p in _PARTS}
+    | {f"{p}_dir": "wind_direction" for p in _PARTS})
+PRODUCT_VARIABLES = {
+    "temperature": ("temperature",),
+    "wind_speed": ("wind_speed", "wind_gust"),
+    "wind_direction": ("wind_direction",),
+}
 
 
 def station_member_hours(payloads: DataFrame) -> DataFrame:
     """Every valid payload unpacked to one typed row per complete member and hour."""
-    return unpack_member_hours(prepared_payloads(payloads))
+    return unpack_member_hours(prepared_payloads(payloads)).select(*column_names(MEMBER_HOURS_SCHEMA))
 
 
 def prepared_payloads(payloads: DataFrame) -> DataFrame:
@@ -61,78 +74,86 @@ def prepared_payloads(payloads: DataFrame) -> DataFrame:
     return typed_payloads(payloads).select(*PAYLOAD_META, "hourly")
 
 
-def daily_with_choice(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Member-day rows of every valid payload, and the payload each run uses.
-
-    Both are plain relations, so a product computes only the statistics it selects. The
-    choice keeps only each payload's keys.
-    """
-    payloads = prepared_payloads(payloads)
-    chosen = _first_received(valid_payloads(payloads).select(*PAYLOAD_META))
-    return member_daily(unpack_member_hours(payloads)), chosen
-
-
-def run_member_daily(payloads: DataFrame) -> DataFrame:
-    """Per run, member and day of the run's chosen payload: all member-day statistics."""
-    daily, chosen = daily_with_choice(payloads)
-    return _keep_chosen(daily, chosen)
+def run_member_daily(payloads: DataFrame, statistics: Sequence[str] = MEMBER_STATISTICS) -> DataFrame:
+    """Per run, member and day of the run's chosen payload: the member-day `statistics`."""
+    hours = unpack_member_hours(prepared_payloads(payloads), _variables_of(statistics), marked=True)
+    cell = ["forecast_date", "lead_time_days", "member"]
+    daily = member_daily(hours, ["received_at"]).select(*STATION_RUN, *DELIVERY, *cell, *statistics)
+    return of_first_delivery(daily, STATION_RUN, DELIVERY, cell).drop("received_at")
 
 
 def member_daily_temperature(payloads: DataFrame) -> DataFrame:
-    return run_member_daily(payloads).select(
-        *STATION_RUN, "member", "forecast_date", "lead_time_days",
-        *[f"{p}_mean" for p in _PARTS], "daily_max",
-    )
+    return _of_members(payloads, [*(f"{p}_mean" for p in _PARTS), "daily_max"])
 
 
 def member_daily_wind(payloads: DataFrame) -> DataFrame:
-    return run_member_daily(payloads).select(
-        *STATION_RUN, "member", "forecast_date", "lead_time_days",
-        *[f"{p}_max" for p in _PARTS], *[f"{p}_gust_max" for p in _PARTS],
-    )
+    return _of_members(payloads, [*(f"{p}_max" for p in _PARTS), *(f"{p}_gust_max" for p in _PARTS)])
 
 
 def member_daily_direction(payloads: DataFrame) -> DataFrame:
-    return run_member_daily(payloads).select(
-        *STATION_RUN, "member", "forecast_date", "lead_time_days", *[f"{p}_dir" for p in _PARTS],
-    )
+    return _of_members(payloads, [f"{p}_dir" for p in _PARTS])
+
+
+def _of_members(payloads: DataFrame, statistics: Sequence[str]) -> DataFrame:
+    return run_member_daily(payloads, statistics).select(
+        *STATION_RUN, "member", "forecast_date", "lead_time_days", *statistics)
+
+
+def _variables_of(statistics: Sequence[str]) -> list[str]:
+    """The hourly variables that these member-day statistics are made from."""
+    return [v for v in VARIABLES if any(MEMBER_STATISTICS[s] == v for s in statistics)]
+
 
+def _product_variables(products: Sequence[str]) -> list[str]:
+    return [v for v in VARIABLES if any(v in PRODUCT_VARIABLES[p] for p in products)]
 
-def run_spreads(payloads: DataFrame, lo: int = LEAD_MIN, hi: int = LEAD_MAX) -> DataFrame:
-    """All three products' columns per run and day with lead lo..hi and a morning hour.
+
+def _spreads_of_hours(hours: DataFrame, products: Sequence[str], lo: int, hi: int) -> DataFrame:
+    # The rows that stand for whole payloads have no lead, and are needed to choose among them.
+    daily = member_daily(hours, ["received_at"]).where(
+        F.col("lead_time_days").isNull() | F.col("lead_time_days").between(lo, hi))
+    columns = [c for p in products for c in PRODUCT_COLUMNS[p]]
+    day = ["forecast_date", "lead_time_days"]
+    spreads = ensemble_spreads(daily, ["received_at"]).select(*STATION_RUN, *DELIVERY, *day, *columns, "has_morning")
+    return of_first_delivery(spreads, STATION_RUN, DELIVERY, day).drop(*DELIVERY)
+
+
+def day_spreads(payloads: DataFrame, lo: int, hi: int, products: Sequence[str] = tuple(STATION_ARCHIVES)) -> DataFrame:
+    """`run_spreads` with the days that have no morning hours too, told apart by `has_morning`."""
+    hours = unpack_member_hours(prepared_payloads(payloads), _product_variables(products), marked=True)
+    return _spreads_of_hours(hours, products, lo, hi)
+
+
+def run_spreads(
+    payloads: DataFrame, lo: int = LEAD_MIN, hi: int = LEAD_MAX, products: Sequence[str] = tuple(STATION_ARCHIVES)
+) -> DataFrame:
+    """The columns of `products` per run and day with lead lo..hi and a morning hour.
 
     Days without morning hours are dropped; a day without evening hours keeps null
     evening cells.
     """
-    daily, chosen = daily_with_choice(payloads)
-    return spreads_from_daily(daily, chosen, lo, hi)
+    return day_spreads(payloads, lo, hi, products).where("has_morning").drop("has_morning")
 
 
-def spreads_from_hours(
-    hours: DataFrame, chosen: DataFrame, lo: int = LEAD_MIN, hi: int = LEAD_MAX
+def spreads_of_series(
+    series: DataFrame, products: Sequence[str] = tuple(STATION_ARCHIVES), lo: int = LEAD_MIN, hi: int = LEAD_MAX
 ) -> DataFrame:
-    """`run_spreads` from landed member-hour rows and the payload chosen for each run."""
-    return spreads_from_daily(member_daily(hours), chosen, lo, hi)
+    """`run_spreads` from stored `member_series` rows, of which only what `products` need is read."""
+    hours = hours_of_series(series, _product_variables(products), marked=True)
+    return _spreads_of_hours(hours, products, lo, hi).where("has_morning").drop("has_morning")
 
 
-def spreads_from_daily(
-    daily: DataFrame, chosen: DataFrame, lo: int = LEAD_MIN, hi: int = LEAD_MAX
+def spreads_from_hours(
+    hours: DataFrame, chosen: DataFrame, lo: int = LEAD_MIN, hi: int = LEAD_MAX
 ) -> DataFrame:
-    """Spread across members of member-day rows, kept for each run's chosen payload.
+    """`run_spreads` from landed member-hour rows and the payload chosen for each run.
 
     The choice is applied after both aggregates, on one row per payload and day, so a
     run with many deliveries is spread over many tasks until then.
     """
-    daily = daily.where(F.col("lead_time_days").between(lo, hi))
+    daily = member_daily(hours).where(F.col("lead_time_days").between(lo, hi))
     spreads = ensemble_spreads(daily).where(F.col("has_morning"))
-    return _keep_chosen(spreads, chosen).drop("payload_id", "has_morning")
-
-
-def day_spreads(payloads: DataFrame, lo: int, hi: int) -> DataFrame:
-    """`run_spreads` with the days that have no morning hours too, told apart by `has_morning`."""
-    daily, chosen = daily_with_choice(payloads)
-    daily = daily.where(F.col("lead_time_days").between(lo, hi))
-    return _keep_chosen(ensemble_spreads(daily), chosen).drop("payload_id")
+    return spreads.join(chosen, [*STATION_RUN, "payload_id"]).drop("payload_id", "has_morning")
 
 
 def product_rows(spreads: DataFrame, product: str) -> DataFrame:
@@ -143,15 +164,15 @@ def product_rows(spreads: DataFrame, product: str) -> DataFrame:
 
 
 def temperature_outlook(payloads: DataFrame) -> DataFrame:
-    return product_rows(run_spreads(payloads), "temperature")
+    return product_rows(run_spreads(payloads, products=["temperature"]), "temperature")
 
 
 def wind_speed_outlook(payloads: DataFrame) -> DataFrame:
-    return product_rows(run_spreads(payloads), "wind_speed")
+    return product_rows(run_spreads(payloads, products=["wind_speed"]), "wind_speed")
 
 
 def wind_direction_outlook(payloads: DataFrame) -> DataFrame:
-    return product_rows(run_spreads(payloads), "wind_direction")
+    return product_rows(run_spreads(payloads, products=["wind_direction"]), "wind_direction")
 
 
 def received_by(payloads: DataFrame, instant: datetime | str) -> DataFrame:
@@ -259,67 +280,61 @@ def station_pending_runs(payloads: DataFrame, archives: dict[str, DataFrame]) ->
 # Path-level entry points: each reads the landed tables under `tables_dir`.
 
 
-def payloads_of_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed payloads, a table of few large files, dealt to all cores."""
-    payloads = read_table(spark, tables_dir, "station_payloads")
-    return spread_payloads(payloads, spark.sparkContext.defaultParallelism)
-
-
 def station_member_hours_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return station_member_hours(payloads_of_tables(spark, tables_dir))
+    return station_member_hours(read_table(spark, tables_dir, "station_payloads"))
 
 
 def payload_members_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return member_inventory(payloads_of_tables(spark, tables_dir))
+    return member_inventory(read_table(spark, tables_dir, "station_payloads"))
 
 
 def station_payload_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payload_quarantine(typed_payloads(payloads_of_tables(spark, tables_dir)))
+    return payload_quarantine(typed_payloads(read_table(spark, tables_dir, "station_payloads")))
 
 
 def member_daily_temperature_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return member_daily_temperature(payloads_of_tables(spark, tables_dir))
+    return member_daily_temperature(read_table(spark, tables_dir, "station_payloads"))
 
 
 def member_daily_wind_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return member_daily_wind(payloads_of_tables(spark, tables_dir))
+    return member_daily_wind(read_table(spark, tables_dir, "station_payloads"))
 
 
 def member_daily_direction_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return member_daily_direction(payloads_of_tables(spark, tables_dir))
+    return member_daily_direction(read_table(spark, tables_dir, "station_payloads"))
 
 
 def member_matrix_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members side by side for the daily maximum temperature."""
-    daily = run_member_daily(payloads_of_tables(spark, tables_dir))
+    daily = run_member_daily(read_table(spark, tables_dir, "station_payloads"))
     return member_matrix(daily, "daily_max")
 
 
 def temperature_outlook_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return temperature_outlook(payloads_of_tables(spark, tables_dir))
+    return temperature_outlook(read_table(spark, tables_dir, "station_payloads"))
 
 
 def wind_speed_outlook_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wind_speed_outlook(payloads_of_tables(spark, tables_dir))
+    return wind_speed_outlook(read_table(spark, tables_dir, "station_payloads"))
 
 
 def wind_direction_outlook_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wind_direction_outlook(payloads_of_tables(spark, tables_dir))
+    return wind_direction_outlook(read_table(spark, tables_dir, "station_payloads"))
 
 
 def station_delivery_audit_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return station_delivery_audit(payloads_of_tables(spark, tables_dir))
+    return station_delivery_audit(read_table(spark, tables_dir, "station_payloads"))
 
 
 def station_run_gaps_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return station_run_gaps(payloads_of_tables(spark, tables_dir))
+    return station_run_gaps(read_table(spark, tables_dir, "station_payloads"))
 
 
 def station_pending_runs_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives = {
         name: read_table(spark, tables_dir, f"{name}_archive") for name in STATION_ARCHIVES
     }
-    return station_pending_runs(payloads_of_tables(spark, tables_dir), archives)
+    return station_pending_runs(read_table(spark, tables_dir, "station_payloads"), archives)
 
 
 # Reference SQL (DuckDB, over the landed tables as views) stating what the station

@@ -22,7 +22,7 @@ from ..schemas import (
 )
 from ..tables import read_table
 from .index import index_history
-from .station import RUN_MEMBER_DAILY_SQL, circular_sql, day_spreads, linear_sql, payloads_of_tables
+from .station import RUN_MEMBER_DAILY_SQL, circular_sql, day_spreads, linear_sql
 
 # A bound missed by no more than this still counts as held.
 HIT_TOLERANCE = 1e-9
@@ -106,7 +106,7 @@ def index_forecast_verification_from_tables(spark: SparkSession, tables_dir: str
 
 
 def station_forecast_verification_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return station_forecast_verification(payloads_of_tables(spark, tables_dir))
+    return station_forecast_verification(read_table(spark, tables_dir, "station_payloads"))
 
 
 def station_complete_outlook_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,9 @@ payload into member-hour rows inside the task that read it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +29,9 @@ WIND_SPEED_KEY = "wind_speed_10m"
 WIND_DIRECTION_KEY = "wind_direction_10m"
 WIND_GUST_KEY = "wind_gusts_10m"
 TIME_KEY = "time"
+VARIABLE_KEYS = {"temperature": TEMPERATURE_KEY, "wind_speed": WIND_SPEED_KEY,
+                 "wind_direction": WIND_DIRECTION_KEY, "wind_gust": WIND_GUST_KEY}
+VARIABLES = tuple(VARIABLE_KEYS)
 
 PAYLOAD_META = ("payload_id", "site_id", "model", "init_date", "received_at")
 
@@ -148,66 +154,54 @@ def spread_payloads(payloads: DataFrame, tasks: int) -> DataFrame:
     """Payloads dealt to `tasks` tasks before they are unpacked.
 
     A payload unpacks into thousands of member-hour rows. A feed landed as a few large files
-    gives few scan tasks, which would do all of that work; a feed of many files needs no
-    spreading, and the products never add it by themselves.
+    gives few scan tasks, which would do all of that work. A feed of many files needs no
+    spreading; neither products nor jobs add it by themselves.
     """
     return payloads.repartition(tasks, "payload_id")
 
 
-def unpack_member_hours(payloads: DataFrame) -> DataFrame:
-    """One typed row per valid payload, complete member and hour.
+def member_series(payloads: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
+    """One row per valid payload: its metadata, `times` (its hours), `members`, and a column per
+    variable with the members' series as texts, in the order of `members`. A member without gusts
+    has a null series of them."""
+    hourly = F.col("hourly")
+    found = valid_payloads(payloads).select(
+        *(c for c in PAYLOAD_META if c in payloads.columns), "hourly", complete_members(hourly).alias("members"),
+        F.transform(F.element_at(hourly, F.lit(TIME_KEY)), parse_hourly_time).alias("times"))
+    return found.select("*", *(F.transform("members", partial(_series, hourly, VARIABLE_KEYS[v])).alias(v)
+                               for v in variables)).drop("hourly")
+
+
+def hours_of_series(series: DataFrame, variables: Sequence[str] = VARIABLES, marked: bool = False) -> DataFrame:
+    """`member_series` rows, also stored ones, as one typed row per member and hour. Variables that
+    aren't asked for are null, and their series aren't read.
 
-    The time axis is parsed once per payload. The payload's members are then turned into
-    an array of per-member series (one map lookup per member and variable) and zipped
-    with the parsed axis by position. A member without a gust series gets null gusts.
+    With `marked`, each payload has one more row, with no member and no time, so a valid payload is
+    there even if it has no hours.
     """
-    hourly = F.col("hourly")
-    members = F.transform(
-        complete_members(hourly),
-        lambda s: F.struct(
-            s.alias("member"),
-            _series(hourly, TEMPERATURE_KEY, s).alias("t"),
-            _series(hourly, WIND_SPEED_KEY, s).alias("ws"),
-            _series(hourly, WIND_DIRECTION_KEY, s).alias("wd"),
-            _series(hourly, WIND_GUST_KEY, s).alias("wg"),
-        ),
-    )
-    meta = ["payload_id", "site_id", "model", "init_date"]
-    per_payload = valid_payloads(payloads).select(
-        *meta,
-        F.transform(F.element_at(hourly, F.lit(TIME_KEY)), parse_hourly_time).alias("_times"),
-        members.alias("_members"),
-    )
-    per_member = per_payload.select(*meta, "_times", F.explode("_members").alias("_m"))
-    hours = per_member.select(
-        *meta,
-        F.col("_m.member").alias("member"),
-        F.inline(
-            F.transform(
-                F.col("_times"),
-                lambda ts, i: F.struct(
-                    ts.alias("time"),
-                    F.get(F.col("_m.t"), i).alias("_t"),
-                    F.get(F.col("_m.ws"), i).alias("_ws"),
-                    F.get(F.col("_m.wd"), i).alias("_wd"),
-                    F.get(F.col("_m.wg"), i).alias("_wg"),
-                ),
-            )
-        ),
-    )
-    day = F.to_date(F.col("time"))
-    return hours.select(
-        *meta,
-        "member",
-        "time",
-        day.alias("forecast_date"),
-        F.hour(F.col("time")).alias("hour"),
+    meta = [c for c in PAYLOAD_META if c in series.columns]
+    members = F.transform("members", lambda m, i: F.struct(
+        m.alias("member"), *(F.get(v, i).alias(v) for v in variables)))
+    hours = F.col("times")
+    if marked:
+        none = F.get(members, F.lit(-1))
+        members = F.concat(members, F.array(none))
+        hours = F.when(F.col("_m").isNull(), F.array(F.lit(None).cast("timestamp_ntz"))).otherwise(hours)
+    per_member = series.select(*meta, "times", F.explode(members).alias("_m"))
+    # A series that a member lacks is filled up with nulls.
+    series_of = [F.coalesce(F.col(f"_m.{v}"), F.array().cast("array<string>")) for v in variables]
+    rows = per_member.select(*meta, F.col("_m.member").alias("member"), F.inline(
+        F.arrays_zip(hours, *series_of)).alias("time", *variables))
+    day, nothing = F.to_date("time"), F.lit(None).cast("double")
+    return rows.select(
+        *meta, "member", "time", day.alias("forecast_date"), F.hour("time").alias("hour"),
         lead_days(day, F.col("init_date")).alias("lead_time_days"),
-        _value(F.col("_t")).alias("temperature"),
-        _value(F.col("_ws")).alias("wind_speed"),
-        _value(F.col("_wd")).alias("wind_direction"),
-        _value(F.col("_wg")).alias("wind_gust"),
-    )
+        *((_value(F.col(v)) if v in variables else nothing).alias(v) for v in VARIABLES))
+
+
+def unpack_member_hours(payloads: DataFrame, variables: Sequence[str] = VARIABLES, marked: bool = False) -> DataFrame:
+    """One typed row per valid payload, complete member and hour; see `hours_of_series`."""
+    return hours_of_series(member_series(payloads, variables), variables, marked)
 
 
 def member_inventory(payloads: DataFrame) -> DataFrame:

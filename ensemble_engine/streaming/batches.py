@@ -64,26 +64,20 @@ def committed_batches(spark: SparkSession, base: str) -> list[str]:
     return out
 
 
-def read_batches(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
-    """All committed batches under `base` as one DataFrame (empty if none)."""
-    paths = committed_batches(spark, base)
+def last_batch(spark: SparkSession, base: str) -> int | None:
+    """The greatest number of a batch folder under `base`."""
+    numbers = [int(path.rpartition("batch_id=")[2]) for path in _children(spark, base)]
+    return max(numbers, default=None)
+
+
+def read_batches(
+    spark: SparkSession, base: str, schema: T.StructType, batch_ids: list[int] | None = None
+) -> DataFrame:
+    """The committed batches under `base` as one DataFrame, all or those named (empty if none)."""
+    if batch_ids is None:
+        paths = committed_batches(spark, base)
+    else:
+        paths = [p for b in batch_ids if (p := committed_attempt(spark, base, b))]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths).select(*[f.name for f in schema.fields])
-
-
-def read_settled(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
-    """Run keys an incremental job has already settled (archived, or found archived)."""
-    fs, hpath = _fs(spark, base)
-    if not fs.exists(hpath):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(base).select(*[f.name for f in schema.fields])
-
-
-def mark_settled(keys: DataFrame, base: str) -> None:
-    """Record run keys as settled, so later calls do not check them against the archive.
-
-    Keys are recorded only after their runs were appended (or found in the archive); a
-    stop in between leaves them unsettled, and the next call checks them again.
-    """
-    keys.write.mode("append").parquet(base)

@@ -1,119 +1,66 @@
 """Incremental index archiving: runs are archived as feed rows land, each run once.
 
 Feed files are read as a file stream in `loaded_at` order. Every micro-batch is landed
-idempotently, together with a small run index (one row per run and batch); the index
-decides which runs' first deliveries are complete, and only those runs' rows are read
-back from the landed history, summarised and appended once to the archive. A delivery is complete once the stream has
-seen a later `loaded_at` (the stream is in `loaded_at` order), or when the available input
-is exhausted. A run whose first delivery spans several batches is therefore summarised
-whole, and later deliveries of an archived run add nothing.
-
-The stream's progress lives in its checkpoint; the landed rows and the archive are the
-only other state, so a stop at any point resumes without losing or repeating runs.
+idempotently. A run is decided once the stream has seen a later `loaded_at` than that of its first
+delivery, or when the available input is exhausted; its rows are then read back from the batches
+that hold them, summarised and appended once to the archive. A run whose first delivery spans
+several batches is therefore summarised whole, and later deliveries of an archived run add nothing.
+
+The stream's progress lives in its checkpoint; the landed rows, the runs still waited for and the
+archive are the only other state, so a stop at any point resumes without losing or repeating runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..plans.index import summarise_runs
+from ..operators.joins import rows_of_keys
+from ..plans.index import FEED_RUN, summarise_runs
 from ..schemas import INDEX_ARCHIVE_SCHEMA, INDEX_FEED_SCHEMA, INDEX_RUN
-from ..sources.archives import PARQUET, append_once, archive_exists, read_archive
+from ..sources.archives import PARQUET, append_once
 from ..sources.index_feed import typed_index_feed
-from ..operators.joins import rows_of_keys, within_values
-from ..operators.runs import earliest_per_run
-from .batches import mark_settled, read_batches, read_settled, write_batch_once
-
-FEED_RUN = ["series_code", "model", "time"]
-
-
-# Runs the archiver has settled: appended, or found already archived.
-SETTLED_SCHEMA = T.StructType(
-    [
-        T.StructField("series_code", T.StringType()),
-        T.StructField("model", T.StringType()),
-        T.StructField("time", T.DateType()),
-    ]
-)
-# Per batch and run: its earliest and latest `loaded_at` in that batch. This small index
-# (one row per run and batch) decides which runs are complete without rescanning the
-# landed rows.
-RUN_INDEX_SCHEMA = T.StructType(
-    [
-        T.StructField("series_code", T.StringType()),
-        T.StructField("model", T.StringType()),
-        T.StructField("time", T.DateType()),
-        T.StructField("loaded_at", T.TimestampNTZType()),
-        T.StructField("last_loaded_at", T.TimestampNTZType()),
-    ]
-)
-def land_feed_batch(spark: SparkSession, batch: DataFrame, state_path: str, batch_id: int) -> None:
-    """Land one batch of feed rows and its run index, each once.
+from .batches import read_batches, write_batch_once
+from .run_state import settle_runs
+
+# Folder of the landed rows under a state path.
+LANDED = "landed"
+
+
+def land_feed_batch(spark: SparkSession, batch: DataFrame, state_path: str, archive_path: str, batch_id: int) -> None:
+    """Land one batch of feed rows, once, and archive the runs that it decides.
 
     Rows are sorted by run date within each file so that Parquet statistics let a read of
     a few runs skip the row groups of other dates.
     """
-    # The batch feeds two writes; it is cached for them (a lost block is re-read from the
-    # batch's source files).
-    batch = typed_index_feed(batch).persist()
-    try:
-        write_batch_once(
-            spark, batch.sortWithinPartitions("time", "series_code", "model"),
-            f"{state_path}/landed", batch_id,
-        )
-        run_index = batch.where(F.col("time").isNotNull()).groupBy(*FEED_RUN).agg(
-            F.min("loaded_at").alias("loaded_at"), F.max("loaded_at").alias("last_loaded_at")
-        )
-        write_batch_once(spark, run_index, f"{state_path}/runs", batch_id)
-    finally:
-        batch.unpersist()
-
-
-def _complete_first_deliveries(run_index: DataFrame, settled: DataFrame, drain: bool) -> DataFrame:
-    """First deliveries (run keys + loaded_at) that are complete and not settled yet."""
-    first = earliest_per_run(run_index, FEED_RUN, "loaded_at")
-    if not drain:
-        seen = run_index.agg(F.max("last_loaded_at")).first()[0]
-        if seen is None:
-            return first.limit(0)
-        first = first.where(F.col("loaded_at") < F.lit(str(seen)).cast("timestamp_ntz"))
-    return first.join(settled, FEED_RUN, "left_anti")
-
-
-def archive_complete_runs(
-    spark: SparkSession, state_path: str, archive_path: str, drain: bool = False
-) -> DataFrame | None:
-    """Append every complete, unarchived run of the landed rows; returns the appended runs.
-
-    Runs already settled by an earlier call are skipped without reading the archive; the
-    remaining candidates are checked against the archive partitions of their run dates
-    only, so a call's cost follows the newly complete runs, not the archive's size.
+    rows = typed_index_feed(batch).sortWithinPartitions("time", "series_code", "model")
+    write_batch_once(spark, rows, f"{state_path}/{LANDED}", batch_id)
+    landed = read_batches(spark, f"{state_path}/{LANDED}", INDEX_FEED_SCHEMA, [batch_id])
+    found = landed.where(F.col("time").isNotNull()).groupBy(*FEED_RUN).agg(
+        F.min("loaded_at").alias("loaded_at"), F.max("loaded_at").alias("last_loaded_at")).checkpoint(eager=True)
+    seen = found.agg(F.max("last_loaded_at")).first()[0]
+    archive_decided_runs(spark, state_path, archive_path, batch_id, found, seen)
+
+
+def archive_decided_runs(
+    spark: SparkSession, state_path: str, archive_path: str, batch_id: int | None = None,
+    found: DataFrame | None = None, seen: datetime | None = None,
+) -> None:
+    """Append every run that is decided after a batch, or all that are left when there is none.
+
+    Only the batches that hold these runs are read back, and only the archive partitions of their
+    run dates are checked, so a call's cost follows the newly complete runs.
     """
-    run_index = read_batches(spark, f"{state_path}/runs", RUN_INDEX_SCHEMA)
-    settled = read_settled(spark, f"{state_path}/settled", SETTLED_SCHEMA)
-    candidates = _complete_first_deliveries(run_index, settled, drain).checkpoint(eager=True)
-    if candidates.isEmpty():
-        return None
-    runs = candidates
-    if archive_exists(spark, archive_path):
-        archived = read_archive(spark, archive_path, INDEX_ARCHIVE_SCHEMA).select(
-            "series_code", "model", F.col("init_date").alias("time")
-        )
-        archived = within_values(archived, candidates, "time").distinct()
-        runs = candidates.join(archived, FEED_RUN, "left_anti")
-    runs = runs.checkpoint(eager=True)
-    written = None
-    if not runs.isEmpty():
-        landed = read_batches(spark, f"{state_path}/landed", INDEX_FEED_SCHEMA)
+
+    def archive(runs: DataFrame, batches: list[int]) -> None:
+        landed = read_batches(spark, f"{state_path}/{LANDED}", INDEX_FEED_SCHEMA, batches)
         landed = rows_of_keys(landed, runs, [*FEED_RUN, "loaded_at"], pushed="time")
-        rows = summarise_runs(landed, runs)
-        written = append_once(spark, rows, archive_path, INDEX_RUN, INDEX_ARCHIVE_SCHEMA, PARQUET)
-    mark_settled(candidates.select(*FEED_RUN), f"{state_path}/settled")
-    return written
+        append_once(spark, summarise_runs(landed, runs), archive_path, INDEX_RUN, INDEX_ARCHIVE_SCHEMA, PARQUET)
+
+    settle_runs(spark, state_path, batch_id, found, seen, FEED_RUN, ["loaded_at"], INDEX_FEED_SCHEMA, archive)
 
 
 def archive_index_stream(
@@ -145,8 +92,7 @@ def archive_feed_stream(
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        land_feed_batch(spark, rows_of(batch), state_path, batch_id)
-        archive_complete_runs(spark, state_path, archive_path)
+        land_feed_batch(spark, rows_of(batch), state_path, archive_path, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(on_batch)
@@ -157,4 +103,4 @@ def archive_feed_stream(
     query.awaitTermination()
     if input_complete:
         # Every delivery has fully landed: the last ones are complete as well.
-        archive_complete_runs(spark, state_path, archive_path, drain=True)
+        archive_decided_runs(spark, state_path, archive_path)

@@ -16,20 +16,12 @@ from pyspark.sql import types as T
 
 from ..operators.joins import rows_of_keys, within_values
 from ..plans.jobs import PAYLOAD_QUARANTINE_SCHEMA
-from ..plans.station import product_rows, spreads_from_hours
+from ..plans.station import DELIVERY, product_rows, spreads_from_hours
 from ..schemas import MEMBER_HOURS_SCHEMA, PAYLOAD_SCHEMA, STATION_ARCHIVES, STATION_RUN, column_names
 from ..sources.archives import append_once, archive_exists, read_archive
 from ..sources.payloads import typed_payloads, unpack_member_hours, with_rejection
-from .batches import mark_settled, read_batches, read_settled, write_batch_once
-
-# Runs the archiver has settled: appended to every archive lacking them, or found there.
-SETTLED_SCHEMA = T.StructType(
-    [
-        T.StructField("site_id", T.LongType()),
-        T.StructField("model", T.StringType()),
-        T.StructField("init_date", T.DateType()),
-    ]
-)
+from .batches import read_batches, write_batch_once
+from .run_state import settle_runs
 
 PAYLOAD_INDEX_SCHEMA = T.StructType(
     [
@@ -85,61 +77,41 @@ def read_landed_quarantine(spark: SparkSession, state_path: str) -> DataFrame:
     return read_batches(spark, f"{state_path}/quarantine", PAYLOAD_QUARANTINE_SCHEMA)
 
 
-def _decided_runs(spark: SparkSession, state_path: str, drain: bool) -> DataFrame:
-    """(run, payload_id) of every run whose chosen payload can no longer change."""
-    index = read_batches(spark, f"{state_path}/payloads", PAYLOAD_INDEX_SCHEMA)
-    chosen = (
-        index.where(F.col("reason").isNull())
-        .groupBy(*STATION_RUN)
-        .agg(F.min(F.struct("received_at", "payload_id")).alias("_first"))
-        .select(*STATION_RUN, F.col("_first.received_at").alias("received_at"),
-                F.col("_first.payload_id").alias("payload_id"))
-    )
-    if not drain:
-        seen = index.agg(F.max("received_at")).first()[0]
-        if seen is None:
-            return chosen.limit(0).drop("received_at")
-        chosen = chosen.where(F.col("received_at") < F.lit(str(seen)).cast("timestamp_ntz"))
-    return chosen.drop("received_at")
-
-
 def archive_decided_runs(
-    spark: SparkSession, state_path: str, archive_paths: dict[str, str], drain: bool = False
+    spark: SparkSession, state_path: str, archive_paths: dict[str, str], batch_id: int | None = None
 ) -> None:
-    """Append the products of every decided run to each archive that lacks it.
+    """Append the products of every run that is decided after a batch, or of all that are left when
+    there is none, to each archive that lacks it.
 
-    Runs settled by an earlier call are skipped without reading the archives; the rest
-    are checked against the archive partitions of their run dates only.
+    Runs are checked against the archive partitions of their run dates only, and only the batches
+    that hold their payloads are read back.
     """
-    settled = read_settled(spark, f"{state_path}/settled", SETTLED_SCHEMA)
-    candidates = (
-        _decided_runs(spark, state_path, drain)
-        .join(settled, list(STATION_RUN), "left_anti")
-        .checkpoint(eager=True)
-    )
-    if candidates.isEmpty():
-        return
-    missing = None
-    for name, path in archive_paths.items():
-        if not archive_exists(spark, path):
-            missing = candidates
-            break
-        stored = read_archive(spark, path, STATION_ARCHIVES[name]).select(*STATION_RUN)
-        stored = within_values(stored, candidates, "init_date").distinct()
-        part = candidates.join(stored, list(STATION_RUN), "left_anti")
-        missing = part if missing is None else missing.unionByName(part)
-    pending = missing.distinct().checkpoint(eager=True)
-    if not pending.isEmpty():
-        hours = rows_of_keys(
-            read_landed_member_hours(spark, state_path), pending, [*STATION_RUN, "payload_id"],
-            pushed="init_date",
-        )
+
+    def archive(runs: DataFrame, batches: list[int]) -> None:
+        missing = None
+        for name, path in archive_paths.items():
+            if not archive_exists(spark, path):
+                missing = runs
+                break
+            stored = read_archive(spark, path, STATION_ARCHIVES[name]).select(*STATION_RUN)
+            stored = within_values(stored, runs, "init_date").distinct()
+            part = runs.join(stored, list(STATION_RUN), "left_anti")
+            missing = part if missing is None else missing.unionByName(part)
+        pending = missing.select(*STATION_RUN, "payload_id").distinct().checkpoint(eager=True)
+        if pending.isEmpty():
+            return
+        hours = read_batches(spark, f"{state_path}/member_hours", MEMBER_HOURS_SCHEMA, batches)
+        hours = rows_of_keys(hours, pending, [*STATION_RUN, "payload_id"], pushed="init_date")
         spreads = spreads_from_hours(hours, pending).checkpoint(eager=True)
         for name, path in archive_paths.items():
-            append_once(
-                spark, product_rows(spreads, name), path, STATION_RUN, STATION_ARCHIVES[name]
-            )
-    mark_settled(candidates.select(*STATION_RUN), f"{state_path}/settled")
+            append_once(spark, product_rows(spreads, name), path, STATION_RUN, STATION_ARCHIVES[name])
+
+    valid = seen = None
+    if batch_id is not None:
+        index = read_batches(spark, f"{state_path}/payloads", PAYLOAD_INDEX_SCHEMA, [batch_id])
+        seen = index.agg(F.max("received_at")).first()[0]
+        valid = index.where(F.col("reason").isNull() & F.col("init_date").isNotNull())
+    settle_runs(spark, state_path, batch_id, valid, seen, STATION_RUN, DELIVERY, PAYLOAD_INDEX_SCHEMA, archive)
 
 
 def archive_station_stream(
@@ -168,7 +140,7 @@ def archive_payload_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         land_payload_batch(spark, batch, state_path, batch_id)
-        archive_decided_runs(spark, state_path, archive_paths)
+        archive_decided_runs(spark, state_path, archive_paths, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(on_batch)
@@ -179,7 +151,7 @@ def archive_payload_stream(
     query.awaitTermination()
     if input_complete:
         # Every payload has landed: the newest runs are decided as well.
-        archive_decided_runs(spark, state_path, archive_paths, drain=True)
+        archive_decided_runs(spark, state_path, archive_paths)
 
 
 def land_member_hours_stream(

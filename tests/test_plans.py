@@ -8,11 +8,15 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
+from datetime import date
 
 import pytest
 
 from ensemble_engine.plans import index, station
-from ensemble_engine.sources.payloads import unpack_member_hours
+from ensemble_engine.sources.payloads import member_series, unpack_member_hours
+
+from .payload_builders import grid_hourly, payload, payload_frame
 
 PYTHON_NODES = ("EvalPython", "ArrowEvalPython", "BatchEvalPython", "MapInPandas",
                 "FlatMapGroupsInPandas", "PythonUDF")
@@ -72,3 +76,22 @@ def test_station_products_read_no_site_position(spark, tables):
     text = plan_text(unpack_member_hours(station.prepared_payloads(payloads)))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("latitude" not in s and "elevation" not in s for s in schemas)
+
+
+@pytest.mark.parametrize("name", ["temperature_outlook", "wind_speed_outlook", "wind_direction_outlook"])
+def test_station_outlooks_read_payloads_once_and_never_shuffle_them(spark, tables, name):
+    text = plan_text(PRODUCTS[name](spark, tables))
+    assert sum(line.startswith("ReadSchema") for line in text.splitlines()) == 1
+    details = text.split("\n\n")
+    shuffled = [part for part in details if re.match(r"\(\d+\) Exchange", part.strip())]
+    assert shuffled and all("hourly" not in part for part in shuffled)
+
+
+def test_stored_series_are_read_for_one_product_only(spark, scratch):
+    payloads = payload_frame(spark, [payload(1, grid_hourly(date(2024, 1, 1)))])
+    member_series(station.prepared_payloads(payloads)).write.parquet(f"{scratch}/series")
+    series = spark.read.parquet(f"{scratch}/series")
+    rows = station.product_rows(station.spreads_of_series(series, ["temperature"]), "temperature")
+    (schema,) = [line for line in plan_text(rows).splitlines() if line.startswith("ReadSchema")]
+    assert "temperature" in schema and "wind" not in schema
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, station.temperature_outlook(payloads).collect()))

@@ -120,8 +120,7 @@ def test_run_uses_earliest_valid_payload(spark):
     tie = payload(1, grid_hourly(date(2024, 1, 1)), received_at=datetime(2024, 1, 1, 8))
     broken = payload(0, {"temperature_2m": ["1"]}, received_at=datetime(2024, 1, 1, 7))
     df = payload_frame(spark, [late, first, tie, broken])
-    chosen = station.daily_with_choice(df)[1].collect()
-    assert [r.payload_id for r in chosen] == [1]
+    assert {r.payload_id for r in station.run_member_daily(df).collect()} == {1}
     r = lead(station.temperature_outlook(df), 1)
     assert r.morning_mean_low == pytest.approx(15.25)
 
@@ -185,7 +184,7 @@ def test_an_earliest_payload_without_hours_is_still_the_choice(spark):
                     received_at=datetime(2024, 1, 1, 6))
     later = payload(2, grid_hourly(date(2024, 1, 1)), received_at=datetime(2024, 1, 1, 7))
     df = payload_frame(spark, [later, empty])
-    assert [r.payload_id for r in station.daily_with_choice(df)[1].collect()] == [1]
+    assert station.run_member_daily(df).count() == 0
     assert station.temperature_outlook(df).count() == 0
     assert station.member_daily_temperature(df).count() == 0
 

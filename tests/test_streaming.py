@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from ensemble_engine.plans import index, jobs
 from ensemble_engine.schemas import INDEX_ARCHIVE_SCHEMA, INDEX_FEED_SCHEMA, STATION_ARCHIVES
 from ensemble_engine.sources.archives import read_archive
-from ensemble_engine.streaming.index_stream import archive_index_stream
+from ensemble_engine.streaming.index_stream import archive_decided_runs, archive_index_stream, land_feed_batch
 from ensemble_engine.streaming.station_stream import archive_station_stream, land_member_hours_stream, read_landed_member_hours
 
 from .payload_builders import grid_hourly, payload, payload_frame
@@ -87,3 +87,45 @@ def test_member_hours_stream_lands_each_payload_once(spark, scratch):
     hours = read_landed_member_hours(spark, f"{scratch}/state")
     assert hours.count() == 3 * 24 * 3
     assert hours.select("payload_id").distinct().count() == 3
+
+
+def spoil(folder):
+    """Overwrite all data files in a folder, so that reading one of them fails."""
+    for place, _, names in os.walk(folder):
+        for name in names:
+            if name.endswith(".parquet"):
+                with open(os.path.join(place, name), "wb") as f:
+                    f.write(b"not a table")
+
+
+def test_a_batch_reads_no_state_of_long_settled_ones(spark, scratch):
+    landing, state, archive = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/archive"
+    for day in range(6):
+        run, loaded = D0 + timedelta(days=day), datetime(2024, 1, 1 + day, 6)
+        rows = feed_rows(run, loaded, float(day), ["e00", "e01"])
+        if day == 5:  # a correction of a run that has long been archived
+            rows += feed_rows(D0, loaded, 99.0, ["e00"])
+        land(spark, spark.createDataFrame(rows, INDEX_FEED_SCHEMA), landing, f"f{day}", day)
+        archive_index_stream(spark, landing, archive, state, f"{scratch}/ckpt", 1, input_complete=day == 5)
+        for kind in ("landed", "waiting"):  # all but the last batch, whose run isn't decided yet
+            for old in range(day):
+                spoil(f"{state}/{kind}/batch_id={old}")
+    got = read_archive(spark, archive, INDEX_ARCHIVE_SCHEMA).collect()
+    assert sorted((r.init_date, r.ensemble_mean) for r in got if r.lead_time_days == 1) == [
+        (D0 + timedelta(days=d), float(d)) for d in range(6)]
+    assert len(got) == 6 * 7
+
+
+def test_a_replayed_batch_adds_nothing(spark, scratch):
+    state, archive = f"{scratch}/state", f"{scratch}/archive"
+    batches = [feed_rows(D0 + timedelta(days=d), datetime(2024, 1, 1 + d), float(d), ["e00", "e01"]) for d in range(3)]
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, INDEX_FEED_SCHEMA)
+        land_feed_batch(spark, batch, state, archive, number)
+        if number == 1:  # it stopped before it wrote down what it still waits for
+            os.rename(f"{state}/waiting/batch_id=1", f"{scratch}/lost")
+        land_feed_batch(spark, batch, state, archive, number)
+    archive_decided_runs(spark, state, archive)
+    archive_decided_runs(spark, state, archive)
+    got = read_archive(spark, archive, INDEX_ARCHIVE_SCHEMA).collect()
+    assert len(got) == len(set(got)) == 3 * 7
