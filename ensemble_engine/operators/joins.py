@@ -19,6 +19,9 @@ from ..tables import reused
 # row), so 500k keys stay near 20 MB on each executor.
 BROADCAST_KEYS_MAX = 500_000
 
+# Most values (run dates) that a scan filter lists one by one.
+LISTED_VALUES_MAX = 366
+
 
 def rows_of_keys(
     rows: DataFrame,
@@ -49,8 +52,10 @@ def rows_of_keys(
 
 
 def within_values(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """`rows` from the least to the greatest `column` value of `keys`: a range that prunes
-    partitions and row groups at the scan, however many values there are. Without any value
-    no row is left."""
+    """`rows` from the least to the greatest `column` value of `keys`, and of these only the values
+    that occur, as long as they are few. This prunes partitions and row groups at the scan, so one
+    old value among new ones doesn't bring in all that lies between. Without any value no row is left."""
     least, greatest = keys.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(F.lit(least), F.lit(greatest)))
+    rows = rows.where(F.col(column).between(F.lit(least), F.lit(greatest)))
+    values = [r[0] for r in keys.select(column).distinct().limit(LISTED_VALUES_MAX + 1).collect() if r[0] is not None]
+    return rows.where(F.col(column).isin(values)) if 0 < len(values) <= LISTED_VALUES_MAX else rows

@@ -9,6 +9,7 @@ and the three archives are fed from that checkpoint.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from ..schemas import (
     STATION_RUN,
     column_names,
 )
+from ..sources.archive_lock import sole_writer
 from ..sources.archives import (
     ASIDE,
     PARQUET,
@@ -36,6 +38,7 @@ from ..sources.archives import (
     read_archive,
     read_csv_archive,
     rename_path,
+    settle_compaction,
     write_archive,
 )
 from ..sources.index_feed import index_feed_quarantine, typed_index_feed
@@ -232,6 +235,19 @@ def read_member_hours(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
+def replace_archive(
+    spark: SparkSession, archive_path: str, schema: T.StructType, fmt: str,
+    changed: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Put what `changed` makes of an archive's rows in its place. Nobody can append meanwhile."""
+    base, token = archive_path.rstrip("/"), uuid.uuid4().hex
+    with sole_writer(spark, archive_path):
+        write_archive(changed(read_archive(spark, archive_path, schema, fmt)), f"{base}{STAGED}{token}", schema, fmt)
+        rename_path(spark, archive_path, f"{base}{ASIDE}{token}")
+        # A reader that came in between may have finished this already.
+        settle_compaction(spark, archive_path)
+
+
 def compact_archive(
     spark: SparkSession, archive_path: str, schema: T.StructType, fmt: str = PARQUET,
 ) -> DataFrame:
@@ -243,12 +259,7 @@ def compact_archive(
     one renamed into place. A compaction that stops between the two renames is finished by
     whatever reads or appends to the archive next.
     """
-    token = uuid.uuid4().hex
-    staged = f"{archive_path.rstrip('/')}{STAGED}{token}"
-    rows = read_archive(spark, archive_path, schema, fmt).distinct()
-    write_archive(rows, staged, schema, fmt)
-    rename_path(spark, archive_path, f"{archive_path.rstrip('/')}{ASIDE}{token}")
-    rename_path(spark, staged, archive_path)
+    replace_archive(spark, archive_path, schema, fmt, lambda rows: rows.distinct())
     return read_archive(spark, archive_path, schema, fmt)
 
 

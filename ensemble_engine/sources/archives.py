@@ -4,8 +4,8 @@ An archive holds rows of forecast runs. A run is written once: the first write w
 later delivery of an archived run, even a correction or a fuller one, adds nothing. This
 is deliberately not an upsert.
 
-Appends assume one writer per archive at a time; plain files offer no lock between the
-check for a run and its append. New rows are checkpointed before the write so that a lost
+Of several writers, one at a time looks for new runs and adds them (see `archive_lock`), so
+competing jobs leave one copy of a run. New rows are checkpointed before the write so that a lost
 executor recomputes them from the checkpoint, not from an archive that has meanwhile grown.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.joins import within_values
+from .archive_lock import sole_writer
 
 PARQUET, CSV = "parquet", "csv"
 
@@ -169,11 +170,18 @@ def append_once(
     is new. Returns one row per appended run with `rows_written`.
     """
     check_layout(rows, schema)
-    keys = list(run_keys)
+    # Computed once, before others have to wait.
+    rows = rows.checkpoint(eager=True)
+    with sole_writer(spark, path):
+        return _append_new_runs(spark, rows, path, list(run_keys), schema, fmt)
+
+
+def _append_new_runs(
+    spark: SparkSession, rows: DataFrame, path: str, keys: list[str], schema: T.StructType, fmt: str
+) -> DataFrame:
     if archive_exists(spark, path):
-        # The candidate rows are computed once; their run dates then restrict the archive
-        # read to the partitions those runs could already sit in.
-        rows = rows.checkpoint(eager=True)
+        # The rows' run dates restrict the archive read to the partitions those runs could
+        # already sit in.
         archived = read_archive(spark, path, schema, fmt).select(*keys)
         if "init_date" in keys:
             archived = within_values(archived, rows, "init_date")

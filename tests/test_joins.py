@@ -7,7 +7,9 @@ import io
 import re
 from datetime import date, timedelta
 
-from ensemble_engine.operators.joins import rows_of_keys
+from pyspark.sql.functions import input_file_name
+
+from ensemble_engine.operators.joins import rows_of_keys, within_values
 
 
 def plan_text(df) -> str:
@@ -40,3 +42,24 @@ def test_any_number_of_dates_gives_a_range_filter(spark):
     assert found.count() == 1_500
     assert re.search(r"init_date#\d+ >= 2020-01-01", plan_text(found))
     assert rows_of_keys(history, keys.limit(0), ["site", "init_date"], pushed="init_date").count() == 0
+
+
+def test_one_old_date_does_not_bring_in_all_between(spark, scratch):
+    d0 = date(2024, 1, 1)
+    spark.createDataFrame([(s, d0 + timedelta(days=d)) for s in range(3) for d in range(40)], "site int, init_date date"
+                          ).write.partitionBy("init_date").parquet(f"{scratch}/history")
+    history = spark.read.parquet(f"{scratch}/history")
+    keys = spark.createDataFrame([(0, d0), (1, d0 + timedelta(days=39)), (2, d0 + timedelta(days=39))], "site int, init_date date")
+    found = rows_of_keys(history, keys, ["site", "init_date"], pushed="init_date")
+    assert found.count() == 3
+    assert len(within_values(history, keys, "init_date").select("site", input_file_name()).distinct().collect()) <= 2 * 3
+    read = within_values(history, keys, "init_date").select("init_date").distinct().collect()
+    assert {r[0] for r in read} == {d0, d0 + timedelta(days=39)}
+
+
+def test_wide_rows_are_not_shuffled_for_many_keys(spark):
+    d0 = date(2024, 1, 1)
+    rows = spark.createDataFrame([(s, d0 + timedelta(days=d)) for s in range(4) for d in range(4)], "site int, init_date date")
+    keys = spark.createDataFrame([(1, d0 + timedelta(days=1)), (2, d0 + timedelta(days=1))], "site int, init_date date")
+    found = rows_of_keys(rows, keys, ["site", "init_date"], pushed="init_date", broadcast_max=1, wide=True)
+    assert found.count() == 4 and "Exchange" not in plan_text(found)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from ensemble_engine.plans import jobs, station
 from ensemble_engine.schemas import INDEX_ARCHIVE_SCHEMA, INDEX_RUN, MEMBER_HOURS_SCHEMA
+from ensemble_engine.sources.archive_lock import sole_writer
 from ensemble_engine.sources.archives import append_once, read_archive, rename_path, write_archive
 from ensemble_engine.sources.index_feed import read_index_feed
 from ensemble_engine.sources.payloads import payload_quarantine, read_payload_json
@@ -61,6 +65,37 @@ def test_a_compaction_stopped_between_its_renames_is_finished_by_the_next_read(s
     assert read_archive(spark, path, INDEX_ARCHIVE_SCHEMA).count() == rows.count()
 
 
+def test_competing_appends_leave_one_copy(spark, scratch):
+    rows = archive_rows(spark, 3)
+    with ThreadPoolExecutor(4) as pool:
+        jobs_done = [pool.submit(lambda: append_once(spark, rows, f"{scratch}/a", INDEX_RUN, INDEX_ARCHIVE_SCHEMA).count())
+                     for _ in range(4)]
+        assert sorted(job.result() for job in jobs_done) == [0, 0, 0, 6]
+    stored = read_archive(spark, f"{scratch}/a", INDEX_ARCHIVE_SCHEMA)
+    assert Counter(stored.collect()) == Counter(rows.collect())
+    assert not [n for n in os.listdir(scratch) if "writing" in n]
+
+
+def test_a_writer_waits_unless_the_lock_was_left_behind(spark, scratch):
+    path, order = f"{scratch}/a", []
+
+    def second():
+        with sole_writer(spark, path, look_s=0.1):
+            order.append("second")
+
+    with ThreadPoolExecutor(1) as pool:
+        with sole_writer(spark, path):
+            job = pool.submit(second)
+            time.sleep(1)
+            order.append("first")
+        job.result()
+    assert order == ["first", "second"]
+    with open(f"{path}.writing", "w"):  # of a writer that died a day ago
+        pass
+    os.utime(f"{path}.writing", (time.time() - 86_400,) * 2)
+    assert append_once(spark, archive_rows(spark, 1), path, INDEX_RUN, INDEX_ARCHIVE_SCHEMA).count() == 2
+
+
 def test_an_empty_archive_can_be_read_compacted_and_appended_to(spark, scratch):
     path, rows = f"{scratch}/a", archive_rows(spark, 2)
     write_archive(rows.limit(0), path, INDEX_ARCHIVE_SCHEMA)
