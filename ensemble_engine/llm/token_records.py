@@ -16,7 +16,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +96,7 @@ class WordEncoder:
         self._learn(new - kept.keys())
 
     def _learn(self, new: set[str]) -> None:
-        stopped = {w: w[:-1] for w in new if w[-1:] in self.stops and w[-2:-1].isalnum()}
+        stopped = {w: w[:-1] for w in new if w[-1:] in self.stops and _ends_in_letter(w[-2:-1])}
         new = (new - stopped.keys()) | (set(stopped.values()) - self.known.keys())
         plain, others = {}, []
         for word in new:
@@ -125,6 +125,12 @@ class WordEncoder:
                 raw[a:b] for a, b in zip(starts, ends, strict=True)), strict=True))
 
 
+def _ends_in_letter(character: str) -> bool:
+    """Whether it still ends in a letter or digit when normalised and lowered. Some letters turn into
+    one with a mark after it, and a stop then belongs to the mark."""
+    return character.isalnum() and (character.isascii() or normalize("NFC", character.lower())[-1].isalnum())
+
+
 @lru_cache(1)
 def _encoder(vocabulary: str) -> WordEncoder:
     """One encoder for all tasks of a worker process, so that words stay known."""
