@@ -42,9 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The shard and slot of every document, with its size. Documents that share a long passage
-    go to one shard."""
-    return balanced_shards(with_passage_links(docs, docs.count() // SHARDS), SHARDS).select("doc_id", "size", "shard", "slot")
+    """The shard and slot of every document, with its size. Documents that share long
+    passages go to one shard."""
+    return balanced_shards(with_passage_links(docs), SHARDS).select("doc_id", "size", "shard", "slot")
 
 
 STAGES = [
