@@ -396,7 +396,7 @@ def _in_part(part: str) -> str:
     return f"hour >= {bounds[0]} AND hour < {bounds[1]}"
 
 
-_CHOSEN_SQL = f"""
+CHOSEN_PAYLOADS_SQL = f"""
   SELECT site_id, model, init_date, first(payload_id ORDER BY received_at, payload_id) AS payload_id
   FROM ({_PAYLOAD_CHECKS_SQL}) c WHERE reason IS NULL
   GROUP BY site_id, model, init_date
@@ -415,7 +415,7 @@ SELECT h.site_id, h.model, h.init_date, h.payload_id, h.member, h.forecast_date,
            for p in _PARTS)},
        bool_or({_in_part("morning")}) AS has_morning
 FROM ({STATION_MEMBER_HOURS_SQL}) h
-JOIN ({_CHOSEN_SQL}) c
+JOIN ({CHOSEN_PAYLOADS_SQL}) c
   ON h.site_id = c.site_id AND h.model = c.model AND h.init_date = c.init_date
  AND h.payload_id = c.payload_id
 GROUP BY h.site_id, h.model, h.init_date, h.payload_id, h.member, h.forecast_date
