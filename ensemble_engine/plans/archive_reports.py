@@ -137,6 +137,14 @@ def station_archive_audit(archives: dict[str, DataFrame]) -> DataFrame:
     return out.distinct()
 
 
+def broken_station_runs(name: str, archive: DataFrame) -> DataFrame:
+    """Runs of one station archive in which, without repeated rows, the audit finds a problem or two
+    rows have the same lead."""
+    rows = archive.distinct()
+    twice = rows.groupBy(*STATION_RUN, "lead_time_days").count().where("count > 1").select(*STATION_RUN)
+    return station_archive_audit({name: rows}).select(*STATION_RUN).union(twice).distinct()
+
+
 def index_forecast_revisions(archive: DataFrame) -> DataFrame:
     """How each archived forecast of a day changed from one run to the next.
 

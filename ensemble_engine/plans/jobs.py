@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,7 @@ from ..sources.payloads import (
     unpack_member_hours,
     valid_payloads,
 )
+from .archive_reports import broken_station_runs
 from .index import index_history, index_outlook
 from .station import product_rows, run_spreads
 
@@ -176,12 +178,16 @@ def import_plain_archives(
     Each archive lies in a folder `stream=<number>` under `source_path`; `streams` names the keys
     of each `stream` number. All rows of a run that the keyed archive lacks are added, repeats and
     partial runs included, so importing the same files again adds nothing. A file whose header
-    isn't the layout without its keys stops the import. Returns one row per added run.
+    isn't the layout without its keys, or whose stream isn't listed, stops the import. Returns one
+    row per added run.
     """
     keys = [c for c in streams.columns if c != "stream"]
     plain = T.StructType([f for f in schema.fields if f.name not in keys])
     stored = read_csv_archive(spark, source_path, T.StructType([*plain, T.StructField("stream", T.LongType())]))
-    rows = stored.join(streams, "stream").select(*column_names(schema))
+    listed = streams.withColumn("_listed", F.lit(True))
+    unlisted = F.raise_error(F.concat(F.lit("no stream is listed with the number "), F.col("stream").cast("string")))
+    rows = stored.join(listed, "stream", "left").withColumn("init_date", F.when(
+        F.col("_listed"), F.col("init_date")).otherwise(unlisted.cast("date"))).select(*column_names(schema))
     return append_once(spark, rows, archive_path, run_keys, schema)
 
 
@@ -263,6 +269,40 @@ def compact_archive(
     return read_archive(spark, archive_path, schema, fmt)
 
 
+def repair_station_archives(
+    spark: SparkSession, payloads: DataFrame, archive_paths: dict[str, str], fmt: str = PARQUET
+) -> DataFrame:
+    """Drop repeated rows of the station archives, and recompute runs that break an archive's rules.
+
+    A broken run (see `broken_station_runs`) is replaced whole if its payloads still give every
+    lead that it holds; all other runs stay as they are. Doing this again changes nothing. Each archive
+    is replaced as a compaction does, only where something changes. Returns one row per archive and
+    replaced run.
+    """
+    broken = {name: broken_station_runs(name, read_archive(spark, path, STATION_ARCHIVES[name], fmt)).checkpoint(eager=True)
+              for name, path in archive_paths.items()}
+    runs = reduce(DataFrame.union, broken.values()).distinct()
+    payloads = rows_of_keys(typed_payloads(payloads), runs, STATION_RUN, pushed="init_date", wide=True)
+    spreads = run_spreads(payloads, products=list(archive_paths)).checkpoint(eager=True)
+    replaced = []
+    leads = lambda rows, name: rows.groupBy(*STATION_RUN).agg(F.collect_set("lead_time_days").alias(name))
+    for name, path in archive_paths.items():
+        schema = STATION_ARCHIVES[name]
+        stored = read_archive(spark, path, schema, fmt)
+        new = product_rows(spreads, name).join(broken[name], list(STATION_RUN), "left_semi")
+        held = leads(stored.join(broken[name], list(STATION_RUN), "left_semi"), "held")
+        whole = leads(new, "made").join(held, list(STATION_RUN)).where(F.size(F.array_except("held", "made")) == 0)
+        new = new.join(whole, list(STATION_RUN), "left_semi").select(*column_names(schema))
+        # Runs that would come out as they are stay untouched.
+        new = new.join(new.exceptAll(stored).select(*STATION_RUN).distinct(), list(STATION_RUN), "left_semi").checkpoint()
+        changed = new.select(*STATION_RUN).distinct()
+        if not changed.isEmpty() or stored.count() > stored.distinct().count():
+            replace_archive(spark, path, schema, fmt, lambda rows, changed=changed, new=new: rows.distinct().join(
+                changed, list(STATION_RUN), "left_anti").select(*rows.columns).unionByName(new))
+        replaced.append(changed.select(F.lit(name).alias("archive"), *STATION_RUN))
+    return reduce(DataFrame.unionByName, replaced)
+
+
 COMPACTION_SCHEMA = T.StructType(
     [
         T.StructField("archive", T.StringType()),

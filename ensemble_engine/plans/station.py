@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -198,16 +199,18 @@ def member_matrix(daily: DataFrame, statistic: str, members: list[str] | None =
     """One row per run and day, one column per member, holding one member-day statistic.
 
     `daily` is `run_member_daily` output. Columns are named after the member suffix
-    (`control` for the empty suffix); a name that differs from an earlier one in case only
-    gets its column number added. Without a member list the distinct labels are looked up.
+    (`control` for the empty suffix); a name that is taken already, whatever its case, gets a
+    number added. Without a member list the distinct labels are looked up.
     """
     if members is None:
         members = sorted(r[0] for r in daily.select("member").distinct().collect())
+    keys = (*STATION_RUN, "forecast_date", "lead_time_days")
     names: list[str] = []
-    for number, member in enumerate(members):
-        name = member.lstrip("_") or "control"
-        taken = {n.lower() for n in names}
-        names.append(f"{name}_{number}" if name.lower() in taken else name)
+    for member in members:
+        plain = member.lstrip("_") or "control"
+        taken = {n.lower() for n in (*keys, *names)}
+        free = (n for n in chain([plain], (f"{plain}_{i}" for i in count(2))) if n.lower() not in taken)
+        names.append(next(free))
     return daily.groupBy(*STATION_RUN, "forecast_date", "lead_time_days").agg(
         *[F.max(F.when(F.col("member") == m, F.col(statistic))).alias(n)
           for m, n in zip(members, names, strict=True)])

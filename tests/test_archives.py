@@ -147,3 +147,27 @@ def test_archive_scan_rejects_a_wrong_column_set(spark, scratch):
     archives["wind_speed"] = read_archive(spark, paths["temperature"], STATION_ARCHIVES["temperature"])
     with pytest.raises(LayoutError):
         archive_reports.station_archive_scan(archives)
+
+
+def test_broken_station_runs_are_recomputed_where_payloads_allow(spark, scratch):
+    days = [D0 + timedelta(days=k) for k in range(3)]
+    payloads = payload_frame(spark, [payload(i, grid_hourly(d), init_date=d) for i, d in enumerate(days)])
+    paths = {name: f"{scratch}/{name}" for name in STATION_ARCHIVES}
+    jobs.archive_station_runs(spark, payloads, paths)
+    whole = {name: read_archive(spark, path, STATION_ARCHIVES[name]).collect() for name, path in paths.items()}
+    broken = {}
+    for name, schema in STATION_ARCHIVES.items():
+        rows = spark.createDataFrame(whole[name], schema)
+        lost = (F.col("init_date") == F.lit(days[0])) & (F.col("lead_time_days") > 3)  # a partial run
+        alien = rows.where(F.col("init_date") == F.lit(days[1])).where("lead_time_days < 3").withColumn("site_id", F.lit(9).cast("long"))
+        broken[name] = f"{scratch}/broken_{name}"
+        write_archive(rows.where(~lost).union(rows.where("lead_time_days = 7")).union(alien), broken[name], schema)
+    replaced = jobs.repair_station_archives(spark, payloads, broken).collect()
+    assert {(r.archive, r.site_id, r.init_date) for r in replaced} == {(n, 1, days[0]) for n in STATION_ARCHIVES}
+    for again in range(2):
+        for name, path in broken.items():
+            got = read_archive(spark, path, STATION_ARCHIVES[name])
+            # The run of the other site has no payload, so it stays partial.
+            assert sorted(map(tuple, got.where("site_id = 1").collect())) == sorted(map(tuple, whole[name]))
+            assert got.where("site_id = 9").count() == 2
+        assert again or jobs.repair_station_archives(spark, payloads, broken).count() == 0

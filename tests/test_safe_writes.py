@@ -154,3 +154,13 @@ def test_member_matrix_takes_any_members(spark):
     assert len(row) == 5 + len(members)
     assert sorted(row[5:]) == [float(i) for i in range(len(members))]
     assert (row["control"], row["A"]) == (0.0, 1.0)
+
+
+def test_member_matrix_names_are_unique_for_any_suffixes(spark):
+    members = ["_A", "_A_2", "_a", "__A", "_model", "_Control", ""]
+    rows = [(1, "m", D0, m, D0, 0, float(i)) for i, m in enumerate(members)]
+    daily = spark.createDataFrame(rows, "site_id long, model string, init_date date, member string, "
+                                        "forecast_date date, lead_time_days int, daily_max double")
+    matrix = station.member_matrix(daily, "daily_max", members)
+    assert len({c.lower() for c in matrix.columns}) == len(matrix.columns)
+    assert [matrix.first()[c] for c in matrix.columns[5:]] == [float(i) for i in range(len(members))]
