@@ -1,15 +1,19 @@
 """Document quality from the text itself and from the site that it comes from.
 
-The text's evidence is a naive Bayes score over its form: capitals, symbols, repeated words,
-word and line lengths, each in a few steps, with weights counted from labelled documents. Sites
-(a source, and a section within it) have posterior means of that evidence: a section with few
-documents is drawn towards its source, and a source with few towards all documents, by a prior
-whose strength is estimated from how much sites really differ. A document's quality combines
-its own evidence with its section's posterior.
+The text's evidence is a naive Bayes score over its form (capitals, symbols, repeated words, word and
+line lengths) and over its words, each in a few steps, with weights counted from labelled
+documents. Sites (a source, and a section within it) have posterior means of that evidence: a
+section with few documents is drawn towards its source, and a source with few towards all
+documents, by priors whose strength is estimated from how much sections differ within their
+sources, and sources among themselves. A document's quality combines its own evidence with the
+posterior of its section's other documents.
 """
 
 from __future__ import annotations
 
+import json
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +29,10 @@ STEPS = {
     "word_length": [3.0, 4.5, 6.0, 8.0, 11.0],
     "words_a_line": [3.0, 8.0, 15.0, 30.0, 80.0],
     "words": [5.0, 20.0, 50.0, 200.0, 1000.0],
+    "vocabulary": [-0.5, -0.2, -0.05, 0.05, 0.2, 0.5],
 }
+#: Words are told apart by so many hash values.
+WORD_BUCKETS = 8192
 #: Measures depend on one another, so their joint evidence counts for this part of its sum.
 DAMPING = 0.7
 #: Bounds of the prior's strength, in documents.
@@ -36,10 +43,32 @@ def _share(part: Column, of: Column) -> Column:
     return F.when(of > 0, part / of).otherwise(0.0)
 
 
-def form_steps(docs: DataFrame, keys: dict[str, Column], text_column: str = "text") -> DataFrame:
-    """`keys` and, for each measure of the text's form, the number of its step."""
-    text = F.coalesce(F.col(text_column), F.lit(""))
+def _words(text: Column) -> Column:
     bare = F.btrim(text, F.lit(BLANKS))
+    return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, r"[ \t-\r]+"))
+
+
+def _buckets(words: Column) -> Column:
+    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(WORD_BUCKETS)).cast("int"))
+
+
+def word_weights(labelled: DataFrame, text_column: str) -> list[float]:
+    """For each hash value of a word, the log odds that good documents hold it rather than bad ones.
+
+    Half of the labelled documents are counted, so that the others show what the weights are worth."""
+    rows = labelled.where("quality in (0, 1) and pmod(xxhash64(_id), 2) = 0")
+    words = F.array_distinct(_buckets(_words(F.coalesce(F.col(text_column), F.lit("")))))
+    total = dict(rows.groupBy("quality").count().collect())
+    found = {(r[0], r[1]): r[2] for r in rows.select("quality", F.explode(words).alias("bucket")).groupBy(
+        "bucket", "quality").count().collect()}  # two for each hash value at most
+    part = lambda bucket, q: (found.get((bucket, q), 0) + 1) / (total.get(q, 0) + 2)
+    return [log(part(i, 1) / part(i, 0)) if len(total) == 2 else 0.0 for i in range(WORD_BUCKETS)]
+
+
+def form_steps(docs: DataFrame, keys: dict[str, Column], vocabulary: list[float], text_column: str = "text") -> DataFrame:
+    """`keys` and, for each measure of the text, the number of its step."""
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    weights = F.from_json(F.lit(json.dumps(vocabulary)), "array<double>")
     marks = text
     for mark in SYMBOLS + "!":
         marks = F.replace(marks, F.lit(mark), F.lit(""))
@@ -47,16 +76,18 @@ def form_steps(docs: DataFrame, keys: dict[str, Column], text_column: str = "tex
         *(c.alias(k) for k, c in keys.items()), F.length(text).alias("_size"),
         F.length(F.regexp_replace(text, r"\p{Lu}+", "")).alias("_lower"),
         F.length(marks).alias("_plain"), F.length(F.replace(text, F.lit("\n"), F.lit(""))).alias("_flat"),
-        F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, r"[ \t-\r]+"))
-        .alias("_words"))
-    size, words = F.col("_size"), F.size("_words")
+        _words(text).alias("_words"))
+    read = read.withColumn("_distinct", F.array_distinct("_words"))
+    size, words, distinct = F.col("_size"), F.size("_words"), F.size("_distinct")
+    weight = F.aggregate(_buckets(F.col("_distinct")), F.lit(0.0), lambda total, i: total + F.get(weights, i))
     measures = {
         "capitals": _share(size - F.col("_lower"), size),
         "symbols": _share(size - F.col("_plain"), size),
-        "distinct_words": _share(F.size(F.array_distinct("_words")), words),
+        "distinct_words": _share(distinct, words),
         "word_length": _share(size, words),
         "words_a_line": words / (size - F.col("_flat") + 1),
         "words": words.cast("double"),
+        "vocabulary": _share(weight, distinct),
     }
     steps = {k: sum(((measures[k] > end).cast("int") for end in ends), F.lit(0))
              for k, ends in STEPS.items()}
@@ -76,8 +107,6 @@ def evidence_weights(labelled: DataFrame) -> tuple[float, dict[str, list[float]]
     total = {q: sum(n for (k, _, w), n in found.items() if k == "words" and w == q) for q in (0, 1)}
     if not all(total.values()):
         return 0.0, {k: [0.0] * (len(ends) + 1) for k, ends in STEPS.items()}
-    from math import log
-
     def add(measure: str, step: int) -> float:
         odds = [(found.get((measure, step, q), 0) + 1) / (total[q] + len(STEPS[measure]) + 1)
                 for q in (1, 0)]
@@ -92,14 +121,35 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def prior_strength(sites: DataFrame, mean: float) -> float:
-    """How many documents the mean of all is worth, from the sites' `n` and `total`: small when
-    sites differ much more than chance would have it."""
+def prior_strength(sites: DataFrame, around: Column) -> float:
+    """How many documents the prior is worth, from the sites' `n` and `total`: small when sites differ
+    from the mean `around` them much more than chance would have it."""
     p = F.col("total") / F.col("n")
-    spread, chance = sites.agg(F.sum(F.col("n") * (p - mean) ** 2) / F.sum("n"),
-                               F.sum(p * (1 - p)) / F.sum("n")).first()
+    spread, chance, level = sites.agg(
+        F.sum(F.col("n") * (p - around) ** 2) / F.sum("n"), F.sum(p * (1 - p)) / F.sum("n"),
+        F.sum(F.col("n") * around * (1 - around)) / F.sum("n")).first()
     between = max((spread or 0.0) - (chance or 0.0), 1e-9)
-    return min(MOST_PRIOR, max(LEAST_PRIOR, mean * (1 - mean) / between - 1))
+    return min(MOST_PRIOR, max(LEAST_PRIOR, (level or 0.0) / between - 1))
+
+
+def posteriors(scored: DataFrame) -> DataFrame:
+    """`scored` (`host`, `path`, `evidence` and others) with `mean`, `host_posterior` and
+    `path_posterior`, each from all documents but the row's own."""
+    paths = fixed(scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("evidence").alias("total")), "quality-sites")
+    hosts = fixed(paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("total").alias("total")), "quality-hosts")
+    n, total = hosts.agg(F.sum("n"), F.sum("total")).first()
+    mean = F.lit(total / n if n else 0.5)
+    of_host = prior_strength(hosts, mean)
+    hosts = hosts.select(F.col("host").alias("_host"), F.col("n").alias("host_n"), F.col("total").alias("host_total"))
+    sites = fixed(paths.join(hosts, F.col("host").eqNullSafe(F.col("_host"))).drop("_host"), "quality-sites")
+    of_path = prior_strength(sites, (F.col("host_total") + of_host * mean) / (F.col("host_n") + of_host))
+    sites = sites.withColumnsRenamed({"host": "_host", "path": "_path"})
+    same = F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path"))
+    own = F.col("evidence")
+    host = (F.col("host_total") - own + of_host * mean) / (F.col("host_n") - 1 + of_host)
+    path = (F.col("total") - own + of_path * F.col("host_posterior")) / (F.col("n") - 1 + of_path)
+    return scored.join(sites, same).withColumn("mean", mean).withColumn("host_posterior", host).withColumn(
+        "path_posterior", path).drop("_host", "_path", "n", "total", "host_n", "host_total")
 
 
 def site_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column,
@@ -110,30 +160,18 @@ def site_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column,
     A null host or path is a site of its own; a null text counts as an empty one. Documents with
     several labels count for each. Without labels, every document has an even chance and stays.
     """
-    steps = fixed(form_steps(docs, {"doc_id": F.col(id_column), "host": host, "path": path},
-                             text_column), "quality-steps")
     known = labels.select(F.col("doc_id").alias("_id"), F.col("quality"))
-    before, weights = evidence_weights(steps.join(known, F.col("doc_id") == F.col("_id")))
+    texts = docs.select(F.col(id_column).alias("_doc"), F.col(text_column).alias("_text"))
+    vocabulary = word_weights(texts.join(known, F.col("_doc") == F.col("_id")), "_text")
+    steps = fixed(form_steps(docs, {"doc_id": F.col(id_column), "host": host, "path": path},
+                             vocabulary, text_column), "quality-steps")
+    others = known.where("pmod(xxhash64(_id), 2) = 1") if any(vocabulary) else known
+    before, weights = evidence_weights(steps.join(others, F.col("doc_id") == F.col("_id")))
     odds = sum((F.get(F.array(*map(F.lit, w)), F.col(k)) for k, w in weights.items()), F.lit(before))
     scored = fixed(steps.select("doc_id", "host", "path", (1 / (1 + F.exp(-odds))).alias("evidence")),
                    "quality-evidence")
-
-    paths = fixed(scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("evidence")
-                                                     .alias("total")), "quality-sites")
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    n, total = hosts.agg(F.sum("n"), F.sum("total")).first()
-    mean = total / n if n else 0.5
-    k = prior_strength(hosts, mean)
-    hosts = hosts.select(F.col("host").alias("_host"), (
-        (F.col("total") + k * mean) / (F.col("n") + k)).alias("host_posterior"))
-    k = prior_strength(paths, mean)
-    sites = paths.join(hosts, F.col("host").eqNullSafe(F.col("_host"))).select(
-        F.col("host").alias("_host"), F.col("path").alias("_path"), "host_posterior",
-        ((F.col("total") + k * F.col("host_posterior")) / (F.col("n") + k)).alias("path_posterior"))
-    both = F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path"))
-    quality = 1 / (1 + F.exp(-(_logit(F.col("evidence")) + _logit(F.col("path_posterior"))
-                               - _logit(F.lit(mean)))))
-    return (scored.join(sites, both).drop("_host", "_path").withColumn("quality", quality)
+    quality = 1 / (1 + F.exp(-(_logit(F.col("evidence")) + _logit(F.col("path_posterior")) - _logit(F.col("mean")))))
+    return (posteriors(scored).withColumn("quality", quality).drop("mean")
             .withColumn("keep", F.col("quality") >= 0.5))
 
 
