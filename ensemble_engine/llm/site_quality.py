@@ -61,8 +61,11 @@ def word_weights(labelled: DataFrame, text_column: str) -> list[float]:
     total = dict(rows.groupBy("quality").count().collect())
     found = {(r[0], r[1]): r[2] for r in rows.select("quality", F.explode(words).alias("bucket")).groupBy(
         "bucket", "quality").count().collect()}  # two for each hash value at most
-    part = lambda bucket, q: (found.get((bucket, q), 0) + 1) / (total.get(q, 0) + 2)
-    return [log(part(i, 1) / part(i, 0)) if len(total) == 2 else 0.0 for i in range(WORD_BUCKETS)]
+    if len(total) < 2:
+        return [0.0] * WORD_BUCKETS
+    # One more document holds each word, of both kinds in the proportion in which they occur.
+    part = lambda bucket, q: found.get((bucket, q), 0) / total[q] + 1 / sum(total.values())
+    return [log(part(i, 1) / part(i, 0)) for i in range(WORD_BUCKETS)]
 
 
 def form_steps(docs: DataFrame, keys: dict[str, Column], vocabulary: list[float], text_column: str = "text") -> DataFrame:
@@ -97,23 +100,27 @@ def form_steps(docs: DataFrame, keys: dict[str, Column], vocabulary: list[float]
 def evidence_weights(labelled: DataFrame) -> tuple[float, dict[str, list[float]]]:
     """Log odds of good quality before any evidence, and what each step of each measure adds.
 
-    `labelled` holds the steps and `quality` (1 good, 0 bad). Without labels of both kinds
+    `labelled` holds the steps, `quality` (1 good, 0 bad) and `fresh`, whether the word weights were
+    counted without the document, which alone tells what they are worth. Without labels of both kinds
     nothing adds evidence."""
     measures = F.explode(F.array(*(F.struct(F.lit(k).alias("measure"), F.col(k).alias("step"))
                                    for k in STEPS)))
-    counts = (labelled.where("quality in (0, 1)").select("quality", measures.alias("m"))
+    counts = (labelled.where("quality in (0, 1)").select("quality", "fresh", measures.alias("m"))
+              .where("fresh or m.measure != 'vocabulary'")
               .groupBy("m.measure", "m.step", "quality").count().collect())  # a few for each step
     found = {(r["measure"], r["step"], r["quality"]): r["count"] for r in counts}
-    total = {q: sum(n for (k, _, w), n in found.items() if k == "words" and w == q) for q in (0, 1)}
-    if not all(total.values()):
-        return 0.0, {k: [0.0] * (len(ends) + 1) for k, ends in STEPS.items()}
+    total = {(k, q): sum(n for (m, _, w), n in found.items() if m == k and w == q) for k in STEPS for q in (0, 1)}
+
     def add(measure: str, step: int) -> float:
-        odds = [(found.get((measure, step, q), 0) + 1) / (total[q] + len(STEPS[measure]) + 1)
+        if not (total[measure, 0] and total[measure, 1]):
+            return 0.0
+        odds = [(found.get((measure, step, q), 0) + 1) / (total[measure, q] + len(STEPS[measure]) + 1)
                 for q in (1, 0)]
         return DAMPING * log(odds[0] / odds[1])
 
-    return log(total[1] / total[0]), {k: [add(k, i) for i in range(len(ends) + 1)]
-                                      for k, ends in STEPS.items()}
+    good, bad = total["words", 1], total["words", 0]
+    return log(good / bad) if good and bad else 0.0, {k: [add(k, i) for i in range(len(ends) + 1)]
+                                                      for k, ends in STEPS.items()}
 
 
 def _logit(p: Column) -> Column:
@@ -165,8 +172,8 @@ def site_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column,
     vocabulary = word_weights(texts.join(known, F.col("_doc") == F.col("_id")), "_text")
     steps = fixed(form_steps(docs, {"doc_id": F.col(id_column), "host": host, "path": path},
                              vocabulary, text_column), "quality-steps")
-    others = known.where("pmod(xxhash64(_id), 2) = 1") if any(vocabulary) else known
-    before, weights = evidence_weights(steps.join(others, F.col("doc_id") == F.col("_id")))
+    known = known.withColumn("fresh", F.expr("pmod(xxhash64(_id), 2) = 1"))
+    before, weights = evidence_weights(steps.join(known, F.col("doc_id") == F.col("_id")))
     odds = sum((F.get(F.array(*map(F.lit, w)), F.col(k)) for k, w in weights.items()), F.lit(before))
     scored = fixed(steps.select("doc_id", "host", "path", (1 / (1 + F.exp(-odds))).alias("evidence")),
                    "quality-evidence")
