@@ -5,7 +5,7 @@ headers with blanks, put columns in any order and have further ones. Values are
 names are trimmed, and NaN values are turned into nulls so the summaries skip them.
 
 A feed in text needs the columns `time`, `valid_time` and `lead`, and one for the value: `index_value`,
-or a name that ends in `_index` after the series (`nao_index`). Series and model may be columns too, or
+or a name that ends in `_index` after the series (`ao_index`). Series and model may be columns too, or
 be known from outside the text. Where the text has no `loaded_at`, the time at which its file
 landed takes its place.
 """

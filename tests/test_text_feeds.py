@@ -67,12 +67,12 @@ def test_a_feed_of_one_series_needs_no_landing_time(spark, tmp_path):
     """The plain layout of one index: no series, model or landing time, and columns that nobody asked for."""
     lines = [f"2024-01-{run:02d},e{m},x,2024-01-{run + lead:02d},{lead},{run + m + lead / 8}"
              for run in (1, 2) for lead in range(9) for m in range(3)]
-    write_files(tmp_path / "feed", a="\n".join(["time, member,unit ,valid_time,lead,nao_index", *lines]))
-    feed = read_index_feed(spark, str(tmp_path / "feed"), "csv", series_code="nao", model="ens")
+    write_files(tmp_path / "feed", a="\n".join(["time, member,unit ,valid_time,lead,ao_index", *lines]))
+    feed = read_index_feed(spark, str(tmp_path / "feed"), "csv", series_code="ao", model="ens")
     jobs.archive_index_runs(spark, feed, str(tmp_path / "archive"))
     got = read_archive(spark, str(tmp_path / "archive"), INDEX_ARCHIVE_SCHEMA).orderBy("lead_time_days").collect()
     assert [tuple(r) for r in got] == [
-        ("nao", "ens", date(2024, 1, 2), date(2024, 1, 2 + k), k, 2 + k / 8, 4 + k / 8, 3 + k / 8, 1.0) for k in range(1, 8)]
+        ("ao", "ens", date(2024, 1, 2), date(2024, 1, 2 + k), k, 2 + k / 8, 4 + k / 8, 3 + k / 8, 1.0) for k in range(1, 8)]
 
 
 def snapshot(runs, value):
