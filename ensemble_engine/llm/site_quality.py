@@ -31,6 +31,9 @@ STEPS = {
     "words": [5.0, 20.0, 50.0, 200.0, 1000.0],
     "vocabulary": [-0.5, -0.2, -0.05, 0.05, 0.2, 0.5],
 }
+#: Labels that the weights are counted from, about; more are sampled by their ids. They are sent to
+#: every task (some 10 MB), so texts stay where they are.
+LABELS = 400_000
 #: Words are told apart by so many hash values.
 WORD_BUCKETS = 8192
 #: Measures depend on one another, so their joint evidence counts for this part of its sum.
@@ -167,13 +170,15 @@ def site_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column,
     A null host or path is a site of its own; a null text counts as an empty one. Documents with
     several labels count for each. Without labels, every document has an even chance and stays.
     """
-    known = labels.select(F.col("doc_id").alias("_id"), F.col("quality"))
+    share = min(1.0, LABELS / max(1, labels.count()))
+    known = F.broadcast(labels.where(F.pmod(F.xxhash64(F.lit("label"), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+                        .select(F.col("doc_id").alias("_id"), F.col("quality")))
     texts = docs.select(F.col(id_column).alias("_doc"), F.col(text_column).alias("_text"))
     vocabulary = word_weights(texts.join(known, F.col("_doc") == F.col("_id")), "_text")
     steps = fixed(form_steps(docs, {"doc_id": F.col(id_column), "host": host, "path": path},
                              vocabulary, text_column), "quality-steps")
-    known = known.withColumn("fresh", F.expr("pmod(xxhash64(_id), 2) = 1"))
-    before, weights = evidence_weights(steps.join(known, F.col("doc_id") == F.col("_id")))
+    labelled = steps.join(known, F.col("doc_id") == F.col("_id"))
+    before, weights = evidence_weights(labelled.withColumn("fresh", F.expr("pmod(xxhash64(_id), 2) = 1")))
     odds = sum((F.get(F.array(*map(F.lit, w)), F.col(k)) for k, w in weights.items()), F.lit(before))
     scored = fixed(steps.select("doc_id", "host", "path", (1 / (1 + F.exp(-odds))).alias("evidence")),
                    "quality-evidence")
