@@ -55,7 +55,11 @@ def within_values(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """`rows` from the least to the greatest `column` value of `keys`, and of these only the values
     that occur, as long as they are few. This prunes partitions and row groups at the scan, so one
     old value among new ones doesn't bring in all that lies between. Without any value no row is left."""
-    least, greatest = keys.agg(F.min(column), F.max(column)).first()
+    values = [r[0] for r in keys.select(column).distinct().limit(LISTED_VALUES_MAX + 1).collect()]
+    few, values = len(values) <= LISTED_VALUES_MAX, [v for v in values if v is not None]
+    if few:
+        least, greatest = min(values, default=None), max(values, default=None)
+    else:
+        least, greatest = keys.agg(F.min(column), F.max(column)).first()
     rows = rows.where(F.col(column).between(F.lit(least), F.lit(greatest)))
-    values = [r[0] for r in keys.select(column).distinct().limit(LISTED_VALUES_MAX + 1).collect() if r[0] is not None]
-    return rows.where(F.col(column).isin(values)) if 0 < len(values) <= LISTED_VALUES_MAX else rows
+    return rows.where(F.col(column).isin(values)) if few and values else rows
