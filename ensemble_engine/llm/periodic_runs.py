@@ -14,7 +14,6 @@ text of one repeated word each word has one.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
