@@ -43,15 +43,6 @@ def lead_days(forecast_date: Column, init_date: Column) -> Column:
     return F.datediff(forecast_date, init_date).cast("int")
 
 
-def daypart_of(hour: Column, dayparts=DAYPARTS) -> Column:
-    """Name of the daypart holding `hour`, or null for night hours."""
-    expr = None
-    for name, start, end in dayparts:
-        cond = (hour >= start) & (hour < end)
-        expr = F.when(cond, name) if expr is None else expr.when(cond, name)
-    return expr
-
-
 def in_daypart(hour: Column, name: str, dayparts=DAYPARTS) -> Column:
     for part, start, end in dayparts:
         if part == name:

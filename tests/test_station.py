@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ensemble_engine.plans import station
-from ensemble_engine.sources.payloads import payload_quarantine, unpack_member_hours
+from ensemble_engine.sources.payloads import payload_quarantine, spread_payloads, unpack_member_hours
 
 from .payload_builders import grid_hourly, payload, payload_frame
 
@@ -209,3 +209,12 @@ def test_json_lines_payloads_get_distinct_stable_ids(spark, scratch):
     assert ids == sorted(r.payload_id for r in read_payload_json(spark, f"{scratch}/jsonl", False).collect())
     members = station.station_member_hours(payloads).groupBy("payload_id").count().collect()
     assert sorted(r["count"] for r in members) == [2 * 24, 3 * 24]
+
+
+def test_spread_payloads_give_the_same_outlook(spark):
+    days = [date(2024, 1, d) for d in range(1, 5)]
+    few = payload_frame(spark, [payload(i, grid_hourly(d), init_date=d) for i, d in enumerate(days)]).coalesce(1)
+    spread = spread_payloads(few, 3)
+    assert spread.select(F.spark_partition_id()).distinct().count() > 1
+    assert sorted(map(tuple, station.wind_speed_outlook(spread).collect())) == sorted(
+        map(tuple, station.wind_speed_outlook(few).collect()))
