@@ -61,6 +61,12 @@ def _renamed(rows: DataFrame, moves: DataFrame) -> DataFrame:
     return rows.join(moves, "label", "left").withColumn("label", F.coalesce("to", "label")).drop("to")
 
 
+def _divided(edges: DataFrame) -> DataFrame:
+    """The edges of links that still have several labels; the others are settled."""
+    several = edges.groupBy("link").agg(F.count("*").alias("labels")).where("labels > 1").select("link")
+    return fixed(edges.join(several, "link", "left_semi"), "shard-edges")
+
+
 def propagated(rows: DataFrame, room: int) -> DataFrame:
     """`row` and `label` for the `rows` (`row`, `links`) that share a link; a shard takes `room` rows."""
     held = rows.select("row", F.explode(F.array_distinct("links")).alias("link")).where("link is not null")
@@ -68,15 +74,17 @@ def propagated(rows: DataFrame, room: int) -> DataFrame:
     held = fixed(held.join(shared, "link"), "shard-links")
     first = fixed(_first_labels(held, room), "shard-labels")
     # From here on, what has the same label is one row. Links that no shard can hold don't join labels.
-    edges = fixed(held.where(F.col("n") <= room).drop("n").join(first, "row").groupBy("link", "label").agg(
-        F.count("*").alias("n")), "shard-edges")
-    sizes = fixed(first.groupBy("label").agg(F.count("*").alias("size")), "shard-sizes")
-    names = sizes.select(F.col("label").alias("first"), "label")
+    edges = _divided(held.where(F.col("n") <= room).drop("n").join(first, "row").groupBy("link", "label").agg(
+        F.count("*").alias("n")))
+    sizes = first.groupBy("label").agg(F.count("*").alias("size"))
+    sizes = fixed(sizes.join(edges.select("label").distinct(), "label", "left_semi"), "shard-sizes")
+    names = sizes.select(F.col("label").alias("first"), "label")  # of the labels that may move
     while True:
         moves = _moves(edges, sizes, int(room * JOINED_SHARE))
         if not moves.limit(1).count():
-            return first.withColumnRenamed("label", "first").join(names, "first").select("row", "label")
-        edges = fixed(_renamed(edges, moves).groupBy("link", "label").agg(F.sum("n").alias("n")), "shard-edges")
+            return first.withColumnRenamed("label", "first").join(names, "first", "left").select(
+                "row", F.coalesce("label", "first").alias("label"))
+        edges = _divided(fixed(_renamed(edges, moves).groupBy("link", "label").agg(F.sum("n").alias("n")), "shard-edges"))
         sizes = fixed(_renamed(sizes, moves).groupBy("label").agg(F.sum("size").alias("size")), "shard-sizes")
         names = fixed(_renamed(names, moves), "shard-names")
 
