@@ -7,7 +7,7 @@ that is joined to the lines by file. A cell can't hold a line break.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,9 @@ BROADCAST_HEADERS_MAX = 100_000
 # Some programs write this before the first name.
 BYTE_ORDER_MARK = "\ufeff"
 
-# The parser gets its buffer anew for each line.
+# The parser gets its buffer, and room for the most cells that it may find, anew for each line. A line
+# that has fewer characters than SHORT_LINE can't have more cells than that.
+SHORT_LINE = 512
 _QUOTED = {"escape": '"', "inputBufferSize": "4096"}
 _NAMES = {**_QUOTED, "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
 
@@ -41,18 +43,25 @@ def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 def _split(lines: DataFrame, width: int, options: dict[str, str], name: str) -> DataFrame:
     """`lines` with the column `name`, the cells of `value`. Only lines with a quote are parsed."""
     columns = [f"c{i}" for i in range(width)]
-    quoted = F.when(F.contains("value", F.lit('"')), F.col("value"))
-    parsed = lines.withColumn("_parsed", F.from_csv(quoted, ", ".join(f"{c} string" for c in columns), options))
+    layout, quoted = ", ".join(f"{c} string" for c in columns), F.contains("value", F.lit('"'))
+    short = F.length("value") < SHORT_LINE
+    parsed = lines.withColumn("_parsed", F.coalesce(
+        F.from_csv(F.when(quoted & short, F.col("value")), layout, {**options, "maxColumns": str(max(SHORT_LINE, width))}),
+        F.from_csv(F.when(quoted & ~short, F.col("value")), layout, options)))
     cells = F.when(F.col("_parsed").isNull(), F.split("value", ",", -1)).otherwise(
         F.array(*(F.col(f"_parsed.{c}") for c in columns)))
-    return parsed.withColumn(name, cells).drop("_parsed")
+    # Filters on the cells stay above an explode. Below it, each would parse the line again for every use of a cell.
+    return parsed.withColumn(name, F.explode(F.array(cells))).drop("_parsed")
 
 
-def named_cells(lines: DataFrame, needed: Sequence[str]) -> DataFrame:
+def named_cells(
+    lines: DataFrame, needed: Sequence[str], about_files: Callable[[DataFrame], DataFrame] = lambda files: files,
+) -> DataFrame:
     """`file`, `modified`, `names` and `cells` of every line under a header.
 
     A header is a line that names all `needed` columns. Blank lines and repeated headers are left
-    out. A file with lines but without such a header stops the read with an error.
+    out. A file with lines but without such a header stops the read with an error. `about_files` may
+    add columns to the table of files (`file` and `names`); each line then has those of its file.
     """
     hints = reduce(Column.__and__, (F.contains("value", F.lit(n)) for n in needed))
     possible = reused(lines.where(hints).select("file", F.ltrim("value", F.lit(BYTE_ORDER_MARK)).alias("value")))
@@ -61,18 +70,18 @@ def named_cells(lines: DataFrame, needed: Sequence[str]) -> DataFrame:
     names = _split(possible, width, _NAMES, "names").withColumn(
         "names", F.transform("names", lambda n: F.trim(n)))
     is_header = reduce(Column.__and__, (F.array_contains("names", n) for n in needed))
-    headers = reused(names.where(F.coalesce(is_header, F.lit(False))).groupBy("file").agg(
-        F.min("names").alias("names"), F.collect_set("value").alias("headers")))
+    headers = reused(about_files(names.where(F.coalesce(is_header, F.lit(False))).groupBy("file").agg(
+        F.min("names").alias("names"), F.collect_set("value").alias("_headers"))))
     few = headers.count() <= BROADCAST_HEADERS_MAX
 
     under = lines.where(F.trim("value") != "").join(F.broadcast(headers) if few else headers, "file", "left")
     lacking = F.raise_error(F.concat(F.col("file"), F.lit(f" has no header with the columns {', '.join(needed)}")))
     under = under.withColumn("names", F.coalesce("names", lacking.cast("array<string>")))
-    repeated = F.array_contains("headers", F.ltrim("value", F.lit(BYTE_ORDER_MARK)))
+    repeated = F.array_contains("_headers", F.ltrim("value", F.lit(BYTE_ORDER_MARK)))
     rows = under.where(~F.coalesce(repeated, F.lit(False)))
-    return _split(rows, width, _QUOTED, "cells").select("file", "modified", "names", "cells")
+    return _split(rows, width, _QUOTED, "cells").drop("value", "_headers")
 
 
-def cell(name: str) -> Column:
-    """The text under the column `name`; null where it is empty or a file has no such column."""
-    return F.nullif(F.get("cells", (F.array_position("names", name) - 1).cast("int")), F.lit(""))
+def cell(name: str, cells: str = "cells") -> Column:
+    """What `cells` has under the column `name`; null where a file has no such column."""
+    return F.get(cells, (F.array_position("names", name) - 1).cast("int"))

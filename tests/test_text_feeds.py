@@ -63,6 +63,17 @@ def test_files_that_cannot_be_placed_stop_the_read(spark, tmp_path, header, fold
         feed_of_lines(text_lines(spark.read, str(tmp_path)), streams_of(spark, (1, "x", "m"))).collect()
 
 
+def test_quoted_lines_are_parsed_once_whatever_is_filtered(spark, tmp_path):
+    note = "a, " * 600
+    write_files(tmp_path / "stream=1", a="member,time,valid_time,lead,x_index,note\n" + "".join(
+        f'"e1",2024-01-01,2024-01-0{1 + k},{k}, NaN ,"{note * (k % 2)}"\n' for k in range(4)))
+    rows = feed_of_lines(text_lines(spark.read, str(tmp_path)), streams_of(spark, (1, "x", "m")))
+    rows = rows.where("time IS NOT NULL AND valid_time IS NOT NULL AND lead BETWEEN 1 AND 2")
+    assert sorted((r.member, r.lead, r.index_value) for r in rows.collect()) == [("e1", 1, None), ("e1", 2, None)]
+    # One parser for short lines and one for long ones.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 2
+
+
 def test_a_feed_of_one_series_needs_no_landing_time(spark, tmp_path):
     """The plain layout of one index: no series, model or landing time, and columns that nobody asked for."""
     lines = [f"2024-01-{run:02d},e{m},x,2024-01-{run + lead:02d},{lead},{run + m + lead / 8}"
