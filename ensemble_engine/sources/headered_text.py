@@ -64,24 +64,23 @@ def named_cells(
     add columns to the table of files (`file` and `names`); each line then has those of its file.
     """
     hints = reduce(Column.__and__, (F.contains("value", F.lit(n)) for n in needed))
-    possible = reused(lines.where(hints).select("file", F.ltrim("value", F.lit(BYTE_ORDER_MARK)).alias("value")))
+    possible = reused(lines.where(hints).select("file", "modified", F.ltrim("value", F.lit(BYTE_ORDER_MARK)).alias("value")))
     commas = possible.agg(F.max(F.length(F.regexp_replace("value", "[^,]", "")))).first()[0]
     width = (commas or 0) + 1
     names = _split(possible, width, _NAMES, "names").withColumn(
         "names", F.transform("names", lambda n: F.trim(n)))
     is_header = reduce(Column.__and__, (F.array_contains("names", n) for n in needed))
     headers = reused(about_files(names.where(F.coalesce(is_header, F.lit(False))).groupBy("file").agg(
-        F.min("names").alias("names"), F.collect_set("value").alias("_headers"))))
+        F.max("modified").alias("modified"), F.min("names").alias("names"), F.collect_set("value").alias("_headers"))))
     few = headers.count() <= BROADCAST_HEADERS_MAX
 
-    under = lines.where(F.trim("value") != "").join(F.broadcast(headers) if few else headers, "file", "left")
+    under = lines.drop("modified").where(F.trim("value") != "").join(F.broadcast(headers) if few else headers, "file", "left")
     lacking = F.raise_error(F.concat(F.col("file"), F.lit(f" has no header with the columns {', '.join(needed)}")))
-    under = under.withColumn("names", F.coalesce("names", lacking.cast("array<string>")))
     repeated = F.array_contains("_headers", F.ltrim("value", F.lit(BYTE_ORDER_MARK)))
-    rows = under.where(~F.coalesce(repeated, F.lit(False)))
+    rows = under.where(~F.coalesce(repeated, lacking.cast("boolean")))
     return _split(rows, width, _QUOTED, "cells").drop("value", "_headers")
 
 
-def cell(name: str, cells: str = "cells") -> Column:
-    """What `cells` has under the column `name`; null where a file has no such column."""
-    return F.get(cells, (F.array_position("names", name) - 1).cast("int"))
+def position(name: str | Column) -> Column:
+    """Where `cells` has the column `name`, from 0; null where a file has no such column."""
+    return F.nullif(F.array_position("names", name), F.lit(0)).cast("int") - 1

@@ -34,9 +34,9 @@ def land_feed_batch(spark: SparkSession, batch: DataFrame, state_path: str, arch
     """Land one batch of feed rows, once, and archive the runs that it decides.
 
     Rows are sorted by run date within each file so that Parquet statistics let a read of
-    a few runs skip the row groups of other dates.
+    a few runs skip the row groups of other dates. Sorting by the date alone compares no texts.
     """
-    rows = typed_index_feed(batch).sortWithinPartitions("time", "series_code", "model")
+    rows = typed_index_feed(batch).sortWithinPartitions("time")
     write_batch_once(spark, rows, f"{state_path}/{LANDED}", batch_id)
     landed = read_batches(spark, f"{state_path}/{LANDED}", INDEX_FEED_SCHEMA, [batch_id])
     found = landed.where(F.col("time").isNotNull()).groupBy(*FEED_RUN).agg(

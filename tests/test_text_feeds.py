@@ -74,6 +74,15 @@ def test_quoted_lines_are_parsed_once_whatever_is_filtered(spark, tmp_path):
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 2
 
 
+def test_lines_are_typed_by_compiled_code(spark, tmp_path):
+    write_files(tmp_path / "stream=1", a="time,valid_time,lead,x_index,loaded_at\n2024-01-01, NA ,1, 2.5 ,2024-01-01 06:00:00\n")
+    rows = feed_of_lines(text_lines(spark.read, str(tmp_path)), streams_of(spark, (1, "x", "m")))
+    assert [(r.time, r.valid_time, r.lead, r.index_value) for r in rows.collect()] == [(date(2024, 1, 1), None, 1, 2.5)]
+    # Where things are in a file is found once for the file. Functions over all cells of a line are not compiled.
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan and "array_position" not in plan
+
+
 def test_a_feed_of_one_series_needs_no_landing_time(spark, tmp_path):
     """The plain layout of one index: no series, model or landing time, and columns that nobody asked for."""
     lines = [f"2024-01-{run:02d},e{m},x,2024-01-{run + lead:02d},{lead},{run + m + lead / 8}"
